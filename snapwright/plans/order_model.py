@@ -50,7 +50,7 @@ def item_shipment_key(shipment_id, position) -> F.Column:
     return stable_key(F.lit("item_shipment"), shipment_id, position)
 
 
-def customer(snapshots: DataFrame) -> DataFrame:
+def customer(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per order: the customer block of its snapshot, unchanged."""
     c = F.col("objt_clie")
     return snapshots.select(
@@ -64,10 +64,11 @@ def customer(snapshots: DataFrame) -> DataFrame:
         c["cod_tipo_pess"].alias("type"),
         _ORDER.alias("order_id"),
         F.col("event_time").alias("updated_at"),
+        *carry,
     )
 
 
-def delivery_address(snapshots: DataFrame) -> DataFrame:
+def delivery_address(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per order: its delivery address with an id derived from the order."""
     a = F.col("objt_ende_entg_pedi")
     return snapshots.select(
@@ -83,6 +84,7 @@ def delivery_address(snapshots: DataFrame) -> DataFrame:
         a["nom_cmpl_ende_entg"].alias("complement"),
         a["nom_bair_ende_entg"].alias("neighborhood"),
         _ORDER.alias("order_id"),
+        *carry,
     )
 
 
@@ -100,10 +102,10 @@ def seller(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(F.inline(sellers)).distinct()
 
 
-def item(snapshots: DataFrame) -> DataFrame:
+def item(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per order line with product, seller, warehouses and prices."""
     ln = F.col("line")
-    return lines(snapshots).select(
+    return lines(snapshots, *carry).select(
         ln["cod_vrne_prod"].alias("id"),
         ln["nom_prod_orig"].alias("product_name"),
         ln["txt_plae_otmz_url_prod"].alias("product_slug"),
@@ -121,13 +123,14 @@ def item(snapshots: DataFrame) -> DataFrame:
         ln["txt_plae_otmz_url_item"].alias("slug"),
         "order_id",
         "line_no",
+        *carry,
     )
 
 
-def promotion(snapshots: DataFrame) -> DataFrame:
+def promotion(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per promotion applied to an order, with its coupon."""
     p = F.col("promo")
-    return unnest(snapshots, "list_prmo", [_ORDER.alias("order_id")], "promo", "position").select(
+    return unnest(snapshots, "list_prmo", [_ORDER.alias("order_id"), *carry], "promo", "position").select(
         p["cod_prmo"].alias("id"),
         p["nom_prmo"].alias("name"),
         p["nom_tipo_desc"].alias("discount_type"),
@@ -138,23 +141,24 @@ def promotion(snapshots: DataFrame) -> DataFrame:
         p["vlr_aplc_desc"].alias("value_applied"),
         "order_id",
         "position",
+        *carry,
     )
 
 
-def shipments(snapshots: DataFrame) -> DataFrame:
+def shipments(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per shipment: order id, ``position``, ``shipment`` struct and
     the shipment's stable ``shipment_id``."""
-    s = unnest(snapshots, "list_envo", [_ORDER.alias("order_id")], "shipment", "position")
+    s = unnest(snapshots, "list_envo", [_ORDER.alias("order_id"), *carry], "shipment", "position")
     return s.withColumn(
         "shipment_id", shipment_key(F.col("order_id"), F.col("shipment")["cod_tipo_entg"], F.col("position"))
     )
 
 
-def shipment(snapshots: DataFrame) -> DataFrame:
+def shipment(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per shipment with invoice and tracking."""
     s = F.col("shipment")
     sub, inv, trk = s["objt_sub_stat_envo"], s["objt_carg_fatm"], s["objt_des_stat_rtmt"]
-    return shipments(snapshots).select(
+    return shipments(snapshots, carry).select(
         F.col("shipment_id").alias("id"),
         sub["cod_sub_stat_entg"].alias("substatus_code"),
         sub["nom_sub_stat_entg"].alias("substatus_reason"),
@@ -171,13 +175,15 @@ def shipment(snapshots: DataFrame) -> DataFrame:
         trk["prco_rtmt"].alias("tracking_protocol"),
         "order_id",
         "position",
+        *carry,
     )
 
 
-def item_shipment(snapshots: DataFrame) -> DataFrame:
+def item_shipment(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per item inside each shipment, linked to shipment and seller."""
-    s = shipments(snapshots).select(
+    s = shipments(snapshots, carry).select(
         "order_id",
+        *carry,
         F.col("position").alias("shipment_position"),
         "shipment_id",
         F.col("shipment")["cod_venr"].alias("seller_id"),
@@ -198,6 +204,7 @@ def item_shipment(snapshots: DataFrame) -> DataFrame:
         "order_id",
         "shipment_position",
         "position",
+        *carry,
     )
 
 
@@ -221,7 +228,7 @@ def _shipped_items():
     return F.flatten(F.transform(F.coalesce(F.col("list_envo"), F.array()), per_shipment))
 
 
-def order_item(snapshots: DataFrame, star_links: bool = False) -> DataFrame:
+def order_item(snapshots: DataFrame, star_links: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """The fact: one row per order line with order totals, status, time and
     links to the dimensions. Links are computed inside each order's row.
 
@@ -285,6 +292,7 @@ def order_item(snapshots: DataFrame, star_links: bool = False) -> DataFrame:
         F.col("line_no"),
         F.col("stat_pedi").alias("order_status"),
         *links,
+        *carry,
     )
 
 
