@@ -24,6 +24,38 @@ STATUS_STAGES = {"PRE-ORDER": 0, "PAID": 1, "IN-PROCESSING": 2, "BILLED": 3, "SE
 CHANGE_IGNORED = (EVENT_TIME_TEXT, VERSION, "cod_aces_tokn")
 
 
+# DuckDB reference SQL: status change log with plain per-order windows.
+ORDER_STATUS_HISTORY_SQL = """
+WITH v AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(dat_atui,
+           '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}(Z|[+-][0-9]{2}:[0-9]{2})')
+         THEN TRY_CAST(dat_atui AS TIMESTAMPTZ) END AS event_time,
+    CASE WHEN regexp_full_match(num_ulti_vers_sist, '[+-]?[0-9]{1,18}')
+         THEN CAST(num_ulti_vers_sist AS BIGINT) END AS version_number
+  FROM order_events),
+d AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY txt_detl_idt_pedi_pgto, dat_atui, dat_hor_tran, num_ulti_vers_sist, cod_aces_tokn,
+                     cod_idef_clie, idt_loja, stat_pgto, stat_pedi, objt_sub_stat_pedi, list_desc_item_pedi,
+                     objt_clie, objt_ende_entg_pedi, objt_des_rsum, list_item_pedi, list_envo, list_prmo
+        ORDER BY file_name, arrived_at) AS copy_no
+    FROM v WHERE txt_detl_idt_pedi_pgto IS NOT NULL AND event_time IS NOT NULL) WHERE copy_no = 1),
+s AS (
+  SELECT *, lag(stat_pedi) OVER w AS prev_status, row_number() OVER w AS pos
+  FROM d WINDOW w AS (PARTITION BY txt_detl_idt_pedi_pgto
+                      ORDER BY event_time, version_number NULLS FIRST, arrived_at, file_name)),
+c AS (SELECT * FROM s WHERE pos = 1 OR prev_status IS DISTINCT FROM stat_pedi)
+SELECT txt_detl_idt_pedi_pgto,
+       CAST(row_number() OVER (PARTITION BY txt_detl_idt_pedi_pgto
+                               ORDER BY event_time, version_number NULLS FIRST, arrived_at, file_name) AS INTEGER) AS seq,
+       event_time AS changed_at, CASE WHEN pos = 1 THEN NULL ELSE prev_status END AS from_status,
+       stat_pedi AS to_status, file_name
+FROM c
+"""
+
+
 def _changed(a, b):
     return ~a.eqNullSafe(b)
 

@@ -6,6 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapwright.plans import order_model
 from snapwright.plans.current import current_orders
+from snapwright.plans.snapshots import CURRENT_ORDERS_SQL
+
+
+# DuckDB reference SQL: the customer block of each current snapshot.
+CUSTOMER_TABLE_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL})
+SELECT objt_clie.cod_rfrc_clie AS id, objt_clie.nom_clie AS name, objt_clie.nom_ende_emai_clie AS email,
+       objt_clie.objt_tel_clie.cod_area_tel AS phone_area_code,
+       objt_clie.objt_tel_clie.cod_pais_tel AS phone_country_code,
+       objt_clie.objt_tel_clie.num_tel_clie AS phone_number, objt_clie.nom_tipo_docm AS document,
+       objt_clie.cod_tipo_pess AS type, txt_detl_idt_pedi_pgto AS order_id, event_time AS updated_at
+FROM cur
+"""
 
 
 def customer_table(spark: SparkSession, tables_dir: str) -> DataFrame:

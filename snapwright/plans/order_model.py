@@ -32,8 +32,6 @@ MODEL_TABLES = [
     "order_item",
 ]
 
-_ORDER = F.col(ORDER_KEY)
-
 
 def delivery_address_key(order_id) -> F.Column:
     return stable_key(F.lit("delivery_address"), order_id)
@@ -62,7 +60,7 @@ def customer(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         c["objt_tel_clie"]["num_tel_clie"].alias("phone_number"),
         c["nom_tipo_docm"].alias("document"),
         c["cod_tipo_pess"].alias("type"),
-        _ORDER.alias("order_id"),
+        F.col(ORDER_KEY).alias("order_id"),
         F.col("event_time").alias("updated_at"),
         *carry,
     )
@@ -72,7 +70,7 @@ def delivery_address(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataF
     """One row per order: its delivery address with an id derived from the order."""
     a = F.col("objt_ende_entg_pedi")
     return snapshots.select(
-        delivery_address_key(_ORDER).alias("id"),
+        delivery_address_key(F.col(ORDER_KEY)).alias("id"),
         a["nom_pess"].alias("receiver_name"),
         a["nom_logr_ende_entg"].alias("street"),
         a["nom_cida_ende_entg"].alias("city"),
@@ -83,14 +81,14 @@ def delivery_address(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataF
         a["cod_pais_resd"].alias("country_code"),
         a["nom_cmpl_ende_entg"].alias("complement"),
         a["nom_bair_ende_entg"].alias("neighborhood"),
-        _ORDER.alias("order_id"),
+        F.col(ORDER_KEY).alias("order_id"),
         *carry,
     )
 
 
 def lines(snapshots: DataFrame, *extra: str) -> DataFrame:
     """One row per order line: order id, ``line_no`` and the ``line`` struct."""
-    return unnest(snapshots, "list_item_pedi", [_ORDER.alias("order_id"), *extra], "line", "line_no")
+    return unnest(snapshots, "list_item_pedi", [F.col(ORDER_KEY).alias("order_id"), *extra], "line", "line_no")
 
 
 def seller(snapshots: DataFrame) -> DataFrame:
@@ -130,7 +128,7 @@ def item(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 def promotion(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per promotion applied to an order, with its coupon."""
     p = F.col("promo")
-    return unnest(snapshots, "list_prmo", [_ORDER.alias("order_id"), *carry], "promo", "position").select(
+    return unnest(snapshots, "list_prmo", [F.col(ORDER_KEY).alias("order_id"), *carry], "promo", "position").select(
         p["cod_prmo"].alias("id"),
         p["nom_prmo"].alias("name"),
         p["nom_tipo_desc"].alias("discount_type"),
@@ -148,7 +146,7 @@ def promotion(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 def shipments(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per shipment: order id, ``position``, ``shipment`` struct and
     the shipment's stable ``shipment_id``."""
-    s = unnest(snapshots, "list_envo", [_ORDER.alias("order_id"), *carry], "shipment", "position")
+    s = unnest(snapshots, "list_envo", [F.col(ORDER_KEY).alias("order_id"), *carry], "shipment", "position")
     return s.withColumn(
         "shipment_id", shipment_key(F.col("order_id"), F.col("shipment")["cod_tipo_entg"], F.col("position"))
     )
@@ -300,7 +298,7 @@ def order_header(snapshots: DataFrame) -> DataFrame:
     """A user-defined order-level table: statuses, channel, store, customer,
     element counts and totals, one row per order."""
     return snapshots.select(
-        _ORDER.alias("order_id"),
+        F.col(ORDER_KEY).alias("order_id"),
         parse_instant("dat_hor_tran").alias("created_at"),
         F.col("event_time").alias("updated_at"),
         F.col("num_ulti_vers_sist").alias("version"),

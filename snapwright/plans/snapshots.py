@@ -48,6 +48,36 @@ FROM cur c JOIN (SELECT txt_detl_idt_pedi_pgto, count(DISTINCT file_name) AS n_s
 """
 
 
+# DuckDB reference SQL: valid ISO-8601 instant of a text column (or NULL).
+def instant_sql(column: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({column}, "
+        "'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}(Z|[+-][0-9]{2}:[0-9]{2})') "
+        f"THEN TRY_CAST({column} AS TIMESTAMPTZ) END"
+    )
+
+
+# DuckDB reference SQL: each distinct file's update-time text and instant.
+EVENT_TIME_PARSE_SQL = f"""
+SELECT file_name, any_value(dat_atui) AS dat_atui, any_value({instant_sql("dat_atui")}) AS event_time
+FROM order_events GROUP BY file_name
+"""
+
+# DuckDB reference SQL: greatest valid event time and files per order id.
+MAX_EVENT_TIME_PER_ORDER_SQL = f"""
+SELECT txt_detl_idt_pedi_pgto, max({instant_sql("dat_atui")}) AS max_time, count(DISTINCT file_name) AS n_files
+FROM order_events WHERE txt_detl_idt_pedi_pgto IS NOT NULL GROUP BY 1
+"""
+
+# DuckDB reference SQL: files that cannot be snapshots, first reason first.
+INVALID_EVENT_ROWS_SQL = f"""
+SELECT file_name, arrived_at, txt_detl_idt_pedi_pgto, dat_atui,
+       CASE WHEN txt_detl_idt_pedi_pgto IS NULL THEN 'missing_key' ELSE 'bad_time' END AS reason
+FROM (SELECT DISTINCT file_name, arrived_at, txt_detl_idt_pedi_pgto, dat_atui FROM order_events)
+WHERE txt_detl_idt_pedi_pgto IS NULL OR {instant_sql("dat_atui")} IS NULL
+"""
+
+
 def latest_snapshot_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current snapshot of each order and the number of distinct valid files."""
     events = order_events(spark, tables_dir)
