@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from snapwright.functions.time import parse_instant, utc_date, whole_seconds_between
 from snapwright.operators.latest import current_snapshots, invalid_reason, max_event_time, valid_snapshots
 from snapwright.schema import EVENT_TIME_TEXT, ORDER_KEY
+from snapwright.sources import storage
 from snapwright.sources.tables import order_events, order_state
 
 # DuckDB reference SQL: the current snapshot of each order, by event time,
@@ -112,16 +113,22 @@ def max_event_time_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return max_event_time(order_events(spark, tables_dir))
 
 
-def invalid_event_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every file that cannot be a snapshot, with the first failing reason."""
+def invalid_rows_of(events: DataFrame) -> DataFrame:
+    """Every distinct file that cannot be a snapshot, with the first failing reason."""
     return (
-        order_events(spark, tables_dir)
-        .dropDuplicates(["file_name"])
+        events.dropDuplicates(["file_name"])
         .select("file_name", "arrived_at", ORDER_KEY, EVENT_TIME_TEXT, invalid_reason().alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
 
+def invalid_event_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the unusable files of order_events to a rejects table and return it."""
+    folder = storage.new_folder(spark, "rejects")
+    storage.write_parquet(invalid_rows_of(order_events(spark, tables_dir)), folder)
+    return spark.read.parquet(folder)
+
+
 def late_winner_orders(spark: SparkSession, tables_dir: str, allowance_seconds: int = 600) -> DataFrame:
     """Orders whose current snapshot landed more than the allowance after its
     event time: the rows a watermark of that size would put at risk."""
