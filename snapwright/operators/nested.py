@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def pack(df: DataFrame, keep: list[str], name: str = "event", columns: list[str] | None = None) -> DataFrame:
@@ -36,3 +37,20 @@ def count_elements(array_col: str | Column) -> Column:
     """Element count, 0 for a null array."""
     arr = F.col(array_col) if isinstance(array_col, str) else array_col
     return F.coalesce(F.size(arr), F.lit(0)).cast("int")
+
+
+def slim(df: DataFrame, keep: list[str], fields: dict[str, list[str]] | None = None) -> DataFrame:
+    """Only the columns a job reads: ``keep`` whole, and for each entry of
+    ``fields`` only the named sub-fields of a struct column or of the
+    elements of an array-of-struct column (rebuilt with ``arrays_zip``, which
+    keeps positions, nulls and empty arrays). Parquet then reads just those
+    nested fields, and the shuffle that follows carries just them. A slimmed
+    struct is never null itself; its fields are."""
+    cols = [F.col(c) for c in keep]
+    for name, subs in (fields or {}).items():
+        dtype = df.schema[name].dataType
+        if isinstance(dtype, T.ArrayType):
+            cols.append(F.arrays_zip(*[F.col(f"{name}.{f}") for f in subs]).alias(name))
+        else:
+            cols.append(F.struct(*[F.col(f"{name}.{f}").alias(f) for f in subs]).alias(name))
+    return df.select(*cols)

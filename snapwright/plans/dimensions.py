@@ -29,7 +29,7 @@ def current_customer_of(snapshots: DataFrame) -> DataFrame:
 
 def current_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per customer id, from its most recently updated order."""
-    return current_customer_of(current_orders(spark, tables_dir))
+    return current_customer_of(current_orders(spark, tables_dir, ["objt_clie"]))
 
 
 def _lines(snapshots: DataFrame) -> DataFrame:
@@ -55,7 +55,8 @@ def current_seller_of(snapshots: DataFrame) -> DataFrame:
 
 def current_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per seller id, with SKU and name from its newest line."""
-    return current_seller_of(current_orders(spark, tables_dir))
+    lines = {"list_item_pedi": ["idt_venr", "idt_vrne_venr", "nom_venr"]}
+    return current_seller_of(current_orders(spark, tables_dir, [], lines))
 
 
 def current_item_of(snapshots: DataFrame) -> DataFrame:
@@ -79,7 +80,9 @@ def current_item_of(snapshots: DataFrame) -> DataFrame:
 
 def current_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per SKU with product attributes from its newest line."""
-    return current_item_of(current_orders(spark, tables_dir))
+    lines = {"list_item_pedi": ["cod_vrne_prod", "nom_prod_orig", "nom_item", "txt_plae_otmz_url_item", "idt_venr",
+                                "vlr_prec_unit_brut"]}
+    return current_item_of(current_orders(spark, tables_dir, [], lines))
 
 
 def current_promotion_of(snapshots: DataFrame) -> DataFrame:
@@ -102,7 +105,8 @@ def current_promotion_of(snapshots: DataFrame) -> DataFrame:
 
 def current_promotion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per promotion id, from its newest applied element."""
-    return current_promotion_of(current_orders(spark, tables_dir))
+    promos = {"list_prmo": ["cod_prmo", "nom_prmo", "nom_tipo_desc", "vlr_cnfg_desc", "objt_cupo"]}
+    return current_promotion_of(current_orders(spark, tables_dir, [], promos))
 
 
 def order_item_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:

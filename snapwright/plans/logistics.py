@@ -29,7 +29,9 @@ def order_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     delivered_each = F.transform(ships, lambda s: parse_instant(s["dat_emis_cpvt"]))
     delivered = F.when(F.forall(delivered_each, lambda d: d.isNotNull()), F.array_max(delivered_each))
     rows = (
-        current_orders(spark, tables_dir)
+        current_orders(
+            spark, tables_dir, ["dat_hor_tran"], {"list_envo": ["objt_carg_fatm", "objt_des_stat_rtmt", "dat_emis_cpvt"]}
+        )
         .where(F.size(ships) > 0)
         .select(
             F.col(ORDER_KEY).alias("order_id"),
@@ -54,7 +56,10 @@ def seller_shipping_performance(spark: SparkSession, tables_dir: str) -> DataFra
     status = s["nom_stat_entg"]
     hours = hours_between(parse_instant(s["objt_carg_fatm"]["dat_emis_nail"]), parse_instant(s["dat_emis_cpvt"]))
     return (
-        _shipments(current_orders(spark, tables_dir))
+        _shipments(current_orders(
+            spark, tables_dir, [],
+            {"list_envo": ["cod_venr", "nom_stat_entg", "objt_des_stat_rtmt", "objt_carg_fatm", "dat_emis_cpvt"]},
+        ))
         .where(s["cod_venr"].isNotNull())
         .groupBy(s["cod_venr"].alias("seller_id"))
         .agg(
@@ -82,7 +87,9 @@ def dispatch_to_delivery_hours(shipments: DataFrame) -> DataFrame:
 def carrier_delivery_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per carrier: shipments handled and mean and maximum dispatch-to-delivery hours."""
     return (
-        dispatch_to_delivery_hours(_shipments(current_orders(spark, tables_dir)))
+        dispatch_to_delivery_hours(
+            _shipments(current_orders(spark, tables_dir, [], {"list_envo": ["objt_des_stat_rtmt", "dat_emis_cpvt"]}))
+        )
         .groupBy("carrier")
         .agg(
             F.count(F.lit(1)).alias("n_shipments"),
@@ -96,7 +103,10 @@ def carrier_delivery_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_shipment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered against shipped quantity per order, SKU and seller, for shipped
     current orders; lists lines shipped short, over or not at all."""
-    shipped_orders = current_orders(spark, tables_dir).where(F.size("list_envo") > 0)
+    shipped_orders = current_orders(
+        spark, tables_dir, [],
+        {"list_item_pedi": ["cod_vrne_prod", "idt_venr", "qtd_item_pedi"], "list_envo": ["cod_venr", "list_item_envo"]},
+    ).where(F.size("list_envo") > 0)
     ordered = shipped_orders.select(
         F.col(ORDER_KEY).alias("order_id"), F.explode("list_item_pedi").alias("l")
     ).select(
@@ -138,7 +148,10 @@ def order_total_reconciliation(spark: SparkSession, tables_dir: str, tolerance:
     )
     stated = F.col("objt_des_rsum")["vlr_totl_pedi"]
     rows = (
-        current_orders(spark, tables_dir)
+        current_orders(
+            spark, tables_dir, [],
+            {"objt_des_rsum": ["vlr_totl_pedi"], "list_item_pedi": ["vlr_prod", "vlr_totl_fret"]},
+        )
         .where(stated.isNotNull())
         .select(
             F.col(ORDER_KEY).alias("order_id"),
@@ -159,7 +172,9 @@ def order_total_reconciliation(spark: SparkSession, tables_dir: str, tolerance:
 def delivered_without_shipment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current orders said to be delivered that hold no shipment."""
     return (
-        current_orders(spark, tables_dir)
+        current_orders(
+            spark, tables_dir, ["stat_pedi"], {"list_envo": ["cod_tipo_entg"], "list_item_pedi": ["cod_vrne_prod"]}
+        )
         .where((F.col("stat_pedi") == "DELIVERED") & (F.coalesce(F.size("list_envo"), F.lit(0)) <= 0))
         .select(
             F.col(ORDER_KEY).alias("order_id"),
