@@ -74,11 +74,15 @@ def max_event_time(events: DataFrame, key: str = ORDER_KEY) -> DataFrame:
 
 def distinct_snapshots(events: DataFrame, key: str = ORDER_KEY) -> DataFrame:
     """Valid snapshots with copies removed: rows equal in every event column
-    count once, keeping the least file name (and its arrival)."""
+    count once, keeping the least file name (and its arrival).
+
+    Rows are grouped by the full content, so the result is exact; a 64-bit
+    content hash leads the grouping keys so that sorting compares whole
+    nested payloads only for rows that are copies of each other."""
     payload = [c for c in events.columns if c not in ("file_name", "arrived_at")]
-    v = valid_snapshots(events, key)
-    w = Window.partitionBy(*payload).orderBy(F.col("file_name").asc(), F.col("arrived_at").asc())
-    return v.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+    v = valid_snapshots(events, key).withColumn("_content", F.xxhash64(*payload))
+    w = Window.partitionBy("_content", *payload).orderBy(F.col("file_name").asc(), F.col("arrived_at").asc())
+    return v.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy", "_content")
 
 
 def ordered_within_key(key: str = ORDER_KEY, order: list[str] | None = None):

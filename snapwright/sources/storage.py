@@ -38,6 +38,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def new_folder_in(parent: str, prefix: str) -> str:
+    """A fresh folder name under ``parent`` (for one attempt of one step)."""
+    return f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

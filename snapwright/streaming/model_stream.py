@@ -1,12 +1,12 @@
 """The streaming order model: every micro-batch upserts the state and rewrites
-the state and the eight tables (``plans.model_build.apply_events``).
-
-Outputs of batch N go to ``{output}/batches/{N}/`` and become current only when
-a row for N is appended to the commit log ``{output}/_commits``; readers take
-the newest commit. A micro-batch cut short is simply run again by Spark from
-its checkpoint: it rewrites its own folder and commits, and since the upsert
-is idempotent the result is the same whether or not a previous attempt had
-already committed. No watermark is used, so rows of any lateness apply.
+the state and the eight tables (``plans.model_build.apply_and_commit``).
+
+Each micro-batch writes a fresh attempt folder and becomes current only when
+its row is appended to the commit log; readers take the newest commit. A
+micro-batch cut short is run again by Spark from its checkpoint into a new
+attempt folder, and since the upsert is idempotent the result is the same
+whether or not an earlier attempt had already committed. No watermark is used,
+so rows of any lateness apply.
 """
 
 from __future__ import annotations
@@ -14,33 +14,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from snapwright.operators.upsert import read_state_or_empty
-from snapwright.plans.model_build import apply_events
-from snapwright.sources import storage
+from snapwright.plans import model_build
 from snapwright.streaming.landing import read_landing, start
 
 
-def _newest_commit(spark: SparkSession, output_dir: str) -> dict | None:
-    log = storage.read_parquet_or_none(spark, f"{output_dir}/_commits")
-    if log is None:
-        return None
-    rows = log.orderBy(F.col("committed_at").desc(), F.col("batch_id").desc()).limit(1).collect()
-    return rows[0].asDict() if rows else None
-
-
-def current_state_path(spark: SparkSession, output_dir: str, initial_state: str | None) -> str | None:
-    c = _newest_commit(spark, output_dir)
-    return c["state"] if c else initial_state
-
-
 def current_table(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """A model table as of the newest committed micro-batch."""
-    c = _newest_commit(spark, output_dir)
-    if c is None:
-        raise ValueError(f"no committed micro-batch under {output_dir}")
-    return spark.read.parquet(f"{c['tables']}/{name}")
+    return model_build.current_table(spark, output_dir, name)
 
 
 def model_batch_function(
@@ -51,20 +32,8 @@ def model_batch_function(
     """The ``foreachBatch`` function of the model stream."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        base = read_state_or_empty(spark, current_state_path(spark, output_dir, initial_state))
-        folder = f"{output_dir}/batches/{batch_id:012d}"
         hook = (lambda name: on_table_written(batch_id, name)) if on_table_written else None
-        out = apply_events(
-            spark,
-            batch,
-            base,
-            f"{folder}/state",
-            f"{folder}/tables",
-            rejects_path=f"{output_dir}/rejects/batch_id={batch_id}",
-            on_table_written=hook,
-        )
-        storage.commit(spark, f"{output_dir}/_commits", batch_id, state=out.state, tables=f"{folder}/tables")
+        model_build.apply_and_commit(batch.sparkSession, batch, output_dir, initial_state, batch_id, hook)
 
     return apply
 

@@ -84,7 +84,8 @@ def test_rerun_over_written_state_changes_nothing(spark, landed, batch_fact, tmp
     events = spark.read.parquet(f"{tables_dir}/order_events.parquet")
     out = str(tmp_path / "model")
     model_build.build_model(spark, events, f"{tables_dir}/order_state.parquet", out)
-    again = model_build.build_model(spark, events.limit(0), f"{out}/state", out)
+    again = model_build.build_model(spark, events.limit(0), f"{tables_dir}/order_state.parquet", out)
+    assert again.state != f"{out}/state"
     assert _rows(spark.read.parquet(again.tables["order_item"])) == batch_fact
 
 
