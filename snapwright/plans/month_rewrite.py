@@ -1,11 +1,24 @@
-"""Incremental model writes: order-grain tables partitioned by the UTC month
-the order was created, and each batch of events rewrites only the months
-whose orders it changed.
-
-An order's creation month can itself change between snapshots, so a changed
-order touches both its old and its new month. Months left without rows are
-removed. ``seller`` is not order-grain (a seller spans months) and is rebuilt
-whole after every batch.
+"""Incremental model writes: the state and the order-grain tables are
+partitioned by the UTC month the order was created, and each batch of events
+reads and rewrites only the months whose orders it changed.
+
+Per batch:
+
+1. reduce the events to one candidate per order;
+2. find the months the candidates' orders live in now, reading only the key
+   and the partition column of the state, and add the candidates' own months
+   (an order's creation month can change between snapshots);
+3. read just those state partitions, upsert, and stage the result;
+4. rebuild the touched partitions of the seven order-grain tables from the
+   stage, and the ``seller`` table (which spans months) from the seller
+   columns of the untouched state and the stage;
+5. last, replace the touched state partitions from the stage (dynamic
+   partition overwrite), removing months left without orders.
+
+The state is replaced last, so it is the commit point: a batch cut short
+before it finds the same months again when it is applied again, and the
+upsert is idempotent, so state and tables converge. The work of a batch grows
+with the months it touches, not with the whole history. One writer at a time.
 """
 
 from __future__ import annotations
@@ -14,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwright.functions.time import parse_instant, utc_month
-from snapwright.operators.upsert import candidates, read_state_or_empty, state_snapshots, upsert
+from snapwright.operators.upsert import candidates, normalize_state, read_state_or_empty, state_snapshots, upsert
 from snapwright.plans import order_model
 from snapwright.schema import ORDER_KEY, STATE_COLUMNS
 from snapwright.sources import storage
@@ -30,23 +43,89 @@ def created_month(created_text) -> F.Column:
     return F.coalesce(utc_month(parse_instant(created_text)), F.lit(UNKNOWN_MONTH))
 
 
-def _snapshots_with_month(state: DataFrame) -> DataFrame:
-    snaps = state_snapshots(state)
-    return snaps.withColumn(PARTITION, created_month(F.col("dat_hor_tran")))
-
-
-def _write_tables(spark: SparkSession, snaps: DataFrame, tables_dir: str, months: list[str] | None) -> None:
-    """Write the partitioned tables; with ``months`` only those partitions
-    are replaced (dynamic partition overwrite), others keep their files."""
-    subset = snaps if months is None else snaps.where(F.col(PARTITION).isin(months))
-    for name in PARTITIONED_TABLES:
-        builder = order_model.BUILDERS[name]
-        table = builder(subset, carry=(PARTITION,))
-        writer = table.write.mode("overwrite").partitionBy(PARTITION)
-        if months is not None:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{tables_dir}/{name}")
-    storage.write_parquet(order_model.seller(snaps), f"{tables_dir}/seller")
+def _with_month(state: DataFrame) -> DataFrame:
+    return normalize_state(state).withColumn(PARTITION, created_month(F.col("event")["dat_hor_tran"]))
+
+
+class MonthPartitionedModel:
+    """The order model under ``output_dir``: ``state/`` and ``tables/<name>/``,
+    partitioned by creation month (``seller`` unpartitioned)."""
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self.spark = spark
+        self.output_dir = output_dir.rstrip("/")
+        self.state_dir = f"{self.output_dir}/state"
+        self.tables_dir = f"{self.output_dir}/tables"
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.tables_dir}/{name}")
+
+    def initialize(self, initial_state: str | None) -> None:
+        """Write the model of a stored state alone (missing or empty: no orders)."""
+        state = _with_month(read_state_or_empty(self.spark, initial_state))
+        stage = storage.new_folder_in(self.output_dir, "staging")
+        storage.write_parquet(state, stage, [PARTITION])
+        storage.write_parquet(self.spark.read.parquet(stage), self.state_dir, [PARTITION])
+        written = self.spark.read.parquet(self.state_dir)
+        self._write_tables(written, written, months=None)
+        storage.remove_own_folder(self.spark, stage)
+
+    def apply(self, events: DataFrame) -> list[str]:
+        """Upsert ``events``; returns the months rewritten."""
+        spark = self.spark
+        cands = _with_month(candidates(events))
+        stage_cands = storage.new_folder_in(self.output_dir, "candidates")
+        storage.write_parquet(cands, stage_cands)
+        cands = spark.read.parquet(stage_cands)
+
+        state = spark.read.parquet(self.state_dir)
+        keys = cands.select(ORDER_KEY)
+        old_months = state.select(ORDER_KEY, PARTITION).join(keys, ORDER_KEY).select(PARTITION)
+        touched = sorted(r[0] for r in old_months.union(cands.select(PARTITION)).distinct().collect())
+        if not touched:
+            storage.remove_own_folder(spark, stage_cands)
+            return []
+
+        current = state.where(F.col(PARTITION).isin(touched))
+        merged = _with_month(upsert(current.select(*STATE_COLUMNS), cands.select(*STATE_COLUMNS)).select(*STATE_COLUMNS))
+        stage = storage.new_folder_in(self.output_dir, "staging")
+        storage.write_parquet(merged, stage, [PARTITION])
+        staged = spark.read.parquet(stage)
+        untouched = state.where(~F.col(PARTITION).isin(touched))
+        self._write_tables(staged, untouched.unionByName(staged), months=touched)
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(
+            self.state_dir
+        )
+        live = {r[0] for r in staged.select(PARTITION).distinct().collect()}
+        for m in set(touched) - live:
+            storage.remove_own_folder(spark, f"{self.state_dir}/{PARTITION}={m}")
+        storage.remove_own_folder(spark, stage)
+        storage.remove_own_folder(spark, stage_cands)
+        return touched
+
+    def _write_tables(self, state_rows: DataFrame, whole_state: DataFrame, months: list[str] | None) -> None:
+        """Rebuild the order-grain tables from ``state_rows`` (all of them, or
+        only partitions ``months``, which are removed and written again) and
+        ``seller`` from ``whole_state``."""
+        snaps = state_snapshots(state_rows.select(*STATE_COLUMNS)).withColumn(
+            PARTITION, created_month(F.col("dat_hor_tran"))
+        )
+        for name in PARTITIONED_TABLES:
+            table = order_model.BUILDERS[name](snaps, carry=(PARTITION,))
+            path = f"{self.tables_dir}/{name}"
+            if months is None:
+                storage.write_parquet(table, path, [PARTITION])
+            else:
+                for m in months:
+                    storage.remove_own_folder(self.spark, f"{path}/{PARTITION}={m}")
+                table.write.mode("append").partitionBy(PARTITION).parquet(path)
+        lines = F.col("event")["list_item_pedi"]
+        seller = (
+            whole_state.select(F.inline(F.arrays_zip(lines["idt_venr"], lines["idt_vrne_venr"], lines["nom_venr"])))
+            .toDF("id", "sku_id", "name")
+            .distinct()
+        )
+        storage.write_parquet(seller, f"{self.tables_dir}/seller")
 
 
 def month_rewrite(
@@ -54,32 +133,13 @@ def month_rewrite(
 ) -> dict[str, str]:
     """Build the model of the initial state alone, then apply ``events`` one
     UTC arrival month at a time, rewriting only the creation months touched."""
-    tables_dir = f"{output_dir}/tables"
-    state_path = f"{output_dir}/state/initial"
-    storage.write_parquet(read_state_or_empty(spark, initial_state), state_path)
-    _write_tables(spark, _snapshots_with_month(spark.read.parquet(state_path)), tables_dir, None)
-
+    model = MonthPartitionedModel(spark, output_dir)
+    model.initialize(initial_state)
     arrival_month = utc_month(F.col("arrived_at"))
     months = [r[0] for r in events.select(arrival_month.alias("m")).distinct().orderBy("m").collect()]
-    for i, month in enumerate(months):
-        old = spark.read.parquet(state_path)
-        merged = upsert(old, candidates(events.where(arrival_month == month)))
-        new_path = f"{output_dir}/state/{i:06d}"
-        storage.write_parquet(merged, new_path)
-        new = spark.read.parquet(new_path)
-        changed = new.where(F.col("source") == "events").select(ORDER_KEY)
-        old_months = old.join(changed, ORDER_KEY).select(created_month(F.col("event")["dat_hor_tran"]).alias("m"))
-        new_months = new.join(changed, ORDER_KEY).select(created_month(F.col("event")["dat_hor_tran"]).alias("m"))
-        touched = [r[0] for r in old_months.union(new_months).distinct().collect()]
-        if touched:
-            snaps = _snapshots_with_month(new.select(*STATE_COLUMNS))
-            _write_tables(spark, snaps, tables_dir, touched)
-            live = {r[0] for r in snaps.where(F.col(PARTITION).isin(touched)).select(PARTITION).distinct().collect()}
-            for m in set(touched) - live:
-                for name in PARTITIONED_TABLES:
-                    storage.remove_own_folder(spark, f"{tables_dir}/{name}/{PARTITION}={m}")
-        state_path = new_path
-    return {name: f"{tables_dir}/{name}" for name in order_model.MODEL_TABLES}
+    for month in months:
+        model.apply(events.where(arrival_month == month))
+    return {name: f"{model.tables_dir}/{name}" for name in order_model.MODEL_TABLES}
 
 
 def order_model_month_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
