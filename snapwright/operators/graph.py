@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapwright.sources.storage import work_root
+
 
 def connected_components(
     links: DataFrame, node: str = "node", value: str = "value", max_rounds: int = 100, checkpoint_every: int = 3
@@ -20,8 +22,10 @@ def connected_components(
     through chains, end in one component. Returns (node, component) where the
     component is the least node of it. Nodes without any value must be added
     by the caller as their own components."""
-    pairs = links.select(F.col(node).alias("n"), F.col(value).alias("v")).distinct()
+    work_root(links.sparkSession)
+    pairs = links.select(F.col(node).alias("n"), F.col(value).alias("v")).distinct().checkpoint()
     labels = pairs.select("n").distinct().withColumn("label", F.col("n"))
+    previous = None
     for round_no in range(1, max_rounds + 1):
         by_value = pairs.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
         proposed = pairs.join(by_value, "v").groupBy("n").agg(F.min("vl").alias("new"))
@@ -34,6 +38,9 @@ def connected_components(
         else:
             updated = updated.cache()
         n_changed = updated.where(F.col("changed")).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.select("n", "label")
         if n_changed == 0:
             break

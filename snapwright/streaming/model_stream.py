@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from snapwright.plans import model_build
+from snapwright.plans.month_rewrite import MonthPartitionedModel
+from snapwright.sources import storage
 from snapwright.streaming.landing import read_landing, start
 
 
@@ -38,6 +40,20 @@ def model_batch_function(
     return apply
 
 
+def month_partitioned_batch_function(output_dir: str, initial_state: str | None):
+    """The ``foreachBatch`` function of the incremental model stream: each
+    micro-batch rewrites only the creation months it touches."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        model = MonthPartitionedModel(spark, output_dir)
+        if not storage.is_complete(spark, model.state_dir):
+            model.initialize(initial_state)
+        model.apply(batch)
+
+    return apply
+
+
 def start_model_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -47,13 +63,23 @@ def start_model_stream(
     max_files_per_trigger: int = 10,
     trigger_seconds: float | None = 30.0,
     on_table_written: Callable[[int, str], None] | None = None,
+    by_month: bool = False,
 ):
     """Start the model stream; returns the ``StreamingQuery``.
 
-    ``trigger_seconds=None`` processes the files available now and stops."""
+    ``trigger_seconds=None`` processes the files available now and stops.
+    With ``by_month`` the state and tables are partitioned by creation month
+    and each micro-batch rewrites only the months it touches
+    (``plans.month_rewrite.MonthPartitionedModel``), instead of committing a
+    whole new copy."""
     stream = read_landing(spark, landing_dir, max_files_per_trigger)
+    fn = (
+        month_partitioned_batch_function(output_dir, initial_state)
+        if by_month
+        else model_batch_function(output_dir, initial_state, on_table_written)
+    )
     writer = (
-        stream.writeStream.foreachBatch(model_batch_function(output_dir, initial_state, on_table_written))
+        stream.writeStream.foreachBatch(fn)
         .option("checkpointLocation", checkpoint_dir)
     )
     return start(writer, trigger_seconds)

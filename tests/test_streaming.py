@@ -58,6 +58,18 @@ def test_model_stream_equals_batch(spark, landed, batch_fact, tmp_path, per_trig
     assert _rows(model_stream.current_table(spark, str(tmp_path / "out"), "order_item")) == batch_fact
 
 
+def test_month_partitioned_stream_equals_batch(spark, landed, batch_fact, tmp_path):
+    tables_dir, landing = landed
+    out = str(tmp_path / "out")
+    q = model_stream.start_model_stream(
+        spark, landing, out, str(tmp_path / "ckpt"), initial_state=f"{tables_dir}/order_state.parquet",
+        max_files_per_trigger=4, trigger_seconds=None, by_month=True,
+    )
+    q.awaitTermination()
+    fact = month_rewrite.MonthPartitionedModel(spark, out).table("order_item").drop("created_month")
+    assert _rows(fact) == batch_fact
+
+
 def test_model_stream_resumes_after_a_stop_between_table_writes(spark, landed, batch_fact, tmp_path):
     tables_dir, landing = landed
     state = f"{tables_dir}/order_state.parquet"
