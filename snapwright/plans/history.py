@@ -24,8 +24,9 @@ STATUS_STAGES = {"PRE-ORDER": 0, "PAID": 1, "IN-PROCESSING": 2, "BILLED": 3, "SE
 CHANGE_IGNORED = (EVENT_TIME_TEXT, VERSION, "cod_aces_tokn")
 
 
-# DuckDB reference SQL: status change log with plain per-order windows.
-ORDER_STATUS_HISTORY_SQL = """
+# DuckDB reference SQL: valid snapshots with copies removed (``d``), as the
+# start of a WITH clause shared by the history references below.
+ORDERED_DISTINCT_SNAPSHOTS_SQL = """
 WITH v AS (
   SELECT *,
     CASE WHEN regexp_full_match(dat_atui,
@@ -41,7 +42,10 @@ d AS (
                      cod_idef_clie, idt_loja, stat_pgto, stat_pedi, objt_sub_stat_pedi, list_desc_item_pedi,
                      objt_clie, objt_ende_entg_pedi, objt_des_rsum, list_item_pedi, list_envo, list_prmo
         ORDER BY file_name, arrived_at) AS copy_no
-    FROM v WHERE txt_detl_idt_pedi_pgto IS NOT NULL AND event_time IS NOT NULL) WHERE copy_no = 1),
+    FROM v WHERE txt_detl_idt_pedi_pgto IS NOT NULL AND event_time IS NOT NULL) WHERE copy_no = 1)"""
+
+# DuckDB reference SQL: status change log with plain per-order windows.
+ORDER_STATUS_HISTORY_SQL = ORDERED_DISTINCT_SNAPSHOTS_SQL + """,
 s AS (
   SELECT *, lag(stat_pedi) OVER w AS prev_status, row_number() OVER w AS pos
   FROM d WINDOW w AS (PARTITION BY txt_detl_idt_pedi_pgto
@@ -55,6 +59,30 @@ SELECT txt_detl_idt_pedi_pgto,
 FROM c
 """
 
+# DuckDB reference SQL: validity interval of every distinct snapshot.
+ORDER_VERSION_INTERVALS_SQL = ORDERED_DISTINCT_SNAPSHOTS_SQL + """
+SELECT txt_detl_idt_pedi_pgto, file_name, event_time AS valid_from,
+       lead(event_time) OVER w AS valid_to, stat_pedi, lead(file_name) OVER w IS NULL AS is_current
+FROM d WINDOW w AS (PARTITION BY txt_detl_idt_pedi_pgto
+                    ORDER BY event_time, version_number NULLS FIRST, arrived_at, file_name)
+"""
+
+# DuckDB reference SQL: neighbouring snapshots whose time and version disagree.
+VERSION_TIME_CONFLICTS_SQL = ORDERED_DISTINCT_SNAPSHOTS_SQL + """,
+p AS (
+  SELECT txt_detl_idt_pedi_pgto, file_name AS file_name_b, event_time AS tb, version_number AS vb,
+         lag(file_name) OVER w AS file_name_a, lag(event_time) OVER w AS ta, lag(version_number) OVER w AS va
+  FROM d WINDOW w AS (PARTITION BY txt_detl_idt_pedi_pgto
+                      ORDER BY event_time, version_number NULLS FIRST, arrived_at, file_name))
+SELECT * FROM (
+  SELECT txt_detl_idt_pedi_pgto, file_name_a, file_name_b,
+         CASE WHEN ta = tb AND va <> vb THEN 'same_time'
+              WHEN va = vb AND ta <> tb THEN 'same_version'
+              WHEN vb < va THEN 'version_down' END AS kind
+  FROM p WHERE file_name_a IS NOT NULL AND va IS NOT NULL AND vb IS NOT NULL)
+WHERE kind IS NOT NULL
+"""
+
 
 def _changed(a, b):
     return ~a.eqNullSafe(b)

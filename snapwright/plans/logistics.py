@@ -13,9 +13,31 @@ from pyspark.sql import functions as F
 from snapwright.functions.time import hours_between, parse_instant
 from snapwright.operators.nested import count_elements
 from snapwright.plans.current import current_orders
+from snapwright.plans.snapshots import CURRENT_ORDERS_SQL, instant_sql
 from snapwright.schema import ORDER_KEY
 
 
+# DuckDB reference SQL: delivered current orders without any shipment.
+DELIVERED_WITHOUT_SHIPMENT_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL})
+SELECT txt_detl_idt_pedi_pgto AS order_id, CAST(coalesce(len(list_item_pedi), 0) AS INTEGER) AS n_lines,
+       event_time AS updated_at
+FROM cur WHERE stat_pedi = 'DELIVERED' AND coalesce(len(list_envo), 0) = 0
+"""
+
+# DuckDB reference SQL: per carrier, shipments and dispatch-to-delivery hours.
+CARRIER_DELIVERY_TIMES_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL}),
+s AS (SELECT u.s AS s FROM cur c, LATERAL (SELECT unnest(c.list_envo) AS s) u),
+h AS (SELECT s.objt_des_stat_rtmt.nom_trtd AS carrier,
+             (epoch_us({instant_sql("s.dat_emis_cpvt")}) - epoch_us({instant_sql("s.objt_des_stat_rtmt.dat_envo_rtmt")}))
+               / 3600000000.0 AS hours
+      FROM s WHERE s.objt_des_stat_rtmt.nom_trtd IS NOT NULL)
+SELECT carrier, count(*) AS n_shipments, count(hours) AS n_delivered, avg(hours) AS avg_hours, max(hours) AS max_hours
+FROM h GROUP BY 1
+"""
+
+
 def _shipments(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(F.col(ORDER_KEY).alias("order_id"), F.explode("list_envo").alias("s"))
 

@@ -79,6 +79,58 @@ WHERE txt_detl_idt_pedi_pgto IS NULL OR {instant_sql("dat_atui")} IS NULL
 """
 
 
+# DuckDB reference SQL: current snapshots that landed more than ten minutes
+# after their own event time.
+LATE_WINNER_ORDERS_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL})
+SELECT txt_detl_idt_pedi_pgto, event_time, arrived_at,
+       CAST(floor((epoch_us(arrived_at) - epoch_us(event_time)) / 1000000.0) AS BIGINT) AS lag_seconds
+FROM cur WHERE epoch_us(arrived_at) - epoch_us(event_time) > 600000000
+"""
+
+# DuckDB reference SQL: files per UTC arrival day with unusable and late files.
+ARRIVAL_LAG_PROFILE_SQL = f"""
+WITH f AS (
+  SELECT file_name, any_value(arrived_at) AS arrived_at, any_value(txt_detl_idt_pedi_pgto) AS k,
+         any_value({instant_sql("dat_atui")}) AS t
+  FROM order_events GROUP BY file_name)
+SELECT CAST(timezone('UTC', arrived_at) AS DATE) AS day, count(*) AS n_files,
+       count(*) FILTER (WHERE t IS NULL) AS n_invalid_time,
+       count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(t) > 600000000) AS n_late,
+       max(CAST(floor((epoch_us(arrived_at) - epoch_us(t)) / 1000000.0) AS BIGINT)) AS max_lag_seconds,
+       count(DISTINCT k) AS n_orders
+FROM f GROUP BY 1
+"""
+
+# DuckDB reference SQL: snapshot content delivered more than once.
+DUPLICATE_SNAPSHOT_REPORT_SQL = """
+SELECT min(file_name) AS first_file_name, txt_detl_idt_pedi_pgto, dat_atui, count(*) AS n_rows,
+       count(DISTINCT file_name) AS n_files, min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
+FROM order_events
+GROUP BY txt_detl_idt_pedi_pgto, dat_atui, dat_hor_tran, num_ulti_vers_sist, cod_aces_tokn, cod_idef_clie, idt_loja,
+         stat_pgto, stat_pedi, objt_sub_stat_pedi, list_desc_item_pedi, objt_clie, objt_ende_entg_pedi,
+         objt_des_rsum, list_item_pedi, list_envo, list_prmo
+HAVING count(*) > 1
+"""
+
+# DuckDB reference SQL: each order's current snapshot as known at 2025-01-01.
+_LANDED_BY_DEFAULT_AS_OF = CURRENT_ORDERS_SQL.replace(
+    "FROM order_events) v", "FROM order_events WHERE arrived_at <= TIMESTAMPTZ '2025-01-01 00:00:00+00') v"
+)
+ORDER_STATE_AS_OF_SQL = f"""
+SELECT txt_detl_idt_pedi_pgto, event_time AS dat_atui, stat_pgto, stat_pedi, file_name
+FROM ({_LANDED_BY_DEFAULT_AS_OF})
+"""
+
+# DuckDB reference SQL: newest batch snapshot per order not older than the stored one.
+FRESHNESS_FILTER_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL})
+SELECT c.txt_detl_idt_pedi_pgto, c.event_time AS batch_time, s.dat_atui AS stored_time, c.file_name
+FROM cur c LEFT JOIN order_state s USING (txt_detl_idt_pedi_pgto)
+WHERE s.dat_atui IS NULL OR c.event_time >= s.dat_atui
+"""
+
+
 def latest_snapshot_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current snapshot of each order and the number of distinct valid files."""
     events = order_events(spark, tables_dir)
