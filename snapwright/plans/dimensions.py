@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from snapwright.plans import order_model
 from snapwright.plans.current import current_orders
 from snapwright.schema import ORDER_KEY
+from snapwright.sources import storage
 
 
 def current_customer_of(snapshots: DataFrame) -> DataFrame:
@@ -148,5 +149,11 @@ def star_join_of(snapshots: DataFrame) -> DataFrame:
 
 
 def model_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact rows joined to their current dimensions, keeping the row count."""
-    return star_join_of(current_orders(spark, tables_dir))
+    """Fact rows joined to their current dimensions, keeping the row count.
+
+    The fact and the four dimensions all derive from the current snapshots,
+    which are written once to a work folder, so the events are reduced once
+    instead of once per branch."""
+    folder = storage.new_folder(spark, "current-orders")
+    storage.write_parquet(current_orders(spark, tables_dir), folder)
+    return star_join_of(spark.read.parquet(folder))
