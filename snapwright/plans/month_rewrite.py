@@ -23,6 +23,8 @@ with the months it touches, not with the whole history. One writer at a time.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,7 +112,8 @@ class MonthPartitionedModel:
         snaps = state_snapshots(state_rows.select(*STATE_COLUMNS)).withColumn(
             PARTITION, created_month(F.col("dat_hor_tran"))
         )
-        for name in PARTITIONED_TABLES:
+
+        def rewrite(name: str) -> None:
             table = order_model.BUILDERS[name](snaps, carry=(PARTITION,))
             path = f"{self.tables_dir}/{name}"
             if months is None:
@@ -119,13 +122,20 @@ class MonthPartitionedModel:
                 for m in months:
                     storage.remove_own_folder(self.spark, f"{path}/{PARTITION}={m}")
                 table.write.mode("append").partitionBy(PARTITION).parquet(path)
-        lines = F.col("event")["list_item_pedi"]
-        seller = (
-            whole_state.select(F.inline(F.arrays_zip(lines["idt_venr"], lines["idt_vrne_venr"], lines["nom_venr"])))
-            .toDF("id", "sku_id", "name")
-            .distinct()
-        )
-        storage.write_parquet(seller, f"{self.tables_dir}/seller")
+
+        def rewrite_seller() -> None:
+            lines = F.col("event")["list_item_pedi"]
+            seller = (
+                whole_state.select(F.inline(F.arrays_zip(lines["idt_venr"], lines["idt_vrne_venr"], lines["nom_venr"])))
+                .toDF("id", "sku_id", "name")
+                .distinct()
+            )
+            storage.write_parquet(seller, f"{self.tables_dir}/seller")
+
+        with ThreadPoolExecutor(max_workers=len(PARTITIONED_TABLES) + 1) as pool:
+            jobs = [pool.submit(rewrite, name) for name in PARTITIONED_TABLES] + [pool.submit(rewrite_seller)]
+            for job in jobs:
+                job.result()
 
 
 def month_rewrite(
