@@ -153,3 +153,25 @@ def test_replay_dedup_stream_emits_each_snapshot_once(spark, landed, tmp_path):
     )
     cols = ["file_name", "arrived_at", "n_suppressed"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_json_file_stream_equals_batch_over_the_same_files(spark, data_root, tmp_path):
+    from snapwright.sources.json_files import accepted_events
+    from snapwright.streaming import json_stream
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    rows = spark.read.parquet(f"{data_root}/sf0.001/event_files.parquet").collect()
+    for r in rows:
+        path = landing / r["file_name"]
+        path.write_text(r["content"], encoding="utf-8")
+        os.utime(path, (r["arrived_at"].timestamp(),) * 2)
+    out = str(tmp_path / "out")
+    json_stream.start_json_model_stream(
+        spark, str(landing), out, str(tmp_path / "ckpt"), None, max_files_per_trigger=15, trigger_seconds=None
+    ).awaitTermination()
+    files = json_stream.landing_files(spark.read, str(landing))
+    batch = model_build.build_model(spark, accepted_events(files), None, str(tmp_path / "batch"))
+    assert _rows(model_build.current_table(spark, out, "order_item")) == _rows(spark.read.parquet(batch.tables["order_item"]))
+    quarantined = json_stream.quarantine(spark, out).count()
+    assert quarantined + accepted_events(files).count() == len(rows)
