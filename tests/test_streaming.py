@@ -27,7 +27,8 @@ def _land(spark, tables_dir, folder, n_files=8):
 
 def _rows(df, cols=None):
     cols = cols or sorted(df.columns)
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    rows = [tuple(r) for r in df.select(*cols).collect()]
+    return sorted(rows, key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
 @pytest.fixture(scope="module")
