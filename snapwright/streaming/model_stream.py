@@ -30,12 +30,22 @@ def model_batch_function(
     output_dir: str,
     initial_state: str | None,
     on_table_written: Callable[[int, str], None] | None = None,
+    keep_copies: int = 2,
 ):
-    """The ``foreachBatch`` function of the model stream."""
+    """The ``foreachBatch`` function of the model stream.
+
+    Every micro-batch commits a complete copy; copies this run wrote are
+    removed once ``keep_copies`` newer ones are committed, so storage stays
+    bounded while readers of the previous copy can finish."""
+    written: list[str] = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         hook = (lambda name: on_table_written(batch_id, name)) if on_table_written else None
-        model_build.apply_and_commit(batch.sparkSession, batch, output_dir, initial_state, batch_id, hook)
+        out = model_build.apply_and_commit(spark, batch, output_dir, initial_state, batch_id, hook)
+        written.append(out.folder)
+        while len(written) > keep_copies:
+            storage.remove_own_folder(spark, written.pop(0))
 
     return apply
 

@@ -176,3 +176,13 @@ def test_json_file_stream_equals_batch_over_the_same_files(spark, data_root, tmp
     assert _rows(model_build.current_table(spark, out, "order_item")) == _rows(spark.read.parquet(batch.tables["order_item"]))
     quarantined = json_stream.quarantine(spark, out).count()
     assert quarantined + accepted_events(files).count() == len(rows)
+
+
+def test_model_stream_keeps_a_bounded_number_of_copies(spark, landed, batch_fact, tmp_path):
+    tables_dir, landing = landed
+    out = str(tmp_path / "out")
+    model_stream.start_model_stream(
+        spark, landing, out, str(tmp_path / "ckpt"), f"{tables_dir}/order_state.parquet", 2, None
+    ).awaitTermination()
+    assert len(os.listdir(f"{out}/batches")) == 2
+    assert _rows(model_stream.current_table(spark, out, "order_item")) == batch_fact
