@@ -72,16 +72,25 @@ def max_event_time(events: DataFrame, key: str = ORDER_KEY) -> DataFrame:
     )
 
 
-def distinct_snapshots(events: DataFrame, key: str = ORDER_KEY) -> DataFrame:
+def content_key(df: DataFrame, exclude: tuple[str, ...] = ("file_name", "arrived_at")) -> Column:
+    """SHA-256 of a row's content (every column but ``exclude``) as JSON text.
+    With a fixed schema the JSON text determines the content, so equal keys
+    mean equal content short of a SHA-256 collision."""
+    payload = [c for c in df.columns if c not in exclude]
+    return F.sha2(F.to_json(F.struct(*payload)), 256)
+
+
+def distinct_snapshots(events: DataFrame, key: str = ORDER_KEY, keep: list[str] | None = None) -> DataFrame:
     """Valid snapshots with copies removed: rows equal in every event column
     count once, keeping the least file name (and its arrival).
 
-    Rows are grouped by the full content, so the result is exact; a 64-bit
-    content hash leads the grouping keys so that sorting compares whole
-    nested payloads only for rows that are copies of each other."""
-    payload = [c for c in events.columns if c not in ("file_name", "arrived_at")]
-    v = valid_snapshots(events, key).withColumn("_content", F.xxhash64(*payload))
-    w = Window.partitionBy("_content", *payload).orderBy(F.col("file_name").asc(), F.col("arrived_at").asc())
+    Copies are found by the key and a content hash, so the shuffle moves only
+    the columns in ``keep`` (all when None) besides the ordering columns."""
+    v = valid_snapshots(events, key).withColumn("_content", content_key(events))
+    if keep is not None:
+        cols = [key, "file_name", "arrived_at", "event_time", "version_number", *keep, "_content"]
+        v = v.select(*dict.fromkeys(cols))
+    w = Window.partitionBy(key, "_content").orderBy(F.col("file_name").asc(), F.col("arrived_at").asc())
     return v.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy", "_content")
 
 

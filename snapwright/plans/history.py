@@ -91,7 +91,8 @@ def _changed(a, b):
 def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each change of an order's status, in snapshot order."""
     snaps = with_neighbours(
-        distinct_snapshots(order_events(spark, tables_dir)), [ORDER_KEY], SNAPSHOT_ORDER, ["stat_pedi"]
+        distinct_snapshots(order_events(spark, tables_dir), keep=["stat_pedi"]), [ORDER_KEY], SNAPSHOT_ORDER,
+        ["stat_pedi"],
     )
     changes = snaps.where(~F.col("prev_has") | _changed(F.col("stat_pedi"), F.col("prev_stat_pedi")))
     numbered = number_rows(changes, [ORDER_KEY], SNAPSHOT_ORDER, "seq")
@@ -133,7 +134,7 @@ def status_stage(status) -> F.Column:
 def status_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshots whose status moves backwards in the fulfilment sequence."""
     staged = (
-        distinct_snapshots(order_events(spark, tables_dir))
+        distinct_snapshots(order_events(spark, tables_dir), keep=["stat_pedi"])
         .withColumn("stage", status_stage(F.col("stat_pedi")))
         .where(F.col("stage").isNotNull())
     )
@@ -177,7 +178,7 @@ def customer_attribute_history(spark: SparkSession, tables_dir: str) -> DataFram
 def version_time_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Neighbouring snapshots whose time and version disagree."""
     snaps = with_neighbours(
-        distinct_snapshots(order_events(spark, tables_dir)),
+        distinct_snapshots(order_events(spark, tables_dir), keep=[]),
         [ORDER_KEY],
         SNAPSHOT_ORDER,
         ["file_name", "event_time", "version_number"],
@@ -200,7 +201,7 @@ def version_time_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_version_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct snapshot with the event-time interval it was current."""
     snaps = with_neighbours(
-        distinct_snapshots(order_events(spark, tables_dir)),
+        distinct_snapshots(order_events(spark, tables_dir), keep=["stat_pedi"]),
         [ORDER_KEY],
         SNAPSHOT_ORDER,
         ["event_time"],

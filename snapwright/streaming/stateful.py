@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapwright.functions.ordering import SNAPSHOT_ORDER
-from snapwright.operators.latest import valid_snapshots
+from snapwright.operators.latest import content_key, valid_snapshots
 from snapwright.schema import EVENT_TIME_TEXT, ORDER_KEY
 from snapwright.sources import storage
 from snapwright.streaming.landing import read_landing, start
@@ -149,12 +149,6 @@ def hourly_volume(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
-def content_key(df: DataFrame) -> F.Column:
-    """SHA-256 of every column but file name and arrival: equal content, equal key."""
-    payload = [c for c in df.columns if c not in ("file_name", "arrived_at")]
-    return F.sha2(F.to_json(F.struct(*payload)), 256)
-
-
 def _replay_batch(output_dir: str):
     def apply(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
