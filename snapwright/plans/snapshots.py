@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwright.functions.time import parse_instant, utc_date, whole_seconds_between
-from snapwright.operators.latest import current_snapshots, invalid_reason, max_event_time, valid_snapshots
+from snapwright.operators.latest import (
+    content_key,
+    current_snapshots,
+    invalid_reason,
+    max_event_time,
+    valid_snapshots,
+)
 from snapwright.schema import EVENT_TIME_TEXT, ORDER_KEY
 from snapwright.sources import storage
 from snapwright.sources.tables import order_events, order_state
@@ -194,13 +200,17 @@ def late_winner_orders(spark: SparkSession, tables_dir: str, allowance_seconds:
 
 def duplicate_snapshot_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshots delivered more than once: exact copies of a file and the same
-    content re-sent under new file names."""
+    content re-sent under new file names. Rows are grouped by a hash of their
+    content (every column but file name and arrival), so only narrow rows are
+    shuffled; the order id and time text are part of that content."""
     events = order_events(spark, tables_dir)
-    payload = [c for c in events.columns if c not in ("file_name", "arrived_at")]
     return (
-        events.groupBy(*payload)
+        events.select(content_key(events).alias("_content"), "file_name", "arrived_at", ORDER_KEY, EVENT_TIME_TEXT)
+        .groupBy("_content")
         .agg(
             F.min("file_name").alias("first_file_name"),
+            F.any_value(ORDER_KEY).alias(ORDER_KEY),
+            F.any_value(EVENT_TIME_TEXT).alias(EVENT_TIME_TEXT),
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("file_name").alias("n_files"),
             F.min("arrived_at").alias("first_arrival"),
