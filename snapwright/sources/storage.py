@@ -93,14 +93,3 @@ def commit(spark: SparkSession, log_dir: str, batch_id: int, **paths: str) -> No
         .write.mode("append")
         .parquet(log_dir)
     )
-
-
-def last_commit(spark: SparkSession, log_dir: str, before: int | None = None) -> dict | None:
-    """The newest committed batch (optionally the newest before ``before``)."""
-    log = read_parquet_or_none(spark, log_dir)
-    if log is None:
-        return None
-    if before is not None:
-        log = log.where(F.col("batch_id") < before)
-    rows = log.orderBy(F.col("batch_id").desc(), F.col("committed_at").desc()).limit(1).collect()
-    return rows[0].asDict() if rows else None
