@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapwright.plans import order_model
 from snapwright.plans.current import current_orders
-from snapwright.plans.snapshots import CURRENT_ORDERS_SQL
+from snapwright.plans.snapshots import CURRENT_ORDERS_SQL, instant_sql
 
 
 # DuckDB reference SQL: the customer block of each current snapshot.
@@ -21,6 +21,33 @@ FROM cur
 """
 
 
+# DuckDB reference SQL: one order-level row per current snapshot.
+ORDER_HEADER_TABLE_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL})
+SELECT txt_detl_idt_pedi_pgto AS order_id, {instant_sql("dat_hor_tran")} AS created_at, event_time AS updated_at,
+       num_ulti_vers_sist AS version, stat_pgto AS payment_status, stat_pedi AS order_status,
+       objt_sub_stat_pedi.cod_sub_stat_pedi AS substatus_code, objt_sub_stat_pedi.nom_sub_stat_pedi AS substatus_name,
+       idt_loja AS store_id, cod_idef_clie AS client_app, objt_clie.cod_rfrc_clie AS customer_id,
+       CAST(coalesce(len(list_item_pedi), 0) AS INTEGER) AS n_lines,
+       CAST(coalesce(len(list_envo), 0) AS INTEGER) AS n_shipments,
+       CAST(coalesce(len(list_prmo), 0) AS INTEGER) AS n_promotions,
+       objt_des_rsum.vlr_totl_pedi AS total, objt_des_rsum.vlr_fina_pedi AS final_price
+FROM cur
+"""
+
+# DuckDB reference SQL: one row per warehouse allocation of each current line.
+LINE_WAREHOUSE_TABLE_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL}),
+lines AS (
+  SELECT c.txt_detl_idt_pedi_pgto AS order_id, u.l, CAST(u.i - 1 AS INTEGER) AS line_no
+  FROM cur c, LATERAL (SELECT unnest(c.list_item_pedi) AS l, generate_subscripts(c.list_item_pedi, 1) AS i) u)
+SELECT order_id, line_no, CAST(w.j - 1 AS INTEGER) AS position, l.cod_vrne_prod AS sku, l.idt_venr AS seller_id,
+       w.x.cod_loja_vend AS warehouse_id, w.x.qtd_loja_item AS quantity
+FROM lines, LATERAL (SELECT unnest(lines.l.list_cod_loja_vend) AS x,
+                            generate_subscripts(lines.l.list_cod_loja_vend, 1) AS j) w
+"""
+
+
 def customer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_model.customer(current_orders(spark, tables_dir))
 
