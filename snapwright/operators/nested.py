@@ -24,7 +24,11 @@ def unpack(df: DataFrame, struct_col: str, keep: list[str] | None = None) -> Dat
 
 
 def unnest(
-    df: DataFrame, array_col: str | Column, keep: list[str | Column], element: str = "element", position: str = "position"
+    df: DataFrame,
+    array_col: str | Column,
+    keep: list[str | Column],
+    element: str = "element",
+    position: str = "position",
 ) -> DataFrame:
     """One row per array element, carrying ``keep`` parent columns, the
     element's zero-based ``position`` and the ``element`` itself. A null or

@@ -19,10 +19,13 @@ def identity_values(snapshots: DataFrame) -> DataFrame:
     email = F.when((email != "") & (email != "n/a"), F.concat(F.lit("email:"), email))
     doc = F.regexp_replace(c["nom_tipo_docm"], "[^0-9]", "")
     doc = F.when(doc != "", F.concat(F.lit("document:"), doc))
-    phone = F.regexp_replace(F.concat(c["objt_tel_clie"]["cod_area_tel"], c["objt_tel_clie"]["num_tel_clie"]), "[^0-9]", "")
+    tel = c["objt_tel_clie"]
+    phone = F.regexp_replace(F.concat(tel["cod_area_tel"], tel["num_tel_clie"]), "[^0-9]", "")
     phone = F.when(phone != "", F.concat(F.lit("phone:"), phone))
     return (
-        snapshots.select(c["cod_rfrc_clie"].alias("customer_id"), F.explode(F.array(email, doc, phone)).alias("value"))
+        snapshots.select(
+            c["cod_rfrc_clie"].alias("customer_id"), F.explode(F.array(email, doc, phone)).alias("value")
+        )
         .where(F.col("customer_id").isNotNull() & F.col("value").isNotNull())
         .distinct()
     )

@@ -89,7 +89,8 @@ class MonthPartitionedModel:
             return []
 
         current = state.where(F.col(PARTITION).isin(touched))
-        merged = _with_month(upsert(current.select(*STATE_COLUMNS), cands.select(*STATE_COLUMNS)).select(*STATE_COLUMNS))
+        merged = upsert(current.select(*STATE_COLUMNS), cands.select(*STATE_COLUMNS)).select(*STATE_COLUMNS)
+        merged = _with_month(merged)
         stage = storage.new_folder_in(self.output_dir, "staging")
         storage.write_parquet(merged, stage, [PARTITION])
         staged = spark.read.parquet(stage)

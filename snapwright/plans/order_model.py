@@ -351,7 +351,9 @@ BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def build(snapshots: DataFrame, extra: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> dict[str, DataFrame]:
+def build(
+    snapshots: DataFrame, extra: dict[str, Callable[[DataFrame], DataFrame]] | None = None
+) -> dict[str, DataFrame]:
     """All model tables from one snapshot frame; ``extra`` adds user-defined
     tables (any ``DataFrame -> DataFrame`` over snapshots)."""
     builders = dict(BUILDERS)
