@@ -1,7 +1,8 @@
 """Stateful streams over the landing folder.
 
-Each stream keeps its state in Spark's checkpointed state store (or, for the
-replay filter, in its own append-only output), writes what a micro-batch
+Each stream keeps its state in Spark's checkpointed state store (the status
+counts through ``applyInPandasWithState``; the replay filter in its own
+append-only output), writes what a micro-batch
 changed to ``{output}/changes/batch_id=N`` (rewritten whole on a retry, so a
 retried batch leaves the same files), and never uses a watermark: rows of any
 lateness update the state.
@@ -70,13 +71,78 @@ def latest_state(spark: SparkSession, output_dir: str) -> DataFrame:
     return latest_changes(spark, f"{output_dir}/changes", [ORDER_KEY]).select(*LATEST_COLUMNS)
 
 
+# Per-order state of the status-count stream: the current snapshot's
+# ordering (event micros, has-version flag, version, arrival micros, file
+# name) and its status.
+STATUS_STATE_SCHEMA = "t long, hv int, v long, a long, f string, s string"
+STATUS_DELTA_SCHEMA = "order_status string, delta long"
+
+
+def _status_delta_function():
+    """The per-order function of the status-count stream, built inside a
+    factory so Spark ships it to tasks by value (it needs only pandas)."""
+
+    def deltas(key, frames, state):
+        import pandas as pd
+
+        had = state.exists
+        old = tuple(state.get) if had else None
+        best = old
+        for pdf in frames:
+            for row in pdf.itertuples(index=False):
+                status = None if pd.isna(row.s) else row.s
+                cand = (int(row.t), int(row.hv), int(row.v), int(row.a), row.f, status)
+                if best is None or cand[:5] > best[:5]:
+                    best = cand
+        if best is None or (had and best[:5] == old[:5]):
+            return
+        state.update(best)
+        rows = [(best[5], 1)]
+        if had:
+            rows.append((old[5], -1))
+        yield pd.DataFrame(rows, columns=["order_status", "delta"])
+
+    return deltas
+
+
+def status_deltas(stream: DataFrame) -> DataFrame:
+    """Streaming -1/+1 changes of the per-status order counts: each order's
+    current snapshot lives in the state store, and an order whose current
+    snapshot changes leaves its old status and enters its new one."""
+    valid = valid_snapshots(stream).select(
+        ORDER_KEY,
+        F.unix_micros("event_time").alias("t"),
+        F.col("version_number").isNotNull().cast("int").alias("hv"),
+        F.coalesce(F.col("version_number"), F.lit(0)).alias("v"),
+        F.unix_micros("arrived_at").alias("a"),
+        F.col("file_name").alias("f"),
+        F.col("stat_pedi").alias("s"),
+    )
+    return valid.groupBy(ORDER_KEY).applyInPandasWithState(
+        _status_delta_function(), STATUS_DELTA_SCHEMA, STATUS_STATE_SCHEMA, "append", "NoTimeout"
+    )
+
+
 def _status_counts_batch(output_dir: str):
-    def apply(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        _write_changes(df.select(ORDER_KEY, "stat_pedi"), output_dir, batch_id)
-        current = latest_changes(spark, f"{output_dir}/changes", [ORDER_KEY], up_to=batch_id)
-        counts = current.groupBy(F.col("stat_pedi").alias("order_status")).agg(F.count(F.lit(1)).alias("n_orders"))
-        _write_changes(counts, output_dir, batch_id, "counts")
+    """Add a micro-batch's deltas to the counts of the previous batch; only
+    the small per-status table is read and written."""
+
+    def apply(deltas: DataFrame, batch_id: int) -> None:
+        spark = deltas.sparkSession
+        counts = storage.read_parquet_or_none(spark, f"{output_dir}/counts")
+        parts = [deltas.groupBy("order_status").agg(F.sum("delta").alias("n_orders"))]
+        if counts is not None:
+            previous = counts.where(F.col("batch_id") < batch_id)
+            last = previous.agg(F.max("batch_id")).first()[0]
+            if last is not None:
+                parts.append(previous.where(F.col("batch_id") == last).select("order_status", "n_orders"))
+        total = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        new = (
+            total.groupBy("order_status")
+            .agg(F.sum("n_orders").cast("bigint").alias("n_orders"))
+            .where(F.col("n_orders") != 0)
+        )
+        _write_changes(new, output_dir, batch_id, "counts")
 
     return apply
 
@@ -89,11 +155,11 @@ def start_status_counts_stream(
     max_files_per_trigger: int = 10,
     trigger_seconds: float | None = 30.0,
 ):
-    """Orders per current order status, recounted after every micro-batch;
-    an order that moves leaves its old status."""
-    updates = latest_state_updates(read_landing(spark, landing_dir, max_files_per_trigger))
+    """Orders per current order status, kept up to date per micro-batch from
+    -1/+1 changes; an order that moves leaves its old status."""
     writer = (
-        updates.writeStream.outputMode("update")
+        status_deltas(read_landing(spark, landing_dir, max_files_per_trigger))
+        .writeStream.outputMode("append")
         .foreachBatch(_status_counts_batch(output_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
