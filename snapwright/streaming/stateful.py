@@ -10,7 +10,7 @@ lateness update the state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwright.functions.ordering import SNAPSHOT_ORDER
@@ -215,25 +215,49 @@ def hourly_volume(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
-def _replay_batch(output_dir: str):
-    def apply(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        keyed = df.withColumn("content_key", content_key(df))
-        first = Window.partitionBy("content_key").orderBy("arrived_at", "file_name")
-        firsts = (
-            keyed.withColumn("_n", F.row_number().over(first))
-            .where(F.col("_n") == 1)
-            .select("content_key", "file_name", "arrived_at", ORDER_KEY, EVENT_TIME_TEXT)
-        )
-        seen = storage.read_parquet_or_none(spark, f"{output_dir}/emitted")
-        if seen is not None:
-            seen = seen.where(F.col("batch_id") < batch_id).select("content_key")
-            firsts = firsts.join(seen, "content_key", "left_anti")
-        _write_changes(firsts, output_dir, batch_id, "emitted")
-        counts = keyed.groupBy("content_key").agg(F.count(F.lit(1)).alias("n_rows"))
-        _write_changes(counts, output_dir, batch_id, "counts")
+# Per-snapshot state of the replay filter: rows seen so far.
+REPLAY_STATE_SCHEMA = "n long"
+REPLAY_OUTPUT_SCHEMA = (
+    "content_key string, first boolean, file_name string, arrived_at timestamp, "
+    "txt_detl_idt_pedi_pgto string, dat_atui string, n_rows long"
+)
 
-    return apply
+
+def _replay_function():
+    """The per-snapshot function of the replay filter, built inside a factory
+    so Spark ships it to tasks by value (it needs only pandas). A snapshot
+    never seen before is emitted once, from its earliest row of the batch;
+    every batch reports the snapshot's running row count."""
+
+    def replay(key, frames, state):
+        import pandas as pd
+
+        seen = state.get[0] if state.exists else 0
+        rows = pd.concat(list(frames), ignore_index=True)
+        total = seen + len(rows)
+        state.update((total,))
+        out = {"content_key": [key[0]], "first": [seen == 0], "n_rows": [total]}
+        if seen == 0:
+            head = rows.sort_values(["arrived_at", "file_name"]).iloc[0]
+            values = {c: head[c] for c in ("file_name", "arrived_at", "txt_detl_idt_pedi_pgto", "dat_atui")}
+        else:
+            values = dict.fromkeys(("file_name", "arrived_at", "txt_detl_idt_pedi_pgto", "dat_atui"))
+        for c, v in values.items():
+            out[c] = [None if v is None or (not isinstance(v, str) and pd.isna(v)) else v]
+        yield pd.DataFrame(out)
+
+    return replay
+
+
+def replay_updates(stream: DataFrame) -> DataFrame:
+    """Streaming replay filter: snapshots keyed by a hash of their content
+    (every column but file name and arrival), remembered in the state store."""
+    keyed = stream.select(
+        content_key(stream).alias("content_key"), "file_name", "arrived_at", ORDER_KEY, EVENT_TIME_TEXT
+    )
+    return keyed.groupBy("content_key").applyInPandasWithState(
+        _replay_function(), REPLAY_OUTPUT_SCHEMA, REPLAY_STATE_SCHEMA, "append", "NoTimeout"
+    )
 
 
 def start_replay_dedup_stream(
@@ -244,12 +268,14 @@ def start_replay_dedup_stream(
     max_files_per_trigger: int = 10,
     trigger_seconds: float | None = 30.0,
 ):
-    """Pass each distinct snapshot downstream once (``{output}/emitted``),
-    suppressing copies of a file and content re-sent under new names, also
-    across restarts."""
+    """Pass each distinct snapshot downstream once (``{output}/changes`` rows
+    with ``first``), suppressing copies of a file and content re-sent under
+    new names, also across restarts: what was emitted is in the checkpointed
+    state, so a batch never rereads earlier output."""
     writer = (
-        read_landing(spark, landing_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(_replay_batch(output_dir))
+        replay_updates(read_landing(spark, landing_dir, max_files_per_trigger))
+        .writeStream.outputMode("append")
+        .foreachBatch(lambda df, bid: _write_changes(df, output_dir, bid))
         .option("checkpointLocation", checkpoint_dir)
     )
     return start(writer, trigger_seconds)
@@ -257,8 +283,9 @@ def start_replay_dedup_stream(
 
 def replay_dedup(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every snapshot emitted, with the number of its rows that were not."""
-    emitted = spark.read.parquet(f"{output_dir}/emitted").drop("batch_id")
-    counts = spark.read.parquet(f"{output_dir}/counts").groupBy("content_key").agg(F.sum("n_rows").alias("n"))
-    return emitted.join(counts, "content_key").select(
+    log = spark.read.parquet(f"{output_dir}/changes")
+    emitted = log.where(F.col("first")).select("content_key", "file_name", "arrived_at", ORDER_KEY, EVENT_TIME_TEXT)
+    totals = log.groupBy("content_key").agg(F.max("n_rows").alias("n"))
+    return emitted.join(totals, "content_key").select(
         "file_name", "arrived_at", ORDER_KEY, EVENT_TIME_TEXT, (F.col("n") - 1).cast("bigint").alias("n_suppressed")
     )
