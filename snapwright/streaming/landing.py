@@ -27,6 +27,18 @@ def read_landing(
     )
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """The session a stream runs in. Stateful operators keep the number of
+    shuffle partitions of their first run for good (it is their number of
+    state partitions), so streams take it as a parameter and apply it to a
+    child session, leaving the caller's settings alone."""
+    if not state_partitions:
+        return spark
+    child = spark.newSession()
+    child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return child
+
+
 def start(writer, trigger_seconds: float | None):
     """Start a stream writer: until the available files are done when
     ``trigger_seconds`` is None, else on a processing-time trigger."""

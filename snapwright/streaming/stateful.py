@@ -17,7 +17,7 @@ from snapwright.functions.ordering import SNAPSHOT_ORDER
 from snapwright.operators.latest import content_key, valid_snapshots
 from snapwright.schema import EVENT_TIME_TEXT, ORDER_KEY
 from snapwright.sources import storage
-from snapwright.streaming.landing import read_landing, start
+from snapwright.streaming.landing import read_landing, start, stream_session
 
 LATEST_COLUMNS = [ORDER_KEY, "dat_atui", "num_ulti_vers_sist", "file_name", "stat_pgto", "stat_pedi"]
 
@@ -55,9 +55,10 @@ def start_latest_state_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int = 10,
     trigger_seconds: float | None = 30.0,
+    state_partitions: int | None = None,
 ):
     """Keep the latest snapshot per order; changed orders go to the change log."""
-    updates = latest_state_updates(read_landing(spark, landing_dir, max_files_per_trigger))
+    updates = latest_state_updates(read_landing(stream_session(spark, state_partitions), landing_dir, max_files_per_trigger))
     writer = (
         updates.writeStream.outputMode("update")
         .foreachBatch(lambda df, bid: _write_changes(df, output_dir, bid))
@@ -154,11 +155,12 @@ def start_status_counts_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int = 10,
     trigger_seconds: float | None = 30.0,
+    state_partitions: int | None = None,
 ):
     """Orders per current order status, kept up to date per micro-batch from
     -1/+1 changes; an order that moves leaves its old status."""
     writer = (
-        status_deltas(read_landing(spark, landing_dir, max_files_per_trigger))
+        status_deltas(read_landing(stream_session(spark, state_partitions), landing_dir, max_files_per_trigger))
         .writeStream.outputMode("append")
         .foreachBatch(_status_counts_batch(output_dir))
         .option("checkpointLocation", checkpoint_dir)
@@ -189,10 +191,11 @@ def start_hourly_volume_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int = 10,
     trigger_seconds: float | None = 30.0,
+    state_partitions: int | None = None,
 ):
     """Snapshots and orders per hour of event time; late rows count in their own hour."""
     writer = (
-        hourly_updates(read_landing(spark, landing_dir, max_files_per_trigger))
+        hourly_updates(read_landing(stream_session(spark, state_partitions), landing_dir, max_files_per_trigger))
         .writeStream.outputMode("update")
         .foreachBatch(lambda df, bid: _write_changes(df, output_dir, bid))
         .option("checkpointLocation", checkpoint_dir)
@@ -267,13 +270,14 @@ def start_replay_dedup_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int = 10,
     trigger_seconds: float | None = 30.0,
+    state_partitions: int | None = None,
 ):
     """Pass each distinct snapshot downstream once (``{output}/changes`` rows
     with ``first``), suppressing copies of a file and content re-sent under
     new names, also across restarts: what was emitted is in the checkpointed
     state, so a batch never rereads earlier output."""
     writer = (
-        replay_updates(read_landing(spark, landing_dir, max_files_per_trigger))
+        replay_updates(read_landing(stream_session(spark, state_partitions), landing_dir, max_files_per_trigger))
         .writeStream.outputMode("append")
         .foreachBatch(lambda df, bid: _write_changes(df, output_dir, bid))
         .option("checkpointLocation", checkpoint_dir)
