@@ -36,13 +36,17 @@ def model_batch_function(
 
     Every micro-batch commits a complete copy; copies this run wrote are
     removed once ``keep_copies`` newer ones are committed, so storage stays
-    bounded while readers of the previous copy can finish."""
+    bounded while readers of the previous copy can finish. The commit log is
+    read once per run; afterwards the run knows its own last commit."""
     written: list[str] = []
+    known: list[dict] = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         hook = (lambda name: on_table_written(batch_id, name)) if on_table_written else None
-        out = model_build.apply_and_commit(spark, batch, output_dir, initial_state, batch_id, hook)
+        last = known[-1] if known else None
+        out = model_build.apply_and_commit(spark, batch, output_dir, initial_state, batch_id, hook, last)
+        known[:] = [{"state": out.state, "batch_id": out.batch_id}]
         written.append(out.folder)
         while len(written) > keep_copies:
             storage.remove_own_folder(spark, written.pop(0))
