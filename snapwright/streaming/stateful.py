@@ -175,10 +175,18 @@ def status_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     return counts.where(F.col("batch_id") == last).select("order_status", "n_orders")
 
 
-def hourly_updates(stream: DataFrame) -> DataFrame:
+def hourly_updates(stream: DataFrame, watermark_delay: str | None = None) -> DataFrame:
     """Per event-time hour and order, the number of distinct files; files
-    listed twice count once."""
-    valid = valid_snapshots(stream).dropDuplicates(["file_name"])
+    listed twice count once.
+
+    Without ``watermark_delay`` every row counts however late it is, and the
+    state grows with the hours and files seen. With it (e.g. "2 days") rows
+    later than the delay are dropped and older hours leave the state."""
+    valid = valid_snapshots(stream)
+    if watermark_delay:
+        valid = valid.withWatermark("event_time", watermark_delay).dropDuplicatesWithinWatermark(["file_name"])
+    else:
+        valid = valid.dropDuplicates(["file_name"])
     return valid.groupBy(F.window("event_time", "1 hour").alias("w"), ORDER_KEY).agg(
         F.count(F.lit(1)).alias("n_files")
     ).select(F.col("w")["start"].alias("window_start"), ORDER_KEY, "n_files")
@@ -192,10 +200,14 @@ def start_hourly_volume_stream(
     max_files_per_trigger: int = 10,
     trigger_seconds: float | None = 30.0,
     state_partitions: int | None = None,
+    watermark_delay: str | None = None,
 ):
-    """Snapshots and orders per hour of event time; late rows count in their own hour."""
+    """Snapshots and orders per hour of event time; late rows count in their
+    own hour (unless a ``watermark_delay`` is given)."""
     writer = (
-        hourly_updates(read_landing(stream_session(spark, state_partitions), landing_dir, max_files_per_trigger))
+        hourly_updates(
+            read_landing(stream_session(spark, state_partitions), landing_dir, max_files_per_trigger), watermark_delay
+        )
         .writeStream.outputMode("update")
         .foreachBatch(lambda df, bid: _write_changes(df, output_dir, bid))
         .option("checkpointLocation", checkpoint_dir)

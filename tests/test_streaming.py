@@ -186,3 +186,13 @@ def test_model_stream_keeps_a_bounded_number_of_copies(spark, landed, batch_fact
     ).awaitTermination()
     assert len(os.listdir(f"{out}/batches")) == 2
     assert _rows(model_stream.current_table(spark, out, "order_item")) == batch_fact
+
+
+def test_a_generous_watermark_drops_nothing(spark, landed, tmp_path):
+    tables_dir, landing = landed
+    plain, marked = str(tmp_path / "plain"), str(tmp_path / "marked")
+    stateful.start_hourly_volume_stream(spark, landing, plain, str(tmp_path / "c1"), 3, None).awaitTermination()
+    stateful.start_hourly_volume_stream(
+        spark, landing, marked, str(tmp_path / "c2"), 3, None, watermark_delay="3650 days"
+    ).awaitTermination()
+    assert _rows(stateful.hourly_volume(spark, marked)) == _rows(stateful.hourly_volume(spark, plain))
