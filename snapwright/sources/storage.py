@@ -13,6 +13,8 @@ retry converges.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import tempfile
 import uuid
 
@@ -93,3 +95,43 @@ def commit(spark: SparkSession, log_dir: str, batch_id: int, **paths: str) -> No
         .write.mode("append")
         .parquet(log_dir)
     )
+
+
+_BUCKETED = re.compile(r"_b(\d+)$")
+
+
+def bucketed_path(path: str, buckets: int | None) -> str:
+    """The folder name that records a bucket count (``<path>_b<n>``)."""
+    return f"{path}_b{buckets}" if buckets else path
+
+
+def buckets_of(path: str | None) -> int | None:
+    """The bucket count a folder name records, if any."""
+    m = _BUCKETED.search(path.rstrip("/")) if path else None
+    return int(m.group(1)) if m else None
+
+
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Write ``df`` to ``path`` hash-bucketed and sorted by ``key``. Spark
+    writes buckets only through a catalog table, so a table of a unique name
+    is created over the path and dropped again; the files stay."""
+    name = f"snapwright_write_{uuid.uuid4().hex[:12]}"
+    (
+        df.write.bucketBy(buckets, key)
+        .sortBy(key)
+        .mode("overwrite")
+        .option("path", path)
+        .saveAsTable(name)
+    )
+    df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def read_bucketed(spark: SparkSession, path: str, schema_ddl: str, key: str, buckets: int) -> DataFrame:
+    """Read bucketed files so joins on ``key`` reuse their partitioning:
+    the path is declared (once) as an external table with its bucket spec."""
+    name = "snapwright_bucketed_" + hashlib.sha1(path.encode()).hexdigest()[:16]
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING parquet "
+        f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{path}'"
+    )
+    return spark.table(name)

@@ -31,6 +31,7 @@ def model_batch_function(
     initial_state: str | None,
     on_table_written: Callable[[int, str], None] | None = None,
     keep_copies: int = 2,
+    state_buckets: int | None = None,
 ):
     """The ``foreachBatch`` function of the model stream.
 
@@ -45,7 +46,9 @@ def model_batch_function(
         spark = batch.sparkSession
         hook = (lambda name: on_table_written(batch_id, name)) if on_table_written else None
         last = known[-1] if known else None
-        out = model_build.apply_and_commit(spark, batch, output_dir, initial_state, batch_id, hook, last)
+        out = model_build.apply_and_commit(
+            spark, batch, output_dir, initial_state, batch_id, hook, last, state_buckets
+        )
         known[:] = [{"state": out.state, "batch_id": out.batch_id}]
         written.append(out.folder)
         while len(written) > keep_copies:
@@ -78,6 +81,7 @@ def start_model_stream(
     trigger_seconds: float | None = 30.0,
     on_table_written: Callable[[int, str], None] | None = None,
     by_month: bool = False,
+    state_buckets: int | None = None,
 ):
     """Start the model stream; returns the ``StreamingQuery``.
 
@@ -90,7 +94,7 @@ def start_model_stream(
     fn = (
         month_partitioned_batch_function(output_dir, initial_state)
         if by_month
-        else model_batch_function(output_dir, initial_state, on_table_written)
+        else model_batch_function(output_dir, initial_state, on_table_written, state_buckets=state_buckets)
     )
     writer = (
         stream.writeStream.foreachBatch(fn)

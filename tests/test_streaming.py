@@ -196,3 +196,23 @@ def test_a_generous_watermark_drops_nothing(spark, landed, tmp_path):
         spark, landing, marked, str(tmp_path / "c2"), 3, None, watermark_delay="3650 days"
     ).awaitTermination()
     assert _rows(stateful.hourly_volume(spark, marked)) == _rows(stateful.hourly_volume(spark, plain))
+
+
+def test_bucketed_state_gives_the_same_model_and_shuffles_only_candidates(spark, landed, batch_fact, tmp_path):
+    from snapwright.operators.upsert import candidates, read_state_or_empty, upsert
+    from tests.test_plans import exchanges, plan_of
+
+    tables_dir, landing = landed
+    out = str(tmp_path / "out")
+    q = model_stream.start_model_stream(
+        spark, landing, out, str(tmp_path / "ckpt"), f"{tables_dir}/order_state.parquet", 3, None, state_buckets=4
+    )
+    q.awaitTermination()
+    assert _rows(model_stream.current_table(spark, out, "order_item")) == batch_fact
+    state_path = model_build.newest_commit(spark, out)["state"]
+    assert state_path.endswith("_b4")
+    events = spark.read.parquet(f"{tables_dir}/order_events.parquet")
+    cands = candidates(events).repartition(4, "txt_detl_idt_pedi_pgto")
+    plan = plan_of(upsert(read_state_or_empty(spark, state_path), cands))
+    assert "Bucketed: true" in plan
+    assert exchanges(plan) == 2  # events to their keys, then candidates to the state's buckets
