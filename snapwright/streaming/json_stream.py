@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from snapwright.plans import model_build
 from snapwright.sources import storage
-from snapwright.sources.json_files import accepted_events, rejected_files
+from snapwright.sources.json_files import accepted_of, parse_files, rejected_of
 from snapwright.streaming.landing import start
 
 
@@ -40,12 +40,12 @@ def json_model_batch_function(output_dir: str, initial_state: str | None):
 
     def apply(files: DataFrame, batch_id: int) -> None:
         spark = files.sparkSession
-        files = files.persist()
+        parsed = parse_files(files).persist()
         try:
-            storage.write_parquet(rejected_files(files), f"{output_dir}/quarantine/batch_id={batch_id}")
-            model_build.apply_and_commit(spark, accepted_events(files), output_dir, initial_state, batch_id)
+            storage.write_parquet(rejected_of(parsed), f"{output_dir}/quarantine/batch_id={batch_id}")
+            model_build.apply_and_commit(spark, accepted_of(parsed), output_dir, initial_state, batch_id)
         finally:
-            files.unpersist()
+            parsed.unpersist()
 
     return apply
 
