@@ -200,14 +200,17 @@ def model_conform_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_primary_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model table: rows, null ids, ids on more than one row and their rows."""
     return primary_key_audit(model_from_events(spark, tables_dir))
 
 
 def model_not_null_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and nulls of every declared required column of the model tables."""
     return not_null_audit(model_from_events(spark, tables_dir))
 
 
 def model_foreign_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per declared foreign key: non-null child values and those with no parent row."""
     return foreign_key_audit(model_from_events(spark, tables_dir))
 
 

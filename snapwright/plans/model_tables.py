@@ -49,40 +49,50 @@ FROM lines, LATERAL (SELECT unnest(lines.l.list_cod_loja_vend) AS x,
 
 
 def customer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer table: the customer block of each current snapshot, one row per order."""
     return order_model.customer(current_orders(spark, tables_dir))
 
 
 def delivery_address_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery-address table, one row per order, with an id derived from the order."""
     return order_model.delivery_address(current_orders(spark, tables_dir))
 
 
 def seller_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seller table: distinct seller id, seller SKU and name over all current lines."""
     return order_model.seller(current_orders(spark, tables_dir))
 
 
 def item_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item table: one row per line of each current snapshot, with warehouses and prices."""
     return order_model.item(current_orders(spark, tables_dir))
 
 
 def promotion_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Promotion table: one row per promotion applied in a current snapshot, with its coupon."""
     return order_model.promotion(current_orders(spark, tables_dir))
 
 
 def shipment_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipment table: one row per shipment of each current snapshot, with a stable id."""
     return order_model.shipment(current_orders(spark, tables_dir))
 
 
 def item_shipment_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item-shipment table: one row per shipped item, linked to its shipment and seller."""
     return order_model.item_shipment(current_orders(spark, tables_dir))
 
 
 def order_item_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table: one row per line of each current snapshot, linked to the dimensions."""
     return order_model.order_item(current_orders(spark, tables_dir))
 
 
 def order_header_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order header: one row per current order with statuses, counts and totals."""
     return order_model.order_header(current_orders(spark, tables_dir))
 
 
 def line_warehouse_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line-warehouse table: one row per warehouse allocation of each current line."""
     return order_model.line_warehouse(current_orders(spark, tables_dir))
