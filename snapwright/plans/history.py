@@ -262,3 +262,37 @@ def removed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     current = identities(current_snapshots(events)).select("order_id", "sku", "seller_id")
     return seen.join(current, ["order_id", "sku", "seller_id"], "left_anti")
+
+
+def order_line_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each order line: the lines of each distinct snapshot,
+    valid from that snapshot's event time until the order's next snapshot
+    (null for the current one), a slowly changing view of the fact's lines."""
+    snaps = with_neighbours(
+        distinct_snapshots(order_events(spark, tables_dir), keep=["list_item_pedi"]),
+        [ORDER_KEY],
+        SNAPSHOT_ORDER,
+        ["event_time"],
+        previous=False,
+        following=True,
+    )
+    ln = F.col("line")
+    return snaps.select(
+        F.col(ORDER_KEY).alias("order_id"),
+        "file_name",
+        F.col("event_time").alias("valid_from"),
+        F.col("next_event_time").alias("valid_to"),
+        (~F.col("next_has")).alias("is_current"),
+        F.posexplode("list_item_pedi").alias("line_no", "line"),
+    ).select(
+        "order_id",
+        "line_no",
+        ln["cod_vrne_prod"].alias("sku"),
+        ln["idt_venr"].alias("seller_id"),
+        ln["qtd_item_pedi"].alias("quantity"),
+        ln["vlr_prod"].alias("price"),
+        "valid_from",
+        "valid_to",
+        "is_current",
+        "file_name",
+    )

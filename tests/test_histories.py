@@ -213,3 +213,26 @@ def test_event_file_parse(spark, case):
     assert got == want
     rejected = {r["file_name"] for r in json_files.event_file_rejects(spark, tables_dir).collect()}
     assert rejected == {name for name, _ in rows} - set(want)
+
+
+def test_order_line_history(spark, case):
+    tables_dir, _, distinct, _ = case
+    want = set()
+    for order, rs in by_order(distinct).items():
+        for i, r in enumerate(rs):
+            nxt = rs[i + 1]["event_time"] if i + 1 < len(rs) else None
+            for pos, ln in enumerate(r["list_item_pedi"] or []):
+                want.add((order, pos, ln and ln["cod_vrne_prod"], norm(r["event_time"]), norm(nxt), nxt is None, r["file_name"]))
+    got = {
+        (x["order_id"], x["line_no"], x["sku"], norm(x["valid_from"]), norm(x["valid_to"]), x["is_current"], x["file_name"])
+        for x in history.order_line_history(spark, tables_dir).collect()
+    }
+    assert got == want
+
+
+def test_rejected_file_summary(spark, case):
+    tables_dir = case[0]
+    rejects = json_files.event_file_rejects(spark, tables_dir).collect()
+    per = Counter((r["arrived_at"].astimezone(dt.timezone.utc).date(), r["reason"]) for r in rejects)
+    got = {(r["day"], r["reason"]): r["n_files"] for r in json_files.rejected_file_summary(spark, tables_dir).collect()}
+    assert got == dict(per)
