@@ -9,6 +9,35 @@ from snapwright.plans.current import current_orders
 from snapwright.plans.snapshots import CURRENT_ORDERS_SQL, instant_sql
 
 
+# Fields each table reads, so the current-snapshot shuffle carries only them.
+ITEM_FIELDS = [
+    "cod_vrne_prod", "nom_prod_orig", "txt_plae_otmz_url_prod", "nom_item", "nom_url_img_oril",
+    "list_cod_loja_vend", "idt_venr", "vlr_prod", "vlr_oril", "vlr_prec_unit_brut", "vlr_oril_prod_unit_vrne",
+    "vlr_prod_ofrt_desc", "vlr_desc_finn_unit_item", "vlr_fina_esto_item", "txt_plae_otmz_url_item",
+]
+SHIPMENT_FIELDS = [
+    "cod_tipo_entg", "objt_sub_stat_envo", "nom_stat_entg", "cod_venr", "objt_carg_fatm", "objt_des_stat_rtmt",
+    "dat_emis_cpvt",
+]
+FACT_KEEP = ["dat_hor_tran", "idt_loja", "cod_idef_clie", "stat_pgto", "stat_pedi", "cod_aces_tokn", "objt_des_rsum"]
+FACT_FIELDS = {
+    "list_item_pedi": [
+        "cod_vrne_prod", "cod_ofrt_ineo_requ", "vlr_fret", "vlr_desc_envo", "vlr_totl_fret", "dat_hor_esda_entg_item",
+        "qtd_item_pedi", "des_moda_entg_item", "qtd_dia_prz_entg", "nom_oped_empr", "idt_venr",
+    ],
+    "list_envo": ["cod_tipo_entg", "cod_venr", "nom_stat_entg", "list_item_envo"],
+    "list_prmo": ["cod_prmo"],
+    "objt_clie": ["cod_rfrc_clie"],
+}
+HEADER_KEEP = ["dat_hor_tran", "stat_pgto", "stat_pedi", "objt_sub_stat_pedi", "idt_loja", "cod_idef_clie"]
+HEADER_FIELDS = {
+    "objt_clie": ["cod_rfrc_clie"],
+    "list_item_pedi": ["cod_vrne_prod"],
+    "list_envo": ["cod_tipo_entg"],
+    "list_prmo": ["cod_prmo"],
+    "objt_des_rsum": ["vlr_totl_pedi", "vlr_fina_pedi"],
+}
+
 # DuckDB reference SQL: the customer block of each current snapshot.
 CUSTOMER_TABLE_SQL = f"""
 WITH cur AS ({CURRENT_ORDERS_SQL})
@@ -50,49 +79,49 @@ FROM lines, LATERAL (SELECT unnest(lines.l.list_cod_loja_vend) AS x,
 
 def customer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer table: the customer block of each current snapshot, one row per order."""
-    return order_model.customer(current_orders(spark, tables_dir))
+    return order_model.customer(current_orders(spark, tables_dir, ["objt_clie"], None))
 
 
 def delivery_address_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery-address table, one row per order, with an id derived from the order."""
-    return order_model.delivery_address(current_orders(spark, tables_dir))
+    return order_model.delivery_address(current_orders(spark, tables_dir, ["objt_ende_entg_pedi"], None))
 
 
 def seller_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seller table: distinct seller id, seller SKU and name over all current lines."""
-    return order_model.seller(current_orders(spark, tables_dir))
+    return order_model.seller(current_orders(spark, tables_dir, [], {"list_item_pedi": ["idt_venr", "idt_vrne_venr", "nom_venr"]}))
 
 
 def item_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item table: one row per line of each current snapshot, with warehouses and prices."""
-    return order_model.item(current_orders(spark, tables_dir))
+    return order_model.item(current_orders(spark, tables_dir, [], {"list_item_pedi": ITEM_FIELDS}))
 
 
 def promotion_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Promotion table: one row per promotion applied in a current snapshot, with its coupon."""
-    return order_model.promotion(current_orders(spark, tables_dir))
+    return order_model.promotion(current_orders(spark, tables_dir, ["list_prmo"], None))
 
 
 def shipment_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shipment table: one row per shipment of each current snapshot, with a stable id."""
-    return order_model.shipment(current_orders(spark, tables_dir))
+    return order_model.shipment(current_orders(spark, tables_dir, [], {"list_envo": SHIPMENT_FIELDS}))
 
 
 def item_shipment_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item-shipment table: one row per shipped item, linked to its shipment and seller."""
-    return order_model.item_shipment(current_orders(spark, tables_dir))
+    return order_model.item_shipment(current_orders(spark, tables_dir, [], {"list_envo": ["cod_tipo_entg", "cod_venr", "list_item_envo"]}))
 
 
 def order_item_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table: one row per line of each current snapshot, linked to the dimensions."""
-    return order_model.order_item(current_orders(spark, tables_dir))
+    return order_model.order_item(current_orders(spark, tables_dir, FACT_KEEP, FACT_FIELDS))
 
 
 def order_header_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order header: one row per current order with statuses, counts and totals."""
-    return order_model.order_header(current_orders(spark, tables_dir))
+    return order_model.order_header(current_orders(spark, tables_dir, HEADER_KEEP, HEADER_FIELDS))
 
 
 def line_warehouse_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line-warehouse table: one row per warehouse allocation of each current line."""
-    return order_model.line_warehouse(current_orders(spark, tables_dir))
+    return order_model.line_warehouse(current_orders(spark, tables_dir, [], {"list_item_pedi": ["cod_vrne_prod", "idt_venr", "list_cod_loja_vend"]}))

@@ -67,3 +67,30 @@ def test_keys_do_not_depend_on_partitioning(spark, small_dir):
     a = order_model.shipment(snaps).select("order_id", "position", "id")
     b = order_model.shipment(snaps.repartition(7)).select("order_id", "position", "id")
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_pruned_table_queries_equal_their_builders_over_whole_snapshots(spark, data_root):
+    import os
+
+    from snapwright.plans import model_tables
+
+    queries = {
+        "customer": model_tables.customer_table,
+        "delivery_address": model_tables.delivery_address_table,
+        "seller": model_tables.seller_table,
+        "item": model_tables.item_table,
+        "promotion": model_tables.promotion_table,
+        "shipment": model_tables.shipment_table,
+        "item_shipment": model_tables.item_shipment_table,
+        "order_item": model_tables.order_item_table,
+        "order_header": model_tables.order_header_table,
+        "line_warehouse": model_tables.line_warehouse_table,
+    }
+    builders = dict(order_model.BUILDERS, order_header=order_model.order_header, line_warehouse=order_model.line_warehouse)
+    for folder in ("sf0.01", "odd"):
+        tables_dir = os.path.join(data_root, folder)
+        snaps = _current(spark, tables_dir)
+        for name, query in queries.items():
+            got, want = query(spark, tables_dir), builders[name](snaps)
+            assert got.schema == want.schema, name
+            assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, (folder, name)
