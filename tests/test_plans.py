@@ -64,3 +64,9 @@ def test_order_grain_builders_do_not_shuffle(spark, small_dir, scratch):
     for name, builder in order_model.BUILDERS.items():
         plan = plan_of(builder(snaps))
         assert (exchanges(plan) > 0) == (name == "seller"), name
+
+
+def test_fact_does_not_read_invoice_documents(spark, small_dir):
+    plan = plan_of(model_tables.order_item_table(spark, small_dir))
+    read = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert read and all("txt_xml_oper" not in line and "objt_ende_entg_pedi" not in line for line in read)
