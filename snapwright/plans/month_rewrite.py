@@ -9,9 +9,9 @@ Per batch:
    and the partition column of the state, and add the candidates' own months
    (an order's creation month can change between snapshots);
 3. read just those state partitions, upsert, and stage the result;
-4. rebuild the touched partitions of the seven order-grain tables from the
-   stage, and the ``seller`` table (which spans months) from the seller
-   columns of the untouched state and the stage;
+4. rebuild the touched partitions of the eight tables from the stage
+   (``seller`` holds the distinct sellers of each month's orders, and reading
+   it removes the repeats across months);
 5. last, replace the touched state partitions from the stage (dynamic
    partition overwrite), removing months left without orders.
 
@@ -37,7 +37,7 @@ from snapwright.sources.tables import order_events, table_path
 
 PARTITION = "created_month"
 UNKNOWN_MONTH = "unknown"
-PARTITIONED_TABLES = [t for t in order_model.MODEL_TABLES if t != "seller"]
+PARTITIONED_TABLES = list(order_model.MODEL_TABLES)
 
 
 def created_month(created_text) -> F.Column:
@@ -51,7 +51,7 @@ def _with_month(state: DataFrame) -> DataFrame:
 
 class MonthPartitionedModel:
     """The order model under ``output_dir``: ``state/`` and ``tables/<name>/``,
-    partitioned by creation month (``seller`` unpartitioned)."""
+    partitioned by creation month."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
@@ -60,7 +60,12 @@ class MonthPartitionedModel:
         self.tables_dir = f"{self.output_dir}/tables"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.tables_dir}/{name}")
+        """A model table with its ``created_month`` column; ``seller`` is read
+        as the distinct sellers over all months."""
+        table = self.spark.read.parquet(f"{self.tables_dir}/{name}")
+        if name == "seller":
+            return table.select("id", "sku_id", "name").distinct()
+        return table
 
     def initialize(self, initial_state: str | None) -> None:
         """Write the model of a stored state alone (missing or empty: no orders)."""
@@ -69,7 +74,7 @@ class MonthPartitionedModel:
         storage.write_parquet(state, stage, [PARTITION])
         storage.write_parquet(self.spark.read.parquet(stage), self.state_dir, [PARTITION])
         written = self.spark.read.parquet(self.state_dir)
-        self._write_tables(written, written, months=None)
+        self._write_tables(written, months=None)
         storage.remove_own_folder(self.spark, stage)
 
     def apply(self, events: DataFrame) -> list[str]:
@@ -94,8 +99,7 @@ class MonthPartitionedModel:
         stage = storage.new_folder_in(self.output_dir, "staging")
         storage.write_parquet(merged, stage, [PARTITION])
         staged = spark.read.parquet(stage)
-        untouched = state.where(~F.col(PARTITION).isin(touched))
-        self._write_tables(staged, untouched.unionByName(staged), months=touched)
+        self._write_tables(staged, months=touched)
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(
             self.state_dir
         )
@@ -106,10 +110,10 @@ class MonthPartitionedModel:
         storage.remove_own_folder(spark, stage_cands)
         return touched
 
-    def _write_tables(self, state_rows: DataFrame, whole_state: DataFrame, months: list[str] | None) -> None:
-        """Rebuild the order-grain tables from ``state_rows`` (all of them, or
-        only partitions ``months``, which are removed and written again) and
-        ``seller`` from ``whole_state``."""
+    def _write_tables(self, state_rows: DataFrame, months: list[str] | None) -> None:
+        """Rebuild the tables from ``state_rows``: all of them, or only the
+        partitions ``months``, which are removed and written again; the
+        tables are written together."""
         snaps = state_snapshots(state_rows.select(*STATE_COLUMNS)).withColumn(
             PARTITION, created_month(F.col("dat_hor_tran"))
         )
@@ -124,18 +128,8 @@ class MonthPartitionedModel:
                     storage.remove_own_folder(self.spark, f"{path}/{PARTITION}={m}")
                 table.write.mode("append").partitionBy(PARTITION).parquet(path)
 
-        def rewrite_seller() -> None:
-            lines = F.col("event")["list_item_pedi"]
-            seller = (
-                whole_state.select(F.inline(F.arrays_zip(lines["idt_venr"], lines["idt_vrne_venr"], lines["nom_venr"])))
-                .toDF("id", "sku_id", "name")
-                .distinct()
-            )
-            storage.write_parquet(seller, f"{self.tables_dir}/seller")
-
-        with ThreadPoolExecutor(max_workers=len(PARTITIONED_TABLES) + 1) as pool:
-            jobs = [pool.submit(rewrite, name) for name in PARTITIONED_TABLES] + [pool.submit(rewrite_seller)]
-            for job in jobs:
+        with ThreadPoolExecutor(max_workers=len(PARTITIONED_TABLES)) as pool:
+            for job in [pool.submit(rewrite, name) for name in PARTITIONED_TABLES]:
                 job.result()
 
 

@@ -91,13 +91,14 @@ def lines(snapshots: DataFrame, *extra: str) -> DataFrame:
     return unnest(snapshots, "list_item_pedi", [F.col(ORDER_KEY).alias("order_id"), *extra], "line", "line_no")
 
 
-def seller(snapshots: DataFrame) -> DataFrame:
-    """Distinct (seller id, seller SKU, seller name) over all lines."""
+def seller(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct (seller id, seller SKU, seller name) over all lines (and
+    ``carry`` columns, e.g. a partition column)."""
     sellers = F.transform(
         "list_item_pedi",
         lambda x: F.struct(x["idt_venr"].alias("id"), x["idt_vrne_venr"].alias("sku_id"), x["nom_venr"].alias("name")),
     )
-    return snapshots.select(F.inline(sellers)).distinct()
+    return snapshots.select(F.inline(sellers), *carry).distinct()
 
 
 def item(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -109,6 +109,9 @@ def test_month_rewrite_equals_batch(spark, landed, batch_fact, tmp_path):
     fact = spark.read.parquet(paths["order_item"])
     assert _rows(fact.drop("created_month")) == batch_fact
     assert fact.where(F.col("created_month").isNull()).count() == 0
+    batch = model_build.build_model(spark, events, f"{tables_dir}/order_state.parquet", str(tmp_path / "b"))
+    sellers = month_rewrite.MonthPartitionedModel(spark, str(tmp_path / "m")).table("seller")
+    assert _rows(sellers) == _rows(spark.read.parquet(batch.tables["seller"]))
 
 
 def test_latest_state_stream_equals_batch(spark, landed, tmp_path):
