@@ -219,3 +219,32 @@ def test_bucketed_state_gives_the_same_model_and_shuffles_only_candidates(spark,
     plan = plan_of(upsert(read_state_or_empty(spark, state_path), cands))
     assert "Bucketed: true" in plan
     assert exchanges(plan) == 2  # events to their keys, then candidates to the state's buckets
+
+
+def test_stateful_streams_continue_after_a_restart(spark, data_root, tmp_path):
+    import shutil
+
+    tables_dir = os.path.join(data_root, "sf0.001")
+    full = str(tmp_path / "all")
+    _land(spark, tables_dir, full, n_files=6)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    parts = sorted(f for f in os.listdir(full) if f.endswith(".parquet"))
+
+    def land(files):
+        for f in files:
+            shutil.copy2(os.path.join(full, f), landing / f)
+
+    counts_out, replay_out = str(tmp_path / "counts"), str(tmp_path / "replay")
+    land(parts[:3])
+    for _ in range(2):
+        stateful.start_status_counts_stream(spark, str(landing), counts_out, str(tmp_path / "c1"), 2, None).awaitTermination()
+        stateful.start_replay_dedup_stream(spark, str(landing), replay_out, str(tmp_path / "c2"), 2, None).awaitTermination()
+        land(parts[3:])
+    cur = current_snapshots(spark.read.parquet(f"{tables_dir}/order_events.parquet"))
+    want = cur.groupBy(F.col("stat_pedi").alias("order_status")).agg(F.count(F.lit(1)).alias("n_orders"))
+    assert _rows(stateful.status_counts(spark, counts_out)) == _rows(want)
+    events = spark.read.parquet(f"{tables_dir}/order_events.parquet")
+    payload = [c for c in events.columns if c not in ("file_name", "arrived_at")]
+    n_distinct = events.select(*payload).distinct().count()
+    assert stateful.replay_dedup(spark, replay_out).count() == n_distinct
