@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapwright.functions.ordering import SNAPSHOT_ORDER, snapshot_order, version_number
+from snapwright.functions.ordering import snapshot_order, version_number
 from snapwright.functions.time import parse_instant
 from snapwright.schema import EVENT_TIME_TEXT, ORDER_KEY, VERSION
 
@@ -92,9 +92,3 @@ def distinct_snapshots(events: DataFrame, key: str = ORDER_KEY, keep: list[str]
         v = v.select(*dict.fromkeys(cols))
     w = Window.partitionBy(key, "_content").orderBy(F.col("file_name").asc(), F.col("arrived_at").asc())
     return v.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy", "_content")
-
-
-def ordered_within_key(key: str = ORDER_KEY, order: list[str] | None = None):
-    """Ascending window over a key's snapshots, by the snapshot order."""
-    cols = [F.col(c).asc_nulls_first() for c in (order or SNAPSHOT_ORDER)]
-    return Window.partitionBy(key).orderBy(*cols)
