@@ -247,19 +247,19 @@ def _replay_function():
     def replay(key, frames, state):
         import pandas as pd
 
+        frames = list(frames)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         seen = state.get[0] if state.exists else 0
-        rows = pd.concat(list(frames), ignore_index=True)
         total = seen + len(rows)
         state.update((total,))
-        out = {"content_key": [key[0]], "first": [seen == 0], "n_rows": [total]}
+        cols = ("file_name", "arrived_at", "txt_detl_idt_pedi_pgto", "dat_atui")
         if seen == 0:
-            head = rows.sort_values(["arrived_at", "file_name"]).iloc[0]
-            values = {c: head[c] for c in ("file_name", "arrived_at", "txt_detl_idt_pedi_pgto", "dat_atui")}
+            head = rows.iloc[0] if len(rows) == 1 else rows.sort_values(["arrived_at", "file_name"]).iloc[0]
+            values = [None if not isinstance(head[c], str) and pd.isna(head[c]) else head[c] for c in cols]
         else:
-            values = dict.fromkeys(("file_name", "arrived_at", "txt_detl_idt_pedi_pgto", "dat_atui"))
-        for c, v in values.items():
-            out[c] = [None if v is None or (not isinstance(v, str) and pd.isna(v)) else v]
-        yield pd.DataFrame(out)
+            values = [None] * len(cols)
+        out = pd.DataFrame([[key[0], seen == 0, *values, total]], columns=["content_key", "first", *cols, "n_rows"])
+        yield out
 
     return replay
 
