@@ -25,11 +25,19 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwright.functions.time import parse_instant, utc_month
-from snapwright.operators.upsert import candidates, normalize_state, read_state_or_empty, state_snapshots, upsert
+from snapwright.operators.upsert import (
+    candidates,
+    empty_state,
+    normalize_state,
+    read_state_or_empty,
+    state_snapshots,
+    upsert,
+)
 from snapwright.plans import order_model
 from snapwright.schema import ORDER_KEY, STATE_COLUMNS
 from snapwright.sources import storage
@@ -59,10 +67,19 @@ class MonthPartitionedModel:
         self.state_dir = f"{self.output_dir}/state"
         self.tables_dir = f"{self.output_dir}/tables"
 
+    def _read_state(self, path: str) -> DataFrame:
+        """State rows written by this model (also when there were none)."""
+        schema = _with_month(empty_state(self.spark)).schema
+        return self.spark.read.schema(schema).parquet(path)
+
     def table(self, name: str) -> DataFrame:
         """A model table with its ``created_month`` column; ``seller`` is read
         as the distinct sellers over all months."""
-        table = self.spark.read.parquet(f"{self.tables_dir}/{name}")
+        try:
+            table = self.spark.read.parquet(f"{self.tables_dir}/{name}")
+        except AnalysisException:
+            snaps = state_snapshots(empty_state(self.spark)).withColumn(PARTITION, F.lit(UNKNOWN_MONTH))
+            table = order_model.BUILDERS[name](snaps, carry=(PARTITION,))
         if name == "seller":
             return table.select("id", "sku_id", "name").distinct()
         return table
@@ -72,8 +89,8 @@ class MonthPartitionedModel:
         state = _with_month(read_state_or_empty(self.spark, initial_state))
         stage = storage.new_folder_in(self.output_dir, "staging")
         storage.write_parquet(state, stage, [PARTITION])
-        storage.write_parquet(self.spark.read.parquet(stage), self.state_dir, [PARTITION])
-        written = self.spark.read.parquet(self.state_dir)
+        storage.write_parquet(self._read_state(stage), self.state_dir, [PARTITION])
+        written = self._read_state(self.state_dir)
         self._write_tables(written, months=None)
         storage.remove_own_folder(self.spark, stage)
 
@@ -83,9 +100,9 @@ class MonthPartitionedModel:
         cands = _with_month(candidates(events))
         stage_cands = storage.new_folder_in(self.output_dir, "candidates")
         storage.write_parquet(cands, stage_cands)
-        cands = spark.read.parquet(stage_cands)
+        cands = self._read_state(stage_cands)
 
-        state = spark.read.parquet(self.state_dir)
+        state = self._read_state(self.state_dir)
         keys = cands.select(ORDER_KEY)
         old_months = state.select(ORDER_KEY, PARTITION).join(keys, ORDER_KEY).select(PARTITION)
         touched = sorted(r[0] for r in old_months.union(cands.select(PARTITION)).distinct().collect())
@@ -98,7 +115,7 @@ class MonthPartitionedModel:
         merged = _with_month(merged)
         stage = storage.new_folder_in(self.output_dir, "staging")
         storage.write_parquet(merged, stage, [PARTITION])
-        staged = spark.read.parquet(stage)
+        staged = self._read_state(stage)
         self._write_tables(staged, months=touched)
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(
             self.state_dir

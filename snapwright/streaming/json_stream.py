@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwright.plans import model_build
+from snapwright.plans.month_rewrite import MonthPartitionedModel
 from snapwright.sources import storage
 from snapwright.sources.json_files import accepted_of, parse_files, rejected_of
 from snapwright.streaming.landing import start
@@ -35,15 +36,22 @@ def landing_files(reader, landing_dir: str) -> DataFrame:
     )
 
 
-def json_model_batch_function(output_dir: str, initial_state: str | None):
-    """The ``foreachBatch`` function: quarantine, then upsert and commit."""
+def json_model_batch_function(output_dir: str, initial_state: str | None, by_month: bool = False):
+    """The ``foreachBatch`` function: quarantine, then upsert and commit (or,
+    ``by_month``, rewrite only the creation months the batch touches)."""
 
     def apply(files: DataFrame, batch_id: int) -> None:
         spark = files.sparkSession
         parsed = parse_files(files).persist()
         try:
             storage.write_parquet(rejected_of(parsed), f"{output_dir}/quarantine/batch_id={batch_id}")
-            model_build.apply_and_commit(spark, accepted_of(parsed), output_dir, initial_state, batch_id)
+            if by_month:
+                model = MonthPartitionedModel(spark, output_dir)
+                if not storage.is_complete(spark, model.state_dir):
+                    model.initialize(initial_state)
+                model.apply(accepted_of(parsed))
+            else:
+                model_build.apply_and_commit(spark, accepted_of(parsed), output_dir, initial_state, batch_id)
         finally:
             parsed.unpersist()
 
@@ -58,12 +66,14 @@ def start_json_model_stream(
     initial_state: str | None = None,
     max_files_per_trigger: int = 10,
     trigger_seconds: float | None = 30.0,
+    by_month: bool = False,
 ):
-    """Start the model stream over raw JSON files; returns the ``StreamingQuery``."""
+    """Start the model stream over raw JSON files; returns the ``StreamingQuery``.
+    ``by_month`` keeps state and tables partitioned by creation month."""
     reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (
         landing_files(reader, landing_dir)
-        .writeStream.foreachBatch(json_model_batch_function(output_dir, initial_state))
+        .writeStream.foreachBatch(json_model_batch_function(output_dir, initial_state, by_month))
         .option("checkpointLocation", checkpoint_dir)
     )
     return start(writer, trigger_seconds)

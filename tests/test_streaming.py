@@ -179,6 +179,12 @@ def test_json_file_stream_equals_batch_over_the_same_files(spark, data_root, tmp
     assert _rows(model_build.current_table(spark, out, "order_item")) == _rows(spark.read.parquet(batch.tables["order_item"]))
     quarantined = json_stream.quarantine(spark, out).count()
     assert quarantined + accepted_events(files).count() == len(rows)
+    by_month = str(tmp_path / "by_month")
+    json_stream.start_json_model_stream(
+        spark, str(landing), by_month, str(tmp_path / "ckpt2"), None, 15, None, by_month=True
+    ).awaitTermination()
+    fact = month_rewrite.MonthPartitionedModel(spark, by_month).table("order_item").drop("created_month")
+    assert _rows(fact) == _rows(spark.read.parquet(batch.tables["order_item"]))
 
 
 def test_model_stream_keeps_a_bounded_number_of_copies(spark, landed, batch_fact, tmp_path):
