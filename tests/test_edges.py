@@ -25,3 +25,16 @@ def test_month_model_from_nothing_through_an_empty_batch(spark, small_dir, scrat
     assert model.apply(events.limit(0)) == []
     assert model.apply(events)
     assert model.table("order_item").count() > 0
+
+
+def test_schema_inference_without_any_json_object(spark):
+    import datetime as dt
+
+    from snapwright.sources.json_files import infer_event_schema
+
+    # Made-up landing files that are not JSON objects.
+    files = spark.createDataFrame(
+        [("a.json", dt.datetime(2024, 1, 1), "<html>oops</html>"), ("b.json", dt.datetime(2024, 1, 1), "")],
+        "file_name string, arrived_at timestamp, content string",
+    )
+    assert infer_event_schema(spark, files).count() == 0
