@@ -59,10 +59,12 @@ def model_batch_function(
 
 def month_partitioned_batch_function(output_dir: str, initial_state: str | None):
     """The ``foreachBatch`` function of the incremental model stream: each
-    micro-batch rewrites only the creation months it touches."""
+    micro-batch sets its invalid rows aside and rewrites only the creation
+    months it touches."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        storage.write_parquet(model_build.rejected_rows(batch), f"{output_dir}/rejects/batch_id={batch_id}")
         model = MonthPartitionedModel(spark, output_dir)
         if not storage.is_complete(spark, model.state_dir):
             model.initialize(initial_state)
@@ -89,7 +91,8 @@ def start_model_stream(
     With ``by_month`` the state and tables are partitioned by creation month
     and each micro-batch rewrites only the months it touches
     (``plans.month_rewrite.MonthPartitionedModel``), instead of committing a
-    whole new copy."""
+    whole new copy. ``state_buckets`` stores the committed state bucketed by
+    order id, so each micro-batch shuffles only its own candidates."""
     stream = read_landing(spark, landing_dir, max_files_per_trigger)
     fn = (
         month_partitioned_batch_function(output_dir, initial_state)

@@ -69,6 +69,8 @@ def test_month_partitioned_stream_equals_batch(spark, landed, batch_fact, tmp_pa
     q.awaitTermination()
     fact = month_rewrite.MonthPartitionedModel(spark, out).table("order_item").drop("created_month")
     assert _rows(fact) == batch_fact
+    rejects = spark.read.parquet(f"{out}/rejects").select("file_name").distinct().count()
+    assert rejects == snapshots.invalid_rows_of(spark.read.parquet(f"{tables_dir}/order_events.parquet")).count()
 
 
 def test_model_stream_resumes_after_a_stop_between_table_writes(spark, landed, batch_fact, tmp_path):
