@@ -38,6 +38,20 @@ FROM h GROUP BY 1
 """
 
 
+# DuckDB reference SQL: per seller, shipments, deliveries and invoice-to-delivery hours.
+SELLER_SHIPPING_PERFORMANCE_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL}),
+s AS (SELECT u.s AS s FROM cur c, LATERAL (SELECT unnest(c.list_envo) AS s) u)
+SELECT s.cod_venr AS seller_id, count(*) AS n_shipments,
+       count(*) FILTER (WHERE s.nom_stat_entg = 'DELIVERED') AS n_delivered,
+       count(*) FILTER (WHERE s.nom_stat_entg IN ('SENT', 'DELIVERED') AND s.objt_des_stat_rtmt IS NULL)
+         AS n_missing_tracking,
+       avg((epoch_us({instant_sql("s.dat_emis_cpvt")}) - epoch_us({instant_sql("s.objt_carg_fatm.dat_emis_nail")}))
+           / 3600000000.0) AS avg_hours_to_deliver
+FROM s WHERE s.cod_venr IS NOT NULL GROUP BY 1
+"""
+
+
 def _shipments(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(F.col(ORDER_KEY).alias("order_id"), F.explode("list_envo").alias("s"))
 
