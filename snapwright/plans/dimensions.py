@@ -14,10 +14,36 @@ from pyspark.sql import functions as F
 
 from snapwright.plans import order_model
 from snapwright.plans.current import current_orders
+from snapwright.plans.snapshots import CURRENT_ORDERS_SQL
 from snapwright.schema import ORDER_KEY
 from snapwright.sources import storage
 
 
+# DuckDB reference SQL: one row per customer id from its newest order.
+CURRENT_CUSTOMER_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL}),
+c AS (SELECT objt_clie.cod_rfrc_clie AS id, objt_clie.nom_clie AS name, objt_clie.nom_ende_emai_clie AS email,
+             objt_clie.objt_tel_clie.cod_area_tel AS phone_area_code,
+             objt_clie.objt_tel_clie.cod_pais_tel AS phone_country_code,
+             objt_clie.objt_tel_clie.num_tel_clie AS phone_number, objt_clie.nom_tipo_docm AS document,
+             objt_clie.cod_tipo_pess AS type, txt_detl_idt_pedi_pgto AS order_id, event_time AS updated_at
+      FROM cur WHERE objt_clie.cod_rfrc_clie IS NOT NULL)
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, order_id DESC) AS rn,
+         count(*) OVER (PARTITION BY id) AS n_orders
+  FROM c) WHERE rn = 1
+"""
+
+# DuckDB reference SQL: fact ids carried by more than one row.
+ORDER_ITEM_ID_COLLISIONS_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL}),
+f AS (SELECT c.txt_detl_idt_pedi_pgto || u.l.cod_vrne_prod AS id, c.txt_detl_idt_pedi_pgto AS order_id
+      FROM cur c, LATERAL (SELECT unnest(c.list_item_pedi) AS l) u)
+SELECT id, count(*) AS n_rows, count(DISTINCT order_id) AS n_orders FROM f
+WHERE id IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+"""
+
+
 def current_customer_of(snapshots: DataFrame) -> DataFrame:
     cust = order_model.customer(snapshots).where(F.col("id").isNotNull())
     attrs = ["name", "email", "phone_area_code", "phone_country_code", "phone_number", "document", "type",

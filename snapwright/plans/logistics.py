@@ -52,6 +52,37 @@ FROM s WHERE s.cod_venr IS NOT NULL GROUP BY 1
 """
 
 
+# DuckDB reference SQL: current orders whose stated total misses their lines.
+ORDER_TOTAL_RECONCILIATION_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL}),
+t AS (
+  SELECT c.txt_detl_idt_pedi_pgto AS order_id, c.objt_des_rsum.vlr_totl_pedi AS stated_total,
+         coalesce(sum(coalesce(u.l.vlr_prod, 0) + coalesce(u.l.vlr_totl_fret, 0)), 0) AS lines_total,
+         CAST(coalesce(len(c.list_item_pedi), 0) AS INTEGER) AS n_lines
+  FROM cur c LEFT JOIN LATERAL (SELECT unnest(c.list_item_pedi) AS l) u ON true
+  WHERE c.objt_des_rsum.vlr_totl_pedi IS NOT NULL GROUP BY 1, 2, 4)
+SELECT order_id, stated_total, lines_total, stated_total - lines_total AS difference, n_lines
+FROM t WHERE abs(stated_total - lines_total) > 0.01
+"""
+
+# DuckDB reference SQL: ordered against shipped quantity per order, SKU and seller.
+LINE_SHIPMENT_RECONCILIATION_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL}),
+shipped_orders AS (SELECT * FROM cur WHERE len(list_envo) > 0),
+o AS (SELECT c.txt_detl_idt_pedi_pgto AS order_id, u.l.cod_vrne_prod AS sku, u.l.idt_venr AS seller_id,
+             u.l.qtd_item_pedi AS o, NULL::BIGINT AS s
+      FROM shipped_orders c, LATERAL (SELECT unnest(c.list_item_pedi) AS l) u),
+e AS (SELECT c.txt_detl_idt_pedi_pgto AS order_id, u.e AS e
+      FROM shipped_orders c, LATERAL (SELECT unnest(c.list_envo) AS e) u),
+s AS (SELECT e.order_id, i.i.cod_prod AS sku, e.e.cod_venr AS seller_id, NULL::BIGINT AS o, i.i.qtd_prod AS s
+      FROM e, LATERAL (SELECT unnest(e.e.list_item_envo) AS i) i),
+g AS (SELECT order_id, sku, seller_id, coalesce(sum(o), 0) AS ordered, coalesce(sum(s), 0) AS shipped
+      FROM (SELECT * FROM o UNION ALL SELECT * FROM s)
+      WHERE sku IS NOT NULL AND seller_id IS NOT NULL GROUP BY 1, 2, 3)
+SELECT * FROM g WHERE ordered <> shipped
+"""
+
+
 def _shipments(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(F.col(ORDER_KEY).alias("order_id"), F.explode("list_envo").alias("s"))
 

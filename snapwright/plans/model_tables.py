@@ -77,6 +77,24 @@ FROM lines, LATERAL (SELECT unnest(lines.l.list_cod_loja_vend) AS x,
 """
 
 
+# DuckDB reference SQL: distinct seller combinations over current lines.
+SELLER_TABLE_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL})
+SELECT DISTINCT u.l.idt_venr AS id, u.l.idt_vrne_venr AS sku_id, u.l.nom_venr AS name
+FROM cur c, LATERAL (SELECT unnest(c.list_item_pedi) AS l) u
+"""
+
+# DuckDB reference SQL: one row per promotion applied in a current snapshot.
+PROMOTION_TABLE_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL})
+SELECT u.p.cod_prmo AS id, u.p.nom_prmo AS name, u.p.nom_tipo_desc AS discount_type,
+       u.p.objt_cupo.cod_idef_cupo AS coupon_id, u.p.objt_cupo.nom_tipo_cupo AS coupon_type,
+       u.p.objt_cupo.cod_cupo AS coupon_code, u.p.vlr_cnfg_desc AS value, u.p.vlr_aplc_desc AS value_applied,
+       c.txt_detl_idt_pedi_pgto AS order_id, CAST(u.i - 1 AS INTEGER) AS position
+FROM cur c, LATERAL (SELECT unnest(c.list_prmo) AS p, generate_subscripts(c.list_prmo, 1) AS i) u
+"""
+
+
 def customer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer table: the customer block of each current snapshot, one row per order."""
     return order_model.customer(current_orders(spark, tables_dir, ["objt_clie"], None))
