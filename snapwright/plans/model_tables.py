@@ -95,6 +95,98 @@ FROM cur c, LATERAL (SELECT unnest(c.list_prmo) AS p, generate_subscripts(c.list
 """
 
 
+# DuckDB reference SQL: the address block of each current snapshot with its
+# key, SHA-256 of the JSON array ["delivery_address", order id].
+DELIVERY_ADDRESS_TABLE_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL})
+SELECT sha256(to_json(['delivery_address', txt_detl_idt_pedi_pgto])) AS id,
+       objt_ende_entg_pedi.nom_pess AS receiver_name, objt_ende_entg_pedi.nom_logr_ende_entg AS street,
+       objt_ende_entg_pedi.nom_cida_ende_entg AS city, objt_ende_entg_pedi.sig_uf AS short_state,
+       objt_ende_entg_pedi.nom_estd AS state, objt_ende_entg_pedi.num_logr_ende_entg AS number,
+       objt_ende_entg_pedi.cod_cep AS zip_code, objt_ende_entg_pedi.cod_pais_resd AS country_code,
+       objt_ende_entg_pedi.nom_cmpl_ende_entg AS complement, objt_ende_entg_pedi.nom_bair_ende_entg AS neighborhood,
+       txt_detl_idt_pedi_pgto AS order_id
+FROM cur
+"""
+
+# DuckDB reference SQL: one row per shipment with its key, SHA-256 of
+# ["shipment", order id, "code:<cod_tipo_entg>" or "pos:<position>"].
+SHIPMENT_TABLE_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL}),
+s AS (SELECT c.txt_detl_idt_pedi_pgto AS order_id, u.s AS s, CAST(u.i - 1 AS INTEGER) AS position
+      FROM cur c, LATERAL (SELECT unnest(c.list_envo) AS s, generate_subscripts(c.list_envo, 1) AS i) u)
+SELECT sha256(to_json(['shipment', order_id,
+                       coalesce('code:' || s.cod_tipo_entg, 'pos:' || CAST(position AS VARCHAR))])) AS id,
+       s.objt_sub_stat_envo.cod_sub_stat_entg AS substatus_code, s.objt_sub_stat_envo.nom_sub_stat_entg AS substatus_reason,
+       s.nom_stat_entg AS status, s.cod_venr AS seller_id, s.objt_carg_fatm.cod_nota_fisc AS billing_number,
+       s.objt_carg_fatm.cod_srie AS billing_serial, s.objt_carg_fatm.txt_xml_oper AS billing_xml_content,
+       s.objt_carg_fatm.dat_emis_nail AS billing_issue_date, s.objt_des_stat_rtmt.dat_envo_rtmt AS tracking_send_date,
+       s.objt_des_stat_rtmt.nom_trtd AS tracking_carrier, s.objt_des_stat_rtmt.des_moda_entg AS tracking_delivery_method,
+       s.dat_emis_cpvt AS delivered_date, s.objt_des_stat_rtmt.prco_rtmt AS tracking_protocol, order_id, position
+FROM s
+"""
+
+
+# DuckDB reference SQL: shipped items of the current snapshots, each with its
+# shipment (one row per shipped item, keys as in the shipment table).
+_SHIPPED_ITEMS_SQL = """
+ships AS (
+  SELECT c.txt_detl_idt_pedi_pgto AS order_id, u.s AS s, CAST(u.i - 1 AS INTEGER) AS shipment_position,
+         sha256(to_json(['shipment', c.txt_detl_idt_pedi_pgto,
+                         coalesce('code:' || u.s.cod_tipo_entg, 'pos:' || CAST(u.i - 1 AS VARCHAR))])) AS shipment_id
+  FROM cur c, LATERAL (SELECT unnest(c.list_envo) AS s, generate_subscripts(c.list_envo, 1) AS i) u),
+items AS (
+  SELECT order_id, shipment_position, shipment_id, s.cod_venr AS seller_id, v.it AS it,
+         CAST(v.j - 1 AS INTEGER) AS position,
+         sha256(to_json(['item_shipment', shipment_id, CAST(v.j - 1 AS VARCHAR)])) AS id
+  FROM ships, LATERAL (SELECT unnest(ships.s.list_item_envo) AS it,
+                              generate_subscripts(ships.s.list_item_envo, 1) AS j) v)"""
+
+# DuckDB reference SQL: the item-shipment table.
+ITEM_SHIPMENT_TABLE_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL}),{_SHIPPED_ITEMS_SQL}
+SELECT id, it.cod_prod AS item_id, shipment_id, seller_id,
+       it.objt_sub_stat_item.cod_sub_stat_item AS substatus_code,
+       it.objt_sub_stat_item.nom_sub_stat_item AS substatus_reason, it.dat_hor_cria_item_entg AS created_at,
+       it.dat_hor_atui_item_entg AS updated_at, it.qtd_prod AS quantity, it.stat_entg AS status,
+       order_id, shipment_position, position
+FROM items
+"""
+
+# DuckDB reference SQL: the fact, each line linked to the first shipped item
+# (shipment, then item position) with its SKU and seller.
+ORDER_ITEM_TABLE_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL}),{_SHIPPED_ITEMS_SQL},
+lines AS (
+  SELECT c.*, u.l AS l, CAST(u.i - 1 AS INTEGER) AS line_no
+  FROM cur c, LATERAL (SELECT unnest(c.list_item_pedi) AS l, generate_subscripts(c.list_item_pedi, 1) AS i) u),
+links AS (
+  SELECT l.txt_detl_idt_pedi_pgto AS order_id, l.line_no, i.id,
+         row_number() OVER (PARTITION BY l.txt_detl_idt_pedi_pgto, l.line_no
+                            ORDER BY i.shipment_position, i.position) AS rn
+  FROM lines l JOIN items i
+    ON i.order_id = l.txt_detl_idt_pedi_pgto AND i.it.cod_prod = l.l.cod_vrne_prod AND i.seller_id = l.l.idt_venr)
+SELECT l.txt_detl_idt_pedi_pgto || l.l.cod_vrne_prod AS id, l.txt_detl_idt_pedi_pgto AS order_id,
+       l.l.cod_vrne_prod AS item_id, l.l.cod_ofrt_ineo_requ AS offer_id, l.l.vlr_fret AS shipping_cost,
+       l.l.vlr_desc_envo AS shipping_discount, l.l.vlr_totl_fret AS final_shipping_cost,
+       l.l.dat_hor_esda_entg_item AS estimated_exact_date_iso, l.l.qtd_item_pedi AS item_quantity,
+       l.l.des_moda_entg_item AS delivery_method_name, l.l.qtd_dia_prz_entg AS estimated_business_days,
+       l.l.nom_oped_empr AS logistics_provider_name, l.idt_loja AS store_id, l.cod_idef_clie AS client_id,
+       l.stat_pgto AS payment_status, l.objt_des_rsum.num_item AS summary_items,
+       l.objt_des_rsum.vlr_totl_pedi AS summary_total, l.objt_des_rsum.vlr_totl_desc AS summary_total_price_discount,
+       l.objt_des_rsum.vlr_cust_totl_envo AS summary_total_shipping_cost,
+       l.objt_des_rsum.vlr_desc_totl_envo AS summary_total_shipping_discount,
+       l.objt_des_rsum.qtd_maxi_temp_envo AS summary_max_shipping_time,
+       l.objt_des_rsum.vlr_desc_conc_pedi AS summary_orders_discount, l.objt_des_rsum.vlr_fina_pedi AS summary_final_price,
+       l.cod_aces_tokn AS verify_token, {instant_sql("l.dat_hor_tran")} AS created_at, l.event_time AS updated_at,
+       sha256(to_json(['delivery_address', l.txt_detl_idt_pedi_pgto])) AS delivery_address_id,
+       k.id AS item_shipment_id, l.objt_clie.cod_rfrc_clie AS customer_id,
+       l.list_prmo[1].cod_prmo AS promotion_id, l.line_no, l.stat_pedi AS order_status
+FROM lines l LEFT JOIN (SELECT * FROM links WHERE rn = 1) k
+  ON k.order_id = l.txt_detl_idt_pedi_pgto AND k.line_no = l.line_no
+"""
+
+
 def customer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer table: the customer block of each current snapshot, one row per order."""
     return order_model.customer(current_orders(spark, tables_dir, ["objt_clie"], None))
