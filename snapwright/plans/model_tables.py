@@ -153,10 +153,12 @@ SELECT id, it.cod_prod AS item_id, shipment_id, seller_id,
 FROM items
 """
 
-# DuckDB reference SQL: the fact, each line linked to the first shipped item
-# (shipment, then item position) with its SKU and seller.
-ORDER_ITEM_TABLE_SQL = f"""
-WITH cur AS ({CURRENT_ORDERS_SQL}),{_SHIPPED_ITEMS_SQL},
+def fact_sql(snapshots_sql: str) -> str:
+    """DuckDB reference SQL: the fact over a snapshot query (one row per
+    order with the event fields and ``event_time``), each line linked to the
+    first shipped item (shipment, then item position) with its SKU and seller."""
+    return f"""
+WITH cur AS ({snapshots_sql}),{_SHIPPED_ITEMS_SQL},
 lines AS (
   SELECT c.*, u.l AS l, CAST(u.i - 1 AS INTEGER) AS line_no
   FROM cur c, LATERAL (SELECT unnest(c.list_item_pedi) AS l, generate_subscripts(c.list_item_pedi, 1) AS i) u),
@@ -187,6 +189,10 @@ FROM lines l LEFT JOIN (SELECT * FROM links WHERE rn = 1) k
 """
 
 
+# DuckDB reference SQL: the fact over the current snapshots of the events.
+ORDER_ITEM_TABLE_SQL = fact_sql(CURRENT_ORDERS_SQL)
+
+
 def customer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer table: the customer block of each current snapshot, one row per order."""
     return order_model.customer(current_orders(spark, tables_dir, ["objt_clie"], None))

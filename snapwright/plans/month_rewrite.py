@@ -39,6 +39,7 @@ from snapwright.operators.upsert import (
     upsert,
 )
 from snapwright.plans import order_model
+from snapwright.plans.model_build import ORDER_MODEL_BATCH_BUILD_SQL
 from snapwright.schema import ORDER_KEY, STATE_COLUMNS
 from snapwright.sources import storage
 from snapwright.sources.tables import order_events, table_path
@@ -48,6 +49,13 @@ UNKNOWN_MONTH = "unknown"
 PARTITIONED_TABLES = list(order_model.MODEL_TABLES)
 
 
+# DuckDB reference SQL: the batch build's fact with its creation month.
+ORDER_MODEL_MONTH_REWRITE_SQL = f"""
+SELECT *, coalesce(strftime(timezone('UTC', created_at), '%Y-%m'), 'unknown') AS created_month
+FROM ({ORDER_MODEL_BATCH_BUILD_SQL})
+"""
+
+
 def created_month(created_text) -> F.Column:
     """UTC 'yyyy-MM' of the creation time, 'unknown' when invalid or null."""
     return F.coalesce(utc_month(parse_instant(created_text)), F.lit(UNKNOWN_MONTH))
