@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snapwright.operators.nested import count_elements, pack, slim, unnest, unpack
 from snapwright.plans import order_model
 
+# Made-up rows: a null element, an empty array, a null array and a null struct.
 ROWS = [
     ("a", [("x", 1), ("y", None)], ("s1", 2.0)),
     ("b", [], ("s2", None)),
