@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from snapwright.operators.graph import connected_components
+from snapwright.operators.graph import connected_components, linked_components
 
 
 def _union_find(pairs):
@@ -40,3 +40,23 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(pairs, "node string, value string")
     got = {r["node"]: r["component"] for r in connected_components(df).collect()}
     assert got == _union_find(pairs)
+
+
+def test_long_chain_is_one_component(spark):
+    order = list(range(1000))
+    random.Random(5).shuffle(order)
+    links = [(order[i], order[i + 1]) for i in range(999)] + [(5000 + i, 5001 + i) for i in range(300)]
+    df = spark.createDataFrame([*links, (7000, 7000), (None, 3)], "a int, b int")
+    got = {r["node"]: r["component"] for r in linked_components(df).collect()}
+    assert got == {i: 0 for i in range(1000)} | {5000 + i: 5000 for i in range(301)} | {7000: 7000}
+
+
+def test_rounds_of_joins_give_the_same_components(spark):
+    links = [(i * 7 % 40, (i + 1) * 7 % 40) for i in range(39)] + [(100, 100 + i) for i in range(1, 9)]
+    df = spark.createDataFrame(links, "a int, b int")
+    got = {r["node"]: r["component"] for r in linked_components(df, few_links=0).collect()}
+    assert got == {i: 0 for i in range(40)} | {100 + i: 100 for i in range(9)}
+
+
+def test_no_links_give_no_components(spark):
+    assert linked_components(spark.createDataFrame([], "a int, b int")).count() == 0
