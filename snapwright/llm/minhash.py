@@ -13,8 +13,10 @@ enter, which keeps the lists short.
 
 In every list all texts are compared with its first. Texts that are copies of
 one another are linked by that, however many they are. Where a list then still
-holds texts of different groups, those are compared in blocks by their sketches.
-Every link is confirmed on the full shingle sets.
+holds texts of different groups, those are compared in blocks, first by their
+sketches. A block returns only the links that join groups, so its result is never
+larger than the block. Every link is confirmed on the full shingle sets, held as
+32-bit hashes.
 """
 
 from __future__ import annotations
@@ -80,7 +82,8 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, "text"):
             hashes, bounds = shingle_sets(part.column("text"))
-            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "shingles": binary_rows(hashes, np.diff(bounds))})
+            short = (hashes >> np.uint64(32)).astype(np.uint32)
+            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "shingles": binary_rows(short, np.diff(bounds))})
 
 
 def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -116,25 +119,32 @@ def _rarest(counts: np.ndarray, percent: int):
     return choose
 
 
-def _similar_sketches(percent: int):
-    """Pairs of texts from different groups in one list whose sketches share enough."""
+def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
+def _joining_links(percent: int):
+    """Links between texts of one list that join different groups."""
 
     def compare(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         _, left, right = key
         sketches = [np.frombuffer(s, np.uint64) for s in block.sketch]
+        sets = [np.frombuffer(s, np.uint32) for s in block.shingles]
         flat, sizes = np.concatenate(sketches), np.fromiter(map(len, sketches), np.int64, len(sketches))
         at = np.cumsum(sizes) - sizes
-        ids, groups, n = block.doc_id.to_numpy(), block.component.to_numpy(), block.n_shingles.to_numpy()
+        ids, groups, n = block.doc_id.to_numpy(), block.component.to_numpy().copy(), block.n_shingles.to_numpy()
         needed = np.array([shared_at_least(min(int(x), SKETCH), percent) for x in n])
         own = block.own_block.to_numpy()
         found = []
         for i in np.flatnonzero(own == left):
             near = (own == right) & (groups != groups[i]) & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i]))
-            if left == right:
-                near &= ids > ids[i]
             if near.any():
                 shared = np.add.reduceat(np.isin(flat, sketches[i]), at, dtype=np.int64)
-                found += [(ids[i], ids[j]) for j in np.flatnonzero(near & (shared >= np.maximum(needed, needed[i])))]
+                for j in np.flatnonzero(near & (shared >= np.maximum(needed, needed[i]))):
+                    if groups[i] != groups[j] and _alike(sets[i], sets[j], percent):
+                        found.append((ids[i], ids[j]))
+                        groups[groups == groups[j]] = groups[i]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return compare
@@ -145,9 +155,7 @@ def _enough_shared(percent: int):
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-                a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
+                keep.append(_alike(np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32), percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return check
@@ -204,9 +212,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .select("value", F.least("own_block", "other").alias("left"), F.greatest("own_block", "other").alias("right"), "own_block", "doc_id", "n_shingles", "component")
         .join(distinct.select("doc_id", "sketch"), "doc_id")
+        .join(sets, "doc_id")
     )
-    more = blocks.groupBy("value", "left", "right").applyInPandas(_similar_sketches(percent), "a bigint, b bigint").distinct()
-    late = _confirmed(more, sets, percent)
+    late = blocks.groupBy("value", "left", "right").applyInPandas(_joining_links(percent), "a bigint, b bigint")
 
     copied = copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     found = linked_components(links.unionByName(late).unionByName(copied)).withColumnRenamed("node", "doc_id")
