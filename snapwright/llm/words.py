@@ -94,3 +94,20 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     for i in range(n):
         total += words[i : i + len(total)] * _ODD[i + 1]
     return mix(total)
+
+
+def join_words(words: Words, keep: np.ndarray) -> pa.Array:
+    """Each text's words where ``keep`` is true, joined by one space."""
+    starts, ends = words.starts[keep], words.ends[keep]
+    lengths = ends - starts + 1
+    total = np.cumsum(lengths)
+    at = np.repeat(starts - total + lengths, lengths) + np.arange(total[-1] if len(total) else 0)
+    out = np.append(words.raw, np.uint8(32))[at]
+    out[total - 1] = 32
+    kept = np.concatenate([[0], np.cumsum(keep)])[words.bounds]
+    bounds = np.concatenate([[0], total])[kept]
+    some = np.diff(bounds) > 0
+    solid = np.ones(len(out), bool)
+    solid[bounds[1:][some] - 1] = False  # no space after the last word of a text
+    offsets = np.concatenate([[0], np.cumsum(np.diff(bounds) - some)])
+    return pa.Array.from_buffers(pa.large_string(), len(some), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(out[solid])])
