@@ -124,27 +124,49 @@ def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
+def _shared_values(sketches: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many values each sketch of ``a`` shares with each of ``b``."""
+    text = np.repeat(np.arange(len(sketches)), [len(s) for s in sketches])
+    values = np.concatenate(sketches)
+    order = np.argsort(values, kind="stable")
+    text, values = text[order], values[order]
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    ends = np.append(starts[1:], len(values))
+    rows, columns = np.full(len(sketches), -1), np.full(len(sketches), -1)
+    rows[a], columns[b] = np.arange(len(a)), np.arange(len(b))
+    shared = np.zeros((len(a), len(b)), np.int32)
+    for start, end in zip(starts[ends - starts > 1], ends[ends - starts > 1]):
+        x, y = rows[text[start:end]], columns[text[start:end]]
+        shared[np.ix_(x[x >= 0], y[y >= 0])] += 1
+    return shared
+
+
 def _joining_links(percent: int):
     """Links between texts of one list that join different groups."""
 
     def compare(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         _, left, right = key
-        sketches = [np.frombuffer(s, np.uint64) for s in block.sketch]
         sets = [np.frombuffer(s, np.uint32) for s in block.shingles]
-        flat, sizes = np.concatenate(sketches), np.fromiter(map(len, sketches), np.int64, len(sketches))
-        at = np.cumsum(sizes) - sizes
         ids, groups, n = block.doc_id.to_numpy(), block.component.to_numpy().copy(), block.n_shingles.to_numpy()
         needed = np.array([shared_at_least(min(int(x), SKETCH), percent) for x in n])
         own = block.own_block.to_numpy()
+        a, b = np.flatnonzero(own == left), np.flatnonzero(own == right)
+        shared = _shared_values([np.frombuffer(s, np.uint64) for s in block.sketch], a, b)
+        near = (shared >= np.maximum(needed[a][:, None], needed[b])) & (groups[a][:, None] != groups[b])
+        near &= 100 * np.minimum(n[a][:, None], n[b]) >= percent * np.maximum(n[a][:, None], n[b])
+        if left == right:
+            near = np.triu(near)
+        if checked := int(near.sum()) > 8 * len(block):  # cheaper for all pairs at once
+            both = _shared_values(sets, a, b)
+            size = np.fromiter(map(len, sets), np.int64, len(sets))
+            near &= 100 * both >= percent * (size[a][:, None] + size[b] - both)
+        x, y = np.nonzero(near)
+        likely = np.argsort(-shared[x, y], kind="stable")  # so most pairs are in one group before their turn
         found = []
-        for i in np.flatnonzero(own == left):
-            near = (own == right) & (groups != groups[i]) & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i]))
-            if near.any():
-                shared = np.add.reduceat(np.isin(flat, sketches[i]), at, dtype=np.int64)
-                for j in np.flatnonzero(near & (shared >= np.maximum(needed, needed[i]))):
-                    if groups[i] != groups[j] and _alike(sets[i], sets[j], percent):
-                        found.append((ids[i], ids[j]))
-                        groups[groups == groups[j]] = groups[i]
+        for i, j in zip(a[x[likely]].tolist(), b[y[likely]].tolist()):
+            if groups[i] != groups[j] and (checked or _alike(sets[i], sets[j], percent)):
+                found.append((ids[i], ids[j]))
+                groups[groups == groups[j]] = groups[i]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return compare
@@ -168,6 +190,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").select("a", "b", "set_a", "set_b").mapInArrow(_enough_shared(percent), "a bigint, b bigint")
 
 
+def _compare_mixed_lists(entries: DataFrame, links: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Further links between texts that share a list but no group so far.
+    Lists with the same members are compared once."""
+    groups = linked_components(links).select(F.col("node").alias("doc_id"), "component")
+    grouped = entries.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    mixed = grouped.groupBy("value", "members").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
+    once = mixed.where("low != high").groupBy("members", "n").agg(F.min("value").alias("value"))
+    n_blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    blocks = (
+        grouped.join(once.select("value", "n"), "value")
+        .withColumn("own_block", F.pmod(F.xxhash64("doc_id"), n_blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .select("value", F.least("own_block", "other").alias("left"), F.greatest("own_block", "other").alias("right"), "own_block", "doc_id", "n_shingles", "component")
+        .join(texts, "doc_id")
+    )
+    return blocks.groupBy("value", "left", "right").applyInPandas(_joining_links(percent), "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Group the texts of ``docs`` (``doc_id``, ``text``) whose sets of five-word
     shingles have a Jaccard similarity of at least ``percent`` / 100, directly
@@ -202,22 +242,15 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     with_first = listed.where((F.col("doc_id") != F.col("head.doc_id")) & (100 * smaller >= percent * larger))
     links = stored(_confirmed(with_first.select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct(), sets, percent), "links")
 
-    groups = linked_components(links).select(F.col("node").alias("doc_id"), "component")
-    longer = listed.where("size > 2").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = longer.groupBy("size", "members").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("value").alias("value")).where("low != high")
-    n_blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    blocks = (
-        longer.join(mixed.select("value"), "value")
-        .withColumn("own_block", F.pmod(F.xxhash64("doc_id"), n_blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .select("value", F.least("own_block", "other").alias("left"), F.greatest("own_block", "other").alias("right"), "own_block", "doc_id", "n_shingles", "component")
-        .join(distinct.select("doc_id", "sketch"), "doc_id")
-        .join(sets, "doc_id")
-    )
-    late = blocks.groupBy("value", "left", "right").applyInPandas(_joining_links(percent), "a bigint, b bigint")
+    longer = listed.where("size > 2").select("value", "size", "members", "doc_id", "n_shingles")
+    longest = longer.groupBy("doc_id").agg(F.max(F.struct("size", "value")).alias("longest")).select("doc_id", "longest.value")
+    # Each text's longest list first: it joins most groups, and few other lists are mixed after that.
+    for entries in (longer.join(longest, ["doc_id", "value"], "left_semi"), longer):
+        late = _compare_mixed_lists(entries, links, distinct.select("doc_id", "sketch").join(sets, "doc_id"), percent)
+        links = links.unionByName(stored(late, "links"))
 
     copied = copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    found = linked_components(links.unionByName(late).unionByName(copied)).withColumnRenamed("node", "doc_id")
+    found = linked_components(links.unionByName(copied)).withColumnRenamed("node", "doc_id")
     component = F.coalesce("component", "doc_id")
     return sketches.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
