@@ -16,9 +16,12 @@ SNAPSHOT_ORDER = ["event_time", "version_number", "arrived_at", "file_name"]
 
 
 def version_number(text: Column | str) -> Column:
-    """The version text as a bigint; null when absent or not an integer."""
+    """The version text as a whole number; null when absent or not an integer.
+    Numbers of more than 38 digits count as the greatest (or least) of 38."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(c.rlike(r"^[+-]?[0-9]{1,18}$"), c.cast("bigint"))
+    number = c.try_cast("decimal(38,0)")
+    beyond = F.when(c.startswith("-"), "-" + "9" * 38).otherwise("9" * 38).cast("decimal(38,0)")
+    return F.when(c.rlike(r"^[+-]?[0-9]+$"), F.coalesce(number, beyond))
 
 
 def snapshot_order(columns: list[str] | None = None) -> list[Column]:

@@ -40,7 +40,7 @@ def unnest(
 def count_elements(array_col: str | Column) -> Column:
     """Element count, 0 for a null array."""
     arr = F.col(array_col) if isinstance(array_col, str) else array_col
-    return F.coalesce(F.size(arr), F.lit(0)).cast("int")
+    return F.coalesce(F.array_size(arr), F.lit(0)).cast("int")
 
 
 def slim(df: DataFrame, keep: list[str], fields: dict[str, list[str]] | None = None) -> DataFrame:

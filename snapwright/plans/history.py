@@ -32,8 +32,8 @@ WITH v AS (
     CASE WHEN regexp_full_match(dat_atui,
            '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}(Z|[+-][0-9]{2}:[0-9]{2})')
          THEN TRY_CAST(dat_atui AS TIMESTAMPTZ) END AS event_time,
-    CASE WHEN regexp_full_match(num_ulti_vers_sist, '[+-]?[0-9]{1,18}')
-         THEN CAST(num_ulti_vers_sist AS BIGINT) END AS version_number
+    CASE WHEN regexp_full_match(num_ulti_vers_sist, '[+-]?[0-9]{1,38}')
+         THEN CAST(num_ulti_vers_sist AS HUGEINT) END AS version_number
   FROM order_events),
 d AS (
   SELECT * FROM (
@@ -124,7 +124,7 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_stage(status) -> F.Column:
     s = F.upper(status)
-    s = F.when(s.startswith("PARTIALLY-"), F.substring(s, len("PARTIALLY-") + 1, 1 << 20)).otherwise(s)
+    s = F.regexp_replace(s, "^PARTIALLY-", "")
     stage = F.lit(None).cast("int")
     for name, value in STATUS_STAGES.items():
         stage = F.when(s == name, F.lit(value)).otherwise(stage)

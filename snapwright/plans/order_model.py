@@ -214,7 +214,7 @@ def _shipped_items():
 
     def per_shipment(s, sp):
         sid = shipment_key(order_id, s["cod_tipo_entg"], sp)
-        return F.transform(
+        items = F.transform(
             s["list_item_envo"],
             lambda it, p: F.struct(
                 it["cod_prod"].alias("sku"),
@@ -223,6 +223,7 @@ def _shipped_items():
                 s["nom_stat_entg"].alias("shipment_status"),
             ),
         )
+        return F.coalesce(items, F.array())  # one null list would make the flattened one null
 
     return F.flatten(F.transform(F.coalesce(F.col("list_envo"), F.array()), per_shipment))
 

@@ -32,8 +32,8 @@ SELECT * EXCLUDE (rn) FROM (
       CASE WHEN regexp_full_match(dat_atui,
              '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}(Z|[+-][0-9]{2}:[0-9]{2})')
            THEN TRY_CAST(dat_atui AS TIMESTAMPTZ) END AS event_time,
-      CASE WHEN regexp_full_match(num_ulti_vers_sist, '[+-]?[0-9]{1,18}')
-           THEN CAST(num_ulti_vers_sist AS BIGINT) END AS version_number
+      CASE WHEN regexp_full_match(num_ulti_vers_sist, '[+-]?[0-9]{1,38}')
+           THEN CAST(num_ulti_vers_sist AS HUGEINT) END AS version_number
     FROM order_events) v
   WHERE txt_detl_idt_pedi_pgto IS NOT NULL AND event_time IS NOT NULL) r
 WHERE rn = 1

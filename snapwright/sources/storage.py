@@ -67,12 +67,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def read_parquet_or_none(spark: SparkSession, path: str | None) -> DataFrame | None:
-    """The Parquet data at ``path``, or None when the path is missing or empty."""
+    """The Parquet data at ``path``, or None when the path is missing or empty.
+    Any other failure to read it is raised."""
     if not path:
         return None
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as failure:
+        if failure.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 

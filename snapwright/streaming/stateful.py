@@ -75,7 +75,7 @@ def latest_state(spark: SparkSession, output_dir: str) -> DataFrame:
 # Per-order state of the status-count stream: the current snapshot's
 # ordering (event micros, has-version flag, version, arrival micros, file
 # name) and its status.
-STATUS_STATE_SCHEMA = "t long, hv int, v long, a long, f string, s string"
+STATUS_STATE_SCHEMA = "t long, hv int, v string, a long, f string, s string"
 STATUS_DELTA_SCHEMA = "order_status string, delta long"
 
 
@@ -88,6 +88,8 @@ def _status_delta_function():
 
         had = state.exists
         old = tuple(state.get) if had else None
+        if had:
+            old = (*old[:2], int(old[2]), *old[3:])
         best = old
         for pdf in frames:
             for row in pdf.itertuples(index=False):
@@ -97,7 +99,7 @@ def _status_delta_function():
                     best = cand
         if best is None or (had and best[:5] == old[:5]):
             return
-        state.update(best)
+        state.update((*best[:2], str(best[2]), *best[3:]))
         rows = [(best[5], 1)]
         if had:
             rows.append((old[5], -1))
@@ -114,7 +116,7 @@ def status_deltas(stream: DataFrame) -> DataFrame:
         ORDER_KEY,
         F.unix_micros("event_time").alias("t"),
         F.col("version_number").isNotNull().cast("int").alias("hv"),
-        F.coalesce(F.col("version_number"), F.lit(0)).alias("v"),
+        F.coalesce(F.col("version_number"), F.lit(0)).cast("string").alias("v"),
         F.unix_micros("arrived_at").alias("a"),
         F.col("file_name").alias("f"),
         F.col("stat_pedi").alias("s"),

@@ -52,9 +52,9 @@ def test_hours_between(spark):
 
 
 def test_version_number_compares_numerically(spark):
-    df = spark.createDataFrame([("9",), ("10",), (None,), ("x1",), ("100248",)], "v string")
+    df = spark.createDataFrame([("9",), ("10",), (None,), ("x1",), ("1000000000000000001",), ("-" + "8" * 40,), ("8" * 40,)], "v string")
     got = [r[0] for r in df.select(version_number("v")).collect()]
-    assert got == [9, 10, None, None, 100248]
+    assert got == [9, 10, None, None, 1000000000000000001, -(10**38 - 1), 10**38 - 1]
 
 
 def test_stable_key_is_deterministic_and_separates_parts(spark):
