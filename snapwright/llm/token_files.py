@@ -27,6 +27,8 @@ from snapwright.sources.storage import new_folder
 ROW_IDS = 1 << 20
 #: Ids that one part of a file holds.
 PART_IDS = 8 << 20
+#: Parts whose first positions are sent to every executor.
+BROADCAST_PARTS = 100_000
 
 IDS = (
     "part int, first_id bigint, n_ids bigint, doc_ids binary, doc_sizes binary, "
@@ -123,6 +125,8 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     parts = rows.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     bases = parts.select(F.col("part").alias("of_part"), F.coalesce(before, F.lit(0)).alias("base"))
+    if parts.count() <= BROADCAST_PARTS:  # else the ids themselves are shuffled to their bases
+        bases = F.broadcast(bases)
     docs = rows.mapInArrow(_reader(lengths), "part int, doc_id bigint, start bigint, n_tokens bigint, ids binary")
     return docs.join(bases, docs.part == bases.of_part).select(
         "doc_id", (F.col("start") + F.col("base")).alias("start"), "n_tokens", "ids"
