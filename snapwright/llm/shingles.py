@@ -15,16 +15,16 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray
     words = words_of(texts, lower=True)
     counts = words.counts()
     grams = gram_hashes(words.hashes, size)
-    whole = np.maximum(counts - size + 1, 0)
-    text = np.repeat(np.arange(len(counts)), whole)
-    at = np.repeat(words.bounds[:-1] - np.cumsum(whole) + whole, whole) + np.arange(len(text))
-    hashes = grams[at]
-    for short in np.flatnonzero((counts > 0) & (counts < size)):
-        own = words.hashes[words.bounds[short] : words.bounds[short + 1]]
-        text, hashes = np.append(text, short), np.append(hashes, gram_hashes(own, len(own)))
-    order = np.lexsort((hashes, text))
-    text, hashes = text[order], hashes[order]
-    first = np.ones(len(text), bool)
-    first[1:] = (np.diff(text) != 0) | (hashes[1:] != hashes[:-1])
-    text, hashes = text[first], hashes[first]
-    return hashes, np.searchsorted(text, np.arange(len(counts) + 1))
+    whole = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
+    bounds = np.concatenate([[0], np.cumsum(whole)])
+    hashes = np.zeros(bounds[-1], np.uint64)
+    first = np.ones(len(hashes), bool)
+    for start, end, a, b in zip(bounds.tolist(), bounds[1:].tolist(), words.bounds.tolist(), words.bounds[1:].tolist()):
+        if b - a >= size:
+            own = hashes[start:end]
+            own[:] = grams[a : b - size + 1]
+            own.sort()
+            np.not_equal(own[1:], own[:-1], out=first[start + 1 : end])
+        elif b > a:
+            hashes[start:end] = gram_hashes(words.hashes[a:b], b - a)
+    return hashes[first], np.concatenate([[0], np.cumsum(first)])[bounds]

@@ -13,8 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_TABLE = np.random.Generator(np.random.PCG64(20240229)).integers(0, 1 << 64, 1 << 16, np.uint64)
 _ODD = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 63, 4096, np.uint64) * np.uint64(2) + np.uint64(1)
+_FIRST = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)  # keeps the first n of eight bytes
+#: Longer runs of bytes are hashed one by one.
+LONG_RUN = 256
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -36,23 +38,24 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_runs(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes in each run ``[start, end)``; runs are not
-    empty, in order and do not overlap. Each byte adds a random number drawn
-    for its value and its place in the run."""
+    empty. Eight bytes are read at a time, and each such group is mixed with an
+    odd number for its place in the run."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     lengths = ends - starts
-    if int(lengths.sum()) != len(raw):
-        inside = np.zeros(len(raw) + 1, np.int8)
-        inside[starts] += 1
-        np.subtract.at(inside, ends, 1)
-        raw = raw[np.cumsum(inside[:-1], dtype=np.int8).view(bool)]
-    at = np.cumsum(lengths) - lengths
-    place = np.arange(len(raw), dtype=np.int64) - np.repeat(at, lengths)
-    terms = _TABLE[(place & 255) << 8 | raw]
-    if lengths.max() > 256:
-        far = np.flatnonzero(place > 255)
-        terms[far] = mix(terms[far] + (place[far] >> 8).astype(np.uint64) * _ODD[0])
-    return mix(np.add.reduceat(terms, at) + lengths.astype(np.uint64))
+    padded = np.concatenate([raw, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(raw) + 1, "<u8", padded, strides=(1,))  # the bytes from every position on
+    total = mix(eight[starts] & _FIRST[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    for at in range(8, LONG_RUN, 8):
+        group = eight[starts[longer] + at] & _FIRST[np.minimum(lengths[longer] - at, 8)]
+        total[longer] += mix(group + _ODD[at // 8])
+        longer = longer[lengths[longer] > at + 8]
+    for run in longer:
+        at = np.arange(LONG_RUN, lengths[run], 8)
+        group = eight[starts[run] + at] & _FIRST[np.minimum(lengths[run] - at, 8)]
+        total[[run]] += mix(group + at.astype(np.uint64) * _ODD[0]).sum(keepdims=True)
+    return mix(total)
 
 
 @dataclass
