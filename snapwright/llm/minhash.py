@@ -47,6 +47,8 @@ MISS = 1e-7
 BINS = 1 << 16
 #: Texts in a block of comparisons.
 BLOCK = 1024
+#: Values for which shared holders are counted in one matrix product.
+COLUMNS = 4096
 
 
 @cache
@@ -130,14 +132,20 @@ def _shared_values(sketches: list[np.ndarray], a: np.ndarray, b: np.ndarray) ->
     values = np.concatenate(sketches)
     order = np.argsort(values, kind="stable")
     text, values = text[order], values[order]
-    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
-    ends = np.append(starts[1:], len(values))
+    new = np.append(True, values[1:] != values[:-1])[: len(values)]
+    several = np.diff(np.append(np.flatnonzero(new), len(values))) > 1
+    at = np.cumsum(new) - 1
+    text, at = text[several[at]], (np.cumsum(several) - 1)[at][several[at]]  # only values that two texts hold
     rows, columns = np.full(len(sketches), -1), np.full(len(sketches), -1)
     rows[a], columns[b] = np.arange(len(a)), np.arange(len(b))
     shared = np.zeros((len(a), len(b)), np.int32)
-    for start, end in zip(starts[ends - starts > 1], ends[ends - starts > 1]):
-        x, y = rows[text[start:end]], columns[text[start:end]]
-        shared[np.ix_(x[x >= 0], y[y >= 0])] += 1
+    n_values = int(several.sum())
+    for first in range(0, n_values, COLUMNS):
+        here = slice(*np.searchsorted(at, [first, first + COLUMNS]))
+        held = np.zeros((2, max(len(a), len(b)), min(COLUMNS, n_values - first)), np.float32)
+        for side, place in enumerate((rows[text[here]], columns[text[here]])):
+            held[side, place[place >= 0], at[here][place >= 0] - first] = 1
+        shared += (held[0, : len(a)] @ held[1, : len(b)].T).astype(np.int32)
     return shared
 
 
