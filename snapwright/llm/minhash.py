@@ -127,7 +127,8 @@ def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _shared_values(sketches: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many values each sketch of ``a`` shares with each of ``b``."""
+    """How many values each sketch of ``a`` shares with each other one of ``b``.
+    A sketch is not compared with itself; its own place may hold any number."""
     text = np.repeat(np.arange(len(sketches)), [len(s) for s in sketches])
     values = np.concatenate(sketches)
     order = np.argsort(values, kind="stable")
