@@ -62,7 +62,7 @@ t AS (
   FROM cur c LEFT JOIN LATERAL (SELECT unnest(c.list_item_pedi) AS l) u ON true
   WHERE c.objt_des_rsum.vlr_totl_pedi IS NOT NULL GROUP BY 1, 2, 4)
 SELECT order_id, stated_total, lines_total, stated_total - lines_total AS difference, n_lines
-FROM t WHERE abs(stated_total - lines_total) > 0.01
+FROM t WHERE round(abs(stated_total - lines_total), 6) > 0.01
 """
 
 # DuckDB reference SQL: ordered against shipped quantity per order, SKU and seller.
@@ -207,7 +207,8 @@ def line_shipment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
 
 def order_total_reconciliation(spark: SparkSession, tables_dir: str, tolerance: float = 0.01) -> DataFrame:
     """Current orders whose stated total differs from their lines' prices plus
-    final shipping costs by more than ``tolerance``."""
+    final shipping costs by more than ``tolerance``. Differences are compared to
+    six decimals, so that 100.01 and 100.00 differ by 0.01 and not by more."""
     lines_total = F.aggregate(
         F.coalesce(F.col("list_item_pedi"), F.array()),
         F.lit(0.0),
@@ -227,7 +228,7 @@ def order_total_reconciliation(spark: SparkSession, tables_dir: str, tolerance:
             count_elements("list_item_pedi").alias("n_lines"),
         )
     )
-    return rows.where(F.abs(F.col("stated_total") - F.col("lines_total")) > tolerance).select(
+    return rows.where(F.round(F.abs(F.col("stated_total") - F.col("lines_total")), 6) > tolerance).select(
         "order_id",
         "stated_total",
         "lines_total",

@@ -1,10 +1,11 @@
-"""Empty inputs: no state, empty batches and tables without rows."""
+"""Empty inputs (no state, empty batches, tables without rows) and values at a limit."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from snapwright.plans import model_build
+from snapwright.plans import logistics, model_build
 from snapwright.plans.month_rewrite import MonthPartitionedModel
 
 
@@ -38,3 +39,14 @@ def test_schema_inference_without_any_json_object(spark):
         "file_name string, arrived_at timestamp, content string",
     )
     assert infer_event_schema(spark, files).count() == 0
+
+
+@pytest.mark.parametrize("stated, n_found", [(100.01, 0), (99.99, 0), (100.02, 1)])
+def test_order_total_may_differ_by_one_cent(spark, small_dir, scratch, stated, n_found):
+    orders = spark.read.parquet(f"{small_dir}/order_events.parquet")
+    one = orders.where("objt_des_rsum is not null and size(list_item_pedi) > 0 and txt_detl_idt_pedi_pgto is not null").limit(1)
+    # Made-up amounts: one line of 100.00 without shipping costs.
+    line = F.col("list_item_pedi")[0].withField("vlr_prod", F.lit(100.0)).withField("vlr_totl_fret", F.lit(0.0))
+    total = F.col("objt_des_rsum").withField("vlr_totl_pedi", F.lit(stated))
+    one.withColumns({"list_item_pedi": F.array(line), "objt_des_rsum": total}).write.parquet(f"{scratch}/order_events.parquet")
+    assert logistics.order_total_reconciliation(spark, scratch).count() == n_found
