@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from snapwright.plans import logistics, model_build
+from snapwright.plans import logistics, model_build, sales
 from snapwright.plans.month_rewrite import MonthPartitionedModel
 
 
@@ -50,3 +50,14 @@ def test_order_total_may_differ_by_one_cent(spark, small_dir, scratch, stated, n
     total = F.col("objt_des_rsum").withField("vlr_totl_pedi", F.lit(stated))
     one.withColumns({"list_item_pedi": F.array(line), "objt_des_rsum": total}).write.parquet(f"{scratch}/order_events.parquet")
     assert logistics.order_total_reconciliation(spark, scratch).count() == n_found
+
+
+def test_sellers_with_the_same_prices_in_another_order_tie(spark, small_dir, scratch):
+    orders = spark.read.parquet(f"{small_dir}/order_events.parquet")
+    one = orders.where("stat_pgto = 'PAID' and size(list_item_pedi) > 0 and txt_detl_idt_pedi_pgto is not null").limit(1)
+    # Made-up lines: as doubles, 0.1 + 0.2 + 0.3 exceeds 0.3 + 0.2 + 0.1.
+    prices = [("a", 0.3), ("a", 0.2), ("a", 0.1), ("b", 0.1), ("b", 0.2), ("b", 0.3)]
+    line = F.col("list_item_pedi")[0]
+    lines = [line.withField("idt_venr", F.lit(s)).withField("vlr_prod", F.lit(p)) for s, p in prices]
+    one.withColumn("list_item_pedi", F.array(*lines)).write.parquet(f"{scratch}/order_events.parquet")
+    assert [r.seller_id for r in sales.top_sellers_by_month(spark, scratch).orderBy("rank").collect()] == ["a", "b"]
