@@ -2,14 +2,15 @@
 
 A full suffix array has one entry per word. This one keeps a suffix only where
 its first ``PREFIX`` words hash lower than at all neighbouring places, about one
-in fourteen. Which places these are depends on the words alone, so every passage
-of ``SHARED`` words keeps at least one suffix, and the same one in every document.
-
-Suffixes are sorted by their first words and then by document. Equal ones become
-neighbours; each is compared with the first of its run and with the one before
-it, and the match is extended to the left and to the right, word by word. Sorting
-splits a run over as many tasks as it needs; where one task's run goes on in the
-next, the rows at the border are compared afterwards.
+in fourteen. Which places these are depends on the words alone, so every stretch
+of ``SHARED`` words has one suffix that stands for it, the same in every document.
+
+Suffixes are sorted by their first words and then by document, and each brings
+the hashes of the stretches that it stands for. Equal suffixes become neighbours,
+and within their run the first document with a stretch is its source, whatever
+other documents with the same first words lie between. Sorting splits a run over
+as many tasks as it needs; where one task's run goes on in the next, only the
+first holders of each stretch in each task are compared afterwards.
 """
 
 from __future__ import annotations
@@ -17,28 +18,26 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwright.llm.repeats import cut_spans
 from snapwright.llm.tables import parts_for, read_table, stored, text_volume
-from snapwright.llm.tokens import binary_rows, text_slices
+from snapwright.llm.tokens import binary_rows, ragged, text_slices
 from snapwright.llm.words import gram_hashes, mix, words_of
 
 #: Words that a passage must have to count as shared.
 SHARED = 50
 #: Words by which suffixes are sorted.
 PREFIX = 25
-#: Words on either side that a suffix carries to extend a match.
+#: Places in a passage of ``SHARED`` words, after the first, where a suffix's first words fit.
 REACH = SHARED - PREFIX
 #: Text whose suffixes one task sorts.
 PART_BYTES = 16 << 20
 
-SUFFIX = "prefix bigint, doc_id bigint, at int, around binary"
-FOUND = "doc_id bigint, start int, length int, part int, prefix bigint, at int, around binary"
+SUFFIX = "prefix bigint, doc_id bigint, start int, stretches binary"
+FOUND = "doc_id bigint, starts array<int>, length int, stretch bigint"
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +45,6 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batch, "text"):
             words = words_of(texts.column("text"))
             hashes = gram_hashes(words.hashes, PREFIX)
-            n = len(words.hashes)
             text = np.repeat(np.arange(texts.num_rows), words.counts())
             starts = len(hashes) - REACH
             if starts <= 0:
@@ -57,76 +55,74 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 other = hashes[i : i + starts]
                 lower = other < best
                 best[lower], chosen[lower] = other[lower], np.flatnonzero(lower) + i
-            whole = text[:starts] == text[SHARED - 1 : SHARED - 1 + starts]
-            at = np.unique(chosen[whole])
-            if not len(at):
+            whole = np.flatnonzero(text[:starts] == text[SHARED - 1 : SHARED - 1 + starts])
+            if not len(whole):
                 continue
-            short = (mix(words.hashes) >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
-            steps = np.concatenate([-np.arange(1, REACH + 1), PREFIX + np.arange(REACH)])
-            places = at[:, None] + steps[None]
-            inside = (places >= 0) & (places < n)
-            places = places.clip(0, n - 1)
-            around = np.where(inside & (text[places] == text[at][:, None]), short[places], 0).astype(np.uint16)
-            width = np.full(len(at), 2 * REACH)
+            first = np.flatnonzero(np.append(True, np.diff(chosen[whole]) != 0))
+            at = whole[first]
+            stretches = mix(hashes[whole] + mix(hashes[whole + REACH]))
             yield pa.RecordBatch.from_pydict({
-                "prefix": hashes[at].view(np.int64),
+                "prefix": best[at].view(np.int64),
                 "doc_id": texts.column("doc_id").to_numpy()[text[at]],
-                "at": (at - words.bounds[text[at]]).astype(np.int32),
-                "around": binary_rows(around.reshape(-1), width),
+                "start": (at - words.bounds[text[at]]).astype(np.int32),
+                "stretches": binary_rows(stretches, np.diff(np.append(first, len(whole)))),
             })
 
 
-def _extended(rows: pd.DataFrame, around: np.ndarray, source: np.ndarray) -> pd.DataFrame:
-    """Passages of at least ``SHARED`` words that each row shares with the row
-    numbered ``source``, if that is of a document with a smaller id."""
-    docs = rows.doc_id.to_numpy()
-    own = np.flatnonzero((source >= 0) & (docs[source] < docs))
-    same = (around[own] == around[source[own]]) & (around[own] != 0)
-    stop = np.concatenate([~same, np.ones((len(own), 1), bool)], axis=1)
-    left = np.minimum(stop.argmax(axis=1), REACH)
-    right = stop[:, REACH:].argmax(axis=1)
-    long = left + right >= REACH
-    own, left, right = own[long], left[long], right[long]
-    at = rows["at"].to_numpy()[own]
-    return pd.DataFrame({"doc_id": docs[own], "start": at - left, "length": left + PREFIX + right})
-
-
-def _around(rows: pd.DataFrame) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["around"]), np.uint16).reshape(len(rows), 2 * REACH)
-
-
-def _compare_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Shared passages within a sorted part; its first row and the first row of
-    its last run follow, for the comparison across parts."""
-    part, carried, opening = TaskContext.get().partitionId(), None, None
-    for rows in batches:
-        if not len(rows):
+def _holders(docs: np.ndarray, starts: np.ndarray, stretches: np.ndarray) -> pa.RecordBatch:
+    """A row for each stretch and document, with all places where it starts."""
+    order = np.lexsort((docs, stretches))
+    docs, starts, stretches = docs[order], starts[order], stretches[order]
+    first = np.flatnonzero(np.append(True, (np.diff(docs) != 0) | (np.diff(stretches) != 0))[: len(docs)])
+    return pa.RecordBatch.from_pydict({
+        "doc_id": docs[first],
+        "starts": pa.ListArray.from_arrays(np.append(first, len(docs)).astype(np.int32), starts.astype(np.int32)),
+        "length": np.full(len(first), SHARED, np.int32),
+        "stretch": stretches[first],
+    })
+
+
+def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shared passages within a sorted part. The first holders of each stretch
+    in its first and its last run follow with the stretch's hash, for the
+    comparison across parts."""
+    opening, held = None, np.zeros((4, 0), np.int64)  # held: the first holders in the run that may go on
+    for batch in batches:
+        if not batch.num_rows:
             continue
-        opening = rows.iloc[:1] if opening is None else opening
-        n_carried = 0 if carried is None else len(carried)
-        rows = rows if carried is None else pd.concat([carried, rows], ignore_index=True)
-        prefix = rows.prefix.to_numpy()
+        prefix = batch.column("prefix").to_numpy()
+        opening = prefix[0] if opening is None else opening
         new = np.append(True, prefix[1:] != prefix[:-1])
-        first = np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))
-        before = np.where(new, -1, np.arange(len(rows)) - 1)
-        around = _around(rows)
-        for source in (first, before):
-            source = source.copy()
-            source[:n_carried] = -1
-            yield _extended(rows, around, source)
-        carried = rows.iloc[[first[-1], len(rows) - 1]]
-    if opening is not None:
-        edge = pd.concat([opening, carried.iloc[:1]])
-        yield edge.assign(start=[0, 1], length=0, part=part)
-
-
-def _compare_borders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = list(batches)
-    if rows:
-        edges = pd.concat(rows).sort_values(["part", "start"]).reset_index(drop=True)
-        prefix, number = edges.prefix.to_numpy(), np.arange(len(edges))
-        meets = (number % 2 == 0) & (number > 0) & (prefix == np.roll(prefix, 1))
-        yield _extended(edges, _around(edges), np.where(meets, number - 1, -1))
+        alone = new & np.append(new[1:], True)
+        alone[[0, -1]] = False
+        rows = batch.filter(pa.array(~alone))
+        own = [np.frombuffer(x, np.int64) for x in rows.column("stretches").to_pylist()]
+        counts = np.array([len(x) for x in own])
+        columns = [np.repeat(rows.column(c).to_numpy().astype(np.int64), counts) for c in ("prefix", "doc_id", "start")]
+        columns[2] += ragged(np.zeros(len(counts), np.int64), counts)
+        n_held = held.shape[1]
+        held = np.concatenate([held, [*columns, np.concatenate(own)]], axis=1)
+        prefix, docs, starts, stretches = held
+        order = np.argsort(stretches, kind="stable")  # documents stay in order
+        groups = np.flatnonzero(np.append(True, np.diff(stretches[order]) != 0))
+        source = np.empty_like(docs)
+        source[order] = np.repeat(docs[order[groups]], np.diff(np.append(groups, len(order))))
+        later = docs > source
+        own_docs, own_starts = docs[later], starts[later]
+        first = np.flatnonzero(np.append(True, (np.diff(own_docs) != 0) | (np.diff(own_starts) != 1))[: len(own_docs)])
+        length = np.diff(np.append(first, len(own_docs))) + SHARED - 1
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": own_docs[first],
+            "starts": pa.ListArray.from_arrays(np.arange(len(first) + 1, dtype=np.int32), own_starts[first].astype(np.int32)),
+            "length": length.astype(np.int32),
+            "stretch": pa.nulls(len(first), pa.int64()),
+        })
+        edge = ~later & (prefix == opening)
+        edge[:n_held] = False
+        yield _holders(docs[edge], starts[edge], stretches[edge])
+        held = held[:, ~later & (prefix == prefix[-1])]
+    if held.shape[1] and held[0, 0] != opening:
+        yield _holders(*held[1:])
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
@@ -135,17 +131,14 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     and ``length`` in words. Long passages come as overlapping stretches."""
     texts = docs.where(F.col("text").isNotNull() & F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     parts = parts_for(text_volume(texts), PART_BYTES)
-    order = ["prefix", "doc_id", "at"]
+    order = ["prefix", "doc_id", "start"]
     suffixes = texts.mapInArrow(_suffixes, SUFFIX).repartitionByRange(parts, *order).sortWithinPartitions(*order)
-
-    def complete(compare):
-        names = [c.split()[0] for c in FOUND.split(", ")]
-        return lambda batches: (found.reindex(columns=names) for found in compare(batches))
-
-    found = stored(suffixes.mapInPandas(complete(_compare_neighbours), FOUND), "shared-passages")
-    borders = found.where("part is not null").coalesce(1).mapInPandas(complete(_compare_borders), FOUND)  # two rows for each part
-    spans = ["doc_id", "start", "length"]
-    return found.where("part is null").select(*spans).unionByName(borders.select(*spans))
+    found = stored(suffixes.mapInArrow(_compare_runs, FOUND), "shared-passages")
+    edges = found.where("stretch is not null")
+    sources = edges.groupBy("stretch").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last")
+    spans = ["doc_id", F.explode("starts").alias("start"), "length"]
+    across = edges.join(sources, "stretch").where("doc_id > source")
+    return found.where("stretch is null").select(*spans).unionByName(across.select(*spans))
 
 
 def remove_shared_passages(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
