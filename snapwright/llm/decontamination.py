@@ -2,8 +2,10 @@
 
 A spaced seed hashes some of the words in a window and ignores the others, so a
 window still matches when ignored words were replaced. Two masks ignore
-different places. Hashes of all windows of all texts are joined with those of
-the benchmark, and the words around each match are then compared one by one.
+different places: however two words of thirteen are replaced, one of the masks
+still matches somewhere among the thirteen. Hashes of all windows of all texts
+are joined with those of the benchmark, and every passage around a match is then
+compared word by word.
 """
 
 from __future__ import annotations
@@ -14,11 +16,13 @@ from pyspark.sql import functions as F
 from snapwright.llm.tables import read_table
 
 #: Places of a window that each mask hashes.
-MASKS = ((0, 1, 2, 4, 7, 8, 10, 11), (0, 1, 3, 5, 6, 9, 10, 11))
-SPAN = 12
-#: Words compared around a match, and how many must be equal.
+MASKS = ((0, 1, 2, 4, 5, 8), (0, 1, 5, 6, 7, 8))
+SPAN = 9
+#: Words of a passage, and how many must be equal.
 WINDOW = 13
 EQUAL = 11
+#: Words of the shortest item that can match.
+SHORTEST = 12
 #: Benchmark windows that are sent to every executor; more are joined by a shuffle.
 BROADCAST_SEEDS = 500_000
 
@@ -55,19 +59,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Repeated items each match. Empty tables give no rows; other columns are
     ignored.
     """
-    marks = _seeded(benchmark, "item_id", "item_words")
+    marks = _seeded(benchmark, "item_id", "item_words").where(F.array_size("item_words") >= SHORTEST)
     texts = _seeded(docs, "doc_id", "words")
     if marks.count() <= BROADCAST_SEEDS:
         hits = texts.join(F.broadcast(marks), "seed")
     else:
         words = docs.select("doc_id", _words(F.col("text")).alias("words"))
         hits = texts.drop("words").join(marks, "seed").join(words, "doc_id")
-    start = F.greatest(F.least(F.col("item_id_at"), F.array_size("item_words") - WINDOW), F.lit(0))
+    first = F.greatest(F.col("item_id_at") + SPAN - WINDOW, F.lit(0))  # of the passages that hold the match
+    last = F.greatest(F.least(F.col("item_id_at"), F.array_size("item_words") - WINDOW), F.lit(0))
     shift = F.col("doc_id_at") - F.col("item_id_at")
     equal = F.filter(
-        F.sequence(start, start + WINDOW - 1), lambda i: F.coalesce(F.get("words", i + shift) == F.get("item_words", i), F.lit(False))
+        F.sequence(first, last + WINDOW - 1), lambda i: F.coalesce(F.get("words", i + shift) == F.get("item_words", i), F.lit(False))
     )
-    compared = hits.select("doc_id", "item_id", F.array_size(equal).alias("n_equal"), (start + shift).alias("at"))
+    near = hits.select("doc_id", "item_id", shift.alias("shift"), first.alias("first"), last.alias("last"), equal.alias("equal"))
+    passages = F.transform(
+        F.sequence("first", "last"),
+        lambda at: F.struct(
+            F.array_size(F.filter("equal", lambda i: (i >= at) & (i < at + WINDOW))).alias("n_equal"), (at + F.col("shift")).alias("at")
+        ),
+    )
+    compared = near.where(F.array_size("equal") >= EQUAL).select("doc_id", "item_id", F.inline(passages))
     return compared.where(F.col("n_equal") >= EQUAL).groupBy("doc_id", "item_id").agg(
         F.max("n_equal").alias("n_equal"), F.greatest(F.min("at"), F.lit(0)).alias("first_word")
     )

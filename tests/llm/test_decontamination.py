@@ -1,6 +1,7 @@
 """Benchmark passages in made-up texts, with replaced words."""
 
 import random
+from itertools import combinations
 
 from snapwright.llm import decontamination
 from snapwright.llm.decontamination import contaminated
@@ -29,3 +30,26 @@ def test_passages_with_replaced_words(spark, monkeypatch):
         monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", limit)
         assert {(r.doc_id, r.item_id) for r in contaminated(frame, bench).collect()} == expected
     assert contaminated(frame.limit(0), bench).count() == contaminated(frame, bench.limit(0)).count() == 0
+
+
+def test_any_two_replaced_words_of_thirteen(spark):
+    short, long = [f"a{i}" for i in range(13)], [f"b{i}" for i in range(60)]
+    rows, expected = [], {}
+
+    def add(words, replaced, found):
+        text = ["other" if i in replaced else w for i, w in enumerate(words)]
+        expected.update({len(rows): found} if found else {})
+        rows.append((len(rows), " ".join(["before", "it", *text, "after", "it"])))
+
+    for pair in combinations(range(13), 2):
+        add(short, pair, (1, 11, 2))
+    for one in range(13):
+        add(short, [one], (1, 12, 2))
+    for three in combinations(range(13), 3):
+        add(short, three, None)
+    for phase in range(5):  # every fifth word
+        start = next(at for at in range(48) if sum(i % 5 == phase for i in range(at, at + 13)) == 2)
+        add(long, range(phase, 60, 5), (2, 11, 2 + start))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    bench = spark.createDataFrame([(1, " ".join(short)), (2, " ".join(long))], "item_id bigint, text string")
+    assert {r.doc_id: (r.item_id, r.n_equal, r.first_word) for r in contaminated(docs, bench).collect()} == expected
