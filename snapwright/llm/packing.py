@@ -62,10 +62,14 @@ def round_robin(
 ) -> Iterator[tuple[str, int, int, int]]:
     """Serve ``queues`` of (key, n_tokens) until they are empty. Yields
     (source, key, start, length) in the order in which tokens fill windows;
-    no piece crosses the end of a window."""
+    no piece crosses the end of a window. Sources without a share wait until
+    the others are empty, and then share by the tokens they have."""
     room, begun = window, dict.fromkeys(queues, 0)
     active = deque(sorted(queues))
     while active:
+        if not any(share[s] > 0 for s in active):
+            left = {s: sum(size for _, size in queues[s]) for s in active}
+            share = share | {s: n / max(1, sum(left.values())) for s, n in left.items()}
         source = active.popleft()
         queue = queues[source]
         balance[source] += share[source] * window
@@ -123,7 +127,7 @@ def pack_documents(
     ``mixture`` maps sources to target weights. Without it the target is each
     source's share of all tokens, so all queues end together. With it, sources
     named with more weight are served sooner; nothing is left out, and what
-    remains at the end comes from the other sources.
+    remains at the end of a shard comes from the other sources.
 
     Returns one row per piece with its ids as little-endian unsigned 32-bit
     integers. Only the last sequence of a shard can be shorter than ``window``.
@@ -141,14 +145,17 @@ def pack_documents(
     totals = counts.groupBy("shard").agg(F.sum("n").alias("all")).select(
         "shard", F.coalesce(F.sum("all").over(Window.orderBy("shard").rowsBetween(*before)), F.lit(0)).alias("all_before")
     )
-    sources = counts.groupBy("source").agg(F.sum("n").cast("double").alias("weight"))
+    sources = counts.groupBy("source").agg(F.sum("n").cast("double").alias("own")).withColumn("weight", F.col("own"))
     if mixture:
         named = [F.when(F.col("source") == s, F.lit(float(w))) for s, w in mixture.items()]
         sources = sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
     all_weight = F.sum("weight").over(Window.partitionBy())
-    shares = sources.select("source", F.coalesce(F.try_divide(F.col("weight"), all_weight), F.lit(0.0)).alias("share"))
+    share = F.coalesce(F.try_divide(F.col("weight"), all_weight), F.lit(0.0))
+    supply = F.col("own") / F.sum("own").over(Window.partitionBy())
+    shares = sources.select("source", share.alias("share"), supply.alias("supply"))
     own_before = F.coalesce(F.sum("n").over(Window.partitionBy("source").orderBy("shard").rowsBetween(*before)), F.lit(0))
-    owed = F.lit(0.0) if mixture else F.col("share") * F.col("all_before") - F.col("own_before")
+    # Owed is what the shards before lacked of a source against the whole corpus: only that can later ones make up for.
+    owed = F.when(F.col("share") > 0, F.col("supply") * F.col("all_before") - F.col("own_before")).otherwise(0.0)
     starts = (
         counts.withColumn("own_before", own_before)
         .join(totals, "shard")

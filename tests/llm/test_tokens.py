@@ -100,6 +100,17 @@ def test_packing_keeps_the_mixture_in_every_stretch(spark):
     assert 0.4 < (start.length * (start.source == "small")).sum() / start.length.sum() < 0.6
 
 
+def test_packing_with_a_mixture_over_several_shards(spark):
+    docs = spark.createDataFrame([(i, "a b c d " * 40, "big" if i % 4 else "small", "") for i in range(400)], SCHEMA)
+
+    def pack(mixture):
+        pieces = pack_documents(docs, tokenizer_path(BYTE_BPE), window=256, grain=32, shard_bytes=20_000, mixture=mixture)
+        return pieces.toPandas().sort_values(["sequence_id", "offset"]).reset_index(drop=True)
+
+    assert pack({"big": 3, "small": 1}).equals(pack(None))  # the same target, so the same balances from shard to shard
+    assert pack({"elsewhere": 1}).length.sum() == pack(None).length.sum()  # neither source is named
+
+
 def _library(pieces, by_bytes):
     tokenizer = Tokenizer(models.Unigram(pieces, unk_id=0, byte_fallback=by_bytes))
     tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(replacement="▁", prepend_scheme="always", split=True)
