@@ -1,6 +1,11 @@
 """The corpus pipeline on the small tables, stage by stage."""
 
+import random
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from snapwright.llm.language import held_out
 from snapwright.llm.tables import read_table, stored
 
 
@@ -14,3 +19,20 @@ def test_each_stage_takes_effect_and_keeps_the_rest(spark, medium_dir):
         counts.append(docs.select("doc_id").distinct().count())
     assert counts[0] >= counts[1] > counts[2] >= counts[3] > counts[4] == counts[5] > 0.6 * counts[0]
     assert counts[1] > 0.97 * counts[0]
+
+
+def test_language_is_judged_by_the_text(spark, medium_dir):
+    docs = read_table(spark, medium_dir, "documents").select(corpus_pipeline.COLUMNS)
+    rnd = random.Random(4)
+    noise = ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz     ", k=900)) for _ in range(20)]  # made up: no language
+    odd = spark.createDataFrame([(-1 - i, t, None, "web", 900) for i, t in enumerate(noise)], docs.schema)
+    odd = odd.withColumn("lang", F.when(held_out() & (F.col("doc_id") > -10), "en"))  # labels that are not learned from
+    german = docs.where("lang = 'de' and n_chars > 1500").orderBy("doc_id").limit(5).withColumn("doc_id", F.col("doc_id") + 10**9)
+    given = docs.unionByName(odd).unionByName(german.withColumn("lang", F.lit("en")))  # made up: wrong labels
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, given, medium_dir).select("doc_id", "lang").collect()}
+    assert min(kept) >= 0
+    assert [lang for i, lang in kept.items() if i >= 10**9].count("de") >= 4
+    lettered = docs.where(F.col("text").rlike(r"\p{L}")).count()
+    assert sum(i < 10**9 for i in kept) >= 0.999 * lettered
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.identify_language(spark, unlabelled, medium_dir).count() == lettered
