@@ -109,14 +109,23 @@ SELECT sha256(to_json(['delivery_address', txt_detl_idt_pedi_pgto])) AS id,
 FROM cur
 """
 
-# DuckDB reference SQL: one row per shipment with its key, SHA-256 of
-# ["shipment", order id, "code:<cod_tipo_entg>" or "pos:<position>"].
+# DuckDB reference SQL: a shipment's key, SHA-256 of ["shipment", order id,
+# "code:<cod_tipo_entg>" or "pos:<position>"] and, if n_earlier shipments of the
+# order have the same code, that number.
+_SHIPMENT_KEY_SQL = """
+sha256(CASE WHEN s.cod_tipo_entg IS NOT NULL AND n_earlier > 0
+            THEN to_json(['shipment', order_id, 'code:' || s.cod_tipo_entg, CAST(n_earlier AS VARCHAR)])
+            ELSE to_json(['shipment', order_id, coalesce('code:' || s.cod_tipo_entg, 'pos:' || CAST(position AS VARCHAR))]) END)"""
+_SHIPMENTS_SQL = """
+  SELECT c.txt_detl_idt_pedi_pgto AS order_id, u.s AS s, CAST(u.i - 1 AS INTEGER) AS position,
+         row_number() OVER (PARTITION BY c.txt_detl_idt_pedi_pgto, u.s.cod_tipo_entg ORDER BY u.i) - 1 AS n_earlier
+  FROM cur c, LATERAL (SELECT unnest(c.list_envo) AS s, generate_subscripts(c.list_envo, 1) AS i) u"""
+
+# DuckDB reference SQL: one row per shipment.
 SHIPMENT_TABLE_SQL = f"""
 WITH cur AS ({CURRENT_ORDERS_SQL}),
-s AS (SELECT c.txt_detl_idt_pedi_pgto AS order_id, u.s AS s, CAST(u.i - 1 AS INTEGER) AS position
-      FROM cur c, LATERAL (SELECT unnest(c.list_envo) AS s, generate_subscripts(c.list_envo, 1) AS i) u)
-SELECT sha256(to_json(['shipment', order_id,
-                       coalesce('code:' || s.cod_tipo_entg, 'pos:' || CAST(position AS VARCHAR))])) AS id,
+s AS ({_SHIPMENTS_SQL})
+SELECT {_SHIPMENT_KEY_SQL} AS id,
        s.objt_sub_stat_envo.cod_sub_stat_entg AS substatus_code, s.objt_sub_stat_envo.nom_sub_stat_entg AS substatus_reason,
        s.nom_stat_entg AS status, s.cod_venr AS seller_id, s.objt_carg_fatm.cod_nota_fisc AS billing_number,
        s.objt_carg_fatm.cod_srie AS billing_serial, s.objt_carg_fatm.txt_xml_oper AS billing_xml_content,
@@ -129,12 +138,8 @@ FROM s
 
 # DuckDB reference SQL: shipped items of the current snapshots, each with its
 # shipment (one row per shipped item, keys as in the shipment table).
-_SHIPPED_ITEMS_SQL = """
-ships AS (
-  SELECT c.txt_detl_idt_pedi_pgto AS order_id, u.s AS s, CAST(u.i - 1 AS INTEGER) AS shipment_position,
-         sha256(to_json(['shipment', c.txt_detl_idt_pedi_pgto,
-                         coalesce('code:' || u.s.cod_tipo_entg, 'pos:' || CAST(u.i - 1 AS VARCHAR))])) AS shipment_id
-  FROM cur c, LATERAL (SELECT unnest(c.list_envo) AS s, generate_subscripts(c.list_envo, 1) AS i) u),
+_SHIPPED_ITEMS_SQL = f"""
+ships AS (SELECT order_id, s, position AS shipment_position, {_SHIPMENT_KEY_SQL} AS shipment_id FROM ({_SHIPMENTS_SQL})),
 items AS (
   SELECT order_id, shipment_position, shipment_id, s.cod_venr AS seller_id, v.it AS it,
          CAST(v.j - 1 AS INTEGER) AS position,

@@ -1,33 +1,33 @@
-"""Incremental model writes: the state and the order-grain tables are
-partitioned by the UTC month the order was created, and each batch of events
-reads and rewrites only the months whose orders it changed.
+"""Incremental model writes: state and tables are partitioned by the UTC month
+in which an order was created, and a batch of events rewrites only the months of
+the orders it changed.
+
+Layout of an output folder: ``state`` and ``tables/<name>`` hold partitions
+``attempt=<a>/created_month=<m>``. A batch writes the months it changed under a
+new attempt and becomes current when one row is appended to the commit log, which
+names the attempt that holds each month. Nothing is replaced in place: a batch
+that stops anywhere leaves the commit before it current, and trying it again
+gives the same tables. One writer at a time.
 
 Per batch:
 
 1. reduce the events to one candidate per order;
-2. find the months the candidates' orders live in now, reading only the key
-   and the partition column of the state, and add the candidates' own months
-   (an order's creation month can change between snapshots);
-3. read just those state partitions, upsert, and stage the result;
-4. rebuild the touched partitions of the eight tables from the stage
-   (``seller`` holds the distinct sellers of each month's orders, and reading
-   it removes the repeats across months);
-5. last, replace the touched state partitions from the stage (dynamic
-   partition overwrite), removing months left without orders.
-
-The state is replaced last, so it is the commit point: a batch cut short
-before it finds the same months again when it is applied again, and the
-upsert is idempotent, so state and tables converge. The work of a batch grows
-with the months it touches, not with the whole history. One writer at a time.
+2. compare them with the stored orders, of which only the key, the month and the
+   columns that order snapshots are read; what loses is forgotten here;
+3. read the months that the winners leave or enter, put the winners in, and write
+   those months of the state and then of every table, all under one attempt;
+4. commit.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import json
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from snapwright.functions.time import parse_instant, utc_month
 from snapwright.operators.upsert import (
@@ -35,8 +35,8 @@ from snapwright.operators.upsert import (
     empty_state,
     normalize_state,
     read_state_or_empty,
+    stored_order,
     state_snapshots,
-    upsert,
 )
 from snapwright.plans import order_model
 from snapwright.plans.model_build import ORDER_MODEL_BATCH_BUILD_SQL
@@ -45,8 +45,8 @@ from snapwright.sources import storage
 from snapwright.sources.tables import order_events, table_path
 
 PARTITION = "created_month"
+ATTEMPT = "attempt"
 UNKNOWN_MONTH = "unknown"
-PARTITIONED_TABLES = list(order_model.MODEL_TABLES)
 
 
 # DuckDB reference SQL: the batch build's fact with its creation month.
@@ -66,115 +66,127 @@ def _with_month(state: DataFrame) -> DataFrame:
 
 
 class MonthPartitionedModel:
-    """The order model under ``output_dir``: ``state/`` and ``tables/<name>/``,
-    partitioned by creation month."""
-
-    def __init__(self, spark: SparkSession, output_dir: str):
+    """The order model under ``output_dir``, partitioned by creation month.
+
+    ``user_tables`` are written with the eight tables (see
+    ``order_model.definitions``); their rows must each come from one order, since
+    only the months that changed are rebuilt. ``on_table_written`` is called with
+    the name of each table once it is written, before the commit."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        user_tables: dict[str, Callable] | None = None,
+        on_table_written: Callable[[str], None] | None = None,
+    ):
         self.spark = spark
         self.output_dir = output_dir.rstrip("/")
-        self.state_dir = f"{self.output_dir}/state"
-        self.tables_dir = f"{self.output_dir}/tables"
-
-    def _read_state(self, path: str) -> DataFrame:
-        """State rows written by this model (also when there were none)."""
-        schema = _with_month(empty_state(self.spark)).schema
-        return self.spark.read.schema(schema).parquet(path)
+        self.definitions = order_model.definitions(user_tables)
+        self.on_table_written = on_table_written
+        self._own: set[str] = set()  # attempts that this object wrote
+        self._replaced: list[str] = []  # partitions of them that the newest commit no longer needs
+
+    def months(self) -> dict[str, str] | None:
+        """The attempt that holds each month as of the newest commit, if any."""
+        last = storage.newest_commit(self.spark, self.output_dir)
+        return json.loads(last["months"]) if last else None
+
+    def _read(self, folder: str, schema: StructType, months: dict[str, str]) -> DataFrame:
+        """The committed partitions of ``folder``."""
+        stored = storage.read_parquet_or_none(self.spark, f"{self.output_dir}/{folder}", StructType([*schema.fields, StructField(ATTEMPT, StringType())]))
+        if stored is None:
+            return self.spark.createDataFrame([], schema)
+        current = [f"{a}/{m}" for m, a in months.items()]
+        return stored.where(F.concat_ws("/", ATTEMPT, PARTITION).isin(current)).select(schema.names)
+
+    def _state(self, months: dict[str, str]) -> DataFrame:
+        return self._read("state", _with_month(empty_state(self.spark)).schema, months)
+
+    def state(self) -> DataFrame:
+        """The stored orders with their ``created_month``."""
+        return self._state(self.months() or {})
 
     def table(self, name: str) -> DataFrame:
-        """A model table with its ``created_month`` column; ``seller`` is read
-        as the distinct sellers over all months."""
-        try:
-            table = self.spark.read.parquet(f"{self.tables_dir}/{name}")
-        except AnalysisException:
-            snaps = state_snapshots(empty_state(self.spark)).withColumn(PARTITION, F.lit(UNKNOWN_MONTH))
-            table = order_model.BUILDERS[name](snaps, carry=(PARTITION,))
-        if name == "seller":
-            return table.select("id", "sku_id", "name").distinct()
-        return table
+        """A table with its ``created_month`` column; ``seller`` is read as the
+        distinct sellers over all months."""
+        if name not in self.definitions:
+            raise ValueError(f"no definition of table {name} was given")
+        table = self._read(f"tables/{name}", self._define(name, _with_month(empty_state(self.spark))).schema, self.months() or {})
+        return table.drop(PARTITION).distinct() if name == "seller" else table
+
+    def _define(self, name: str, state: DataFrame) -> DataFrame:
+        snapshots = state_snapshots(state.select(*STATE_COLUMNS)).withColumn(PARTITION, created_month(F.col("dat_hor_tran")))
+        return self.definitions[name](snapshots, carry=(PARTITION,))
 
     def initialize(self, initial_state: str | None) -> None:
-        """Write the model of a stored state alone (missing or empty: no orders)."""
-        state = _with_month(read_state_or_empty(self.spark, initial_state))
-        stage = storage.new_folder_in(self.output_dir, "staging")
-        storage.write_parquet(state, stage, [PARTITION])
-        storage.write_parquet(self._read_state(stage), self.state_dir, [PARTITION])
-        written = self._read_state(self.state_dir)
-        self._write_tables(written, months=None)
-        storage.remove_own_folder(self.spark, stage)
-
-    def apply(self, events: DataFrame) -> list[str]:
-        """Upsert ``events``; returns the months rewritten."""
-        spark = self.spark
-        cands = _with_month(candidates(events))
-        stage_cands = storage.new_folder_in(self.output_dir, "candidates")
-        storage.write_parquet(cands, stage_cands)
-        cands = self._read_state(stage_cands)
-
-        state = self._read_state(self.state_dir)
-        keys = cands.select(ORDER_KEY)
-        old_months = state.select(ORDER_KEY, PARTITION).join(keys, ORDER_KEY).select(PARTITION)
-        touched = sorted(r[0] for r in old_months.union(cands.select(PARTITION)).distinct().collect())
-        if not touched:
-            storage.remove_own_folder(spark, stage_cands)
-            return []
-
-        current = state.where(F.col(PARTITION).isin(touched))
-        merged = upsert(current.select(*STATE_COLUMNS), cands.select(*STATE_COLUMNS)).select(*STATE_COLUMNS)
-        merged = _with_month(merged)
-        stage = storage.new_folder_in(self.output_dir, "staging")
-        storage.write_parquet(merged, stage, [PARTITION])
-        staged = self._read_state(stage)
-        self._write_tables(staged, months=touched)
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(
-            self.state_dir
-        )
-        live = {r[0] for r in staged.select(PARTITION).distinct().collect()}
-        for m in set(touched) - live:
-            storage.remove_own_folder(spark, f"{self.state_dir}/{PARTITION}={m}")
-        storage.remove_own_folder(spark, stage)
-        storage.remove_own_folder(spark, stage_cands)
-        return touched
-
-    def _write_tables(self, state_rows: DataFrame, months: list[str] | None) -> None:
-        """Rebuild the tables from ``state_rows``: all of them, or only the
-        partitions ``months``, which are removed and written again; the
-        tables are written together."""
-        snaps = state_snapshots(state_rows.select(*STATE_COLUMNS)).withColumn(
-            PARTITION, created_month(F.col("dat_hor_tran"))
-        )
-
-        def rewrite(name: str) -> None:
-            table = order_model.BUILDERS[name](snaps, carry=(PARTITION,))
-            path = f"{self.tables_dir}/{name}"
-            if months is None:
-                storage.write_parquet(table, path, [PARTITION])
-            else:
-                for m in months:
-                    storage.remove_own_folder(self.spark, f"{path}/{PARTITION}={m}")
-                table.write.mode("append").partitionBy(PARTITION).parquet(path)
-
-        with ThreadPoolExecutor(max_workers=len(PARTITIONED_TABLES)) as pool:
-            for job in [pool.submit(rewrite, name) for name in PARTITIONED_TABLES]:
+        """Commit the model of a stored state alone (missing or empty: no
+        orders), unless something is committed already."""
+        if self.months() is None:
+            self._write(_with_month(read_state_or_empty(self.spark, initial_state)), {}, set(), 0)
+
+    def apply(self, events: DataFrame, batch_id: int = 0) -> list[str]:
+        """Upsert ``events`` and commit; returns the months rewritten. Snapshots
+        that lose against the stored ones, or are stored already, rewrite nothing."""
+        months = self.months() or {}
+        state = self._state(months)
+        known = state.select(F.col(ORDER_KEY).alias("_key"), stored_order(F.col).alias("_stored"), F.col(PARTITION).alias("_old_month"))
+        given = _with_month(candidates(events))
+        won = given.join(known, F.col(ORDER_KEY) == F.col("_key"), "left").where(F.col("_key").isNull() | (stored_order(F.col) > F.col("_stored")))
+        work = storage.new_folder_in(self.output_dir, "winners")
+        try:
+            storage.write_parquet(won.drop("_key", "_stored"), work)
+            winners = self.spark.read.parquet(work)
+            changed = winners.select(F.explode(F.array(PARTITION, "_old_month")).alias("m")).where("m is not null").distinct()
+            touched = {r.m for r in changed.collect()}
+            if touched:
+                stay = state.where(F.col(PARTITION).isin(*touched)).join(winners.select(ORDER_KEY), ORDER_KEY, "left_anti")
+                self._write(stay.unionByName(winners.drop("_old_month")), months, touched, batch_id)
+        finally:
+            storage.remove_own_folder(self.spark, work)
+        return sorted(touched)
+
+    def _write(self, rows: DataFrame, months: dict[str, str], touched: set[str], batch_id: int) -> None:
+        """Write ``rows``, the whole content of the months ``touched``, with
+        their tables, and commit them beside the other ``months``."""
+        attempt = storage.new_folder_in("", f"{batch_id:012d}").lstrip("/")
+        folder = f"{self.output_dir}/{{}}/{ATTEMPT}={attempt}"
+        self._own.add(attempt)
+        storage.write_parquet(rows.hint("rebalance", F.col(PARTITION)), folder.format("state"), [PARTITION])
+        schema = _with_month(empty_state(self.spark)).schema
+        written = self.spark.read.schema(schema).parquet(folder.format("state"))
+        live = {r[0]: attempt for r in written.select(PARTITION).distinct().collect()}
+        with ThreadPoolExecutor(max_workers=len(self.definitions)) as pool:
+            jobs = {
+                pool.submit(storage.write_parquet, self._define(name, written), folder.format(f"tables/{name}"), [PARTITION]): name
+                for name in self.definitions
+            }
+            for job in as_completed(jobs):
                 job.result()
-
-
-def month_rewrite(
-    spark: SparkSession, events: DataFrame, initial_state: str | None, output_dir: str
-) -> dict[str, str]:
+                if self.on_table_written:
+                    self.on_table_written(jobs[job])
+        current = {m: a for m, a in months.items() if m not in touched} | live
+        storage.commit(self.spark, f"{self.output_dir}/_commits", batch_id, months=json.dumps(current))
+        # Readers of the commit before this one may still be at work, so its partitions go with the next one.
+        for gone in self._replaced:
+            for place in ["state", *[f"tables/{name}" for name in self.definitions]]:
+                storage.remove_own_folder(self.spark, f"{self.output_dir}/{place}/{gone}")
+        self._replaced = [f"{ATTEMPT}={months[m]}/{PARTITION}={m}" for m in touched if months.get(m) in self._own]
+
+
+def month_rewrite(spark: SparkSession, events: DataFrame, initial_state: str | None, output_dir: str) -> MonthPartitionedModel:
     """Build the model of the initial state alone, then apply ``events`` one
-    UTC arrival month at a time, rewriting only the creation months touched."""
+    UTC arrival month at a time, rewriting only the creation months they change."""
     model = MonthPartitionedModel(spark, output_dir)
     model.initialize(initial_state)
     arrival_month = utc_month(F.col("arrived_at"))
     months = [r[0] for r in events.select(arrival_month.alias("m")).distinct().orderBy("m").collect()]
-    for month in months:
-        model.apply(events.where(arrival_month == month))
-    return {name: f"{model.tables_dir}/{name}" for name in order_model.MODEL_TABLES}
+    for number, month in enumerate(months):
+        model.apply(events.where(arrival_month == month), number)
+    return model
 
 
 def order_model_month_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The final fact with its creation month after monthly incremental writes."""
     out = storage.new_folder(spark, "month-rewrite")
-    paths = month_rewrite(spark, order_events(spark, tables_dir), table_path(tables_dir, "order_state"), out)
-    fact = spark.read.parquet(paths["order_item"])
-    return fact.select(*[c for c in fact.columns if c != PARTITION], PARTITION)
+    return month_rewrite(spark, order_events(spark, tables_dir), table_path(tables_dir, "order_state"), out).table("order_item")

@@ -11,6 +11,7 @@ and partitionings and the fact links to its dimensions without joins.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -37,11 +38,16 @@ def delivery_address_key(order_id) -> F.Column:
     return stable_key(F.lit("delivery_address"), order_id)
 
 
-def shipment_key(order_id, shipment_code, position) -> F.Column:
-    """From the order and the shipment code, or from the position when the
-    code is null; both tagged so the two can never meet."""
-    part = F.coalesce(F.concat(F.lit("code:"), shipment_code), F.concat(F.lit("pos:"), position.cast("string")))
-    return stable_key(F.lit("shipment"), order_id, part)
+def shipment_key(order_id, shipment_codes, position) -> F.Column:
+    """From the order and the code of the shipment at ``position``, or from the
+    position when the code is null; both tagged so the two can never meet. A code
+    that earlier shipments of the order have gets their number as well."""
+    code = F.get(shipment_codes, position)
+    part = F.coalesce(F.concat(F.lit("code:"), code), F.concat(F.lit("pos:"), position.cast("string")))
+    earlier = F.size(F.filter(F.slice(shipment_codes, F.lit(1), position), lambda c: c == code))
+    return F.when(earlier > 0, stable_key(F.lit("shipment"), order_id, part, earlier)).otherwise(
+        stable_key(F.lit("shipment"), order_id, part)
+    )
 
 
 def item_shipment_key(shipment_id, position) -> F.Column:
@@ -147,10 +153,9 @@ def promotion(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 def shipments(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per shipment: order id, ``position``, ``shipment`` struct and
     the shipment's stable ``shipment_id``."""
-    s = unnest(snapshots, "list_envo", [F.col(ORDER_KEY).alias("order_id"), *carry], "shipment", "position")
-    return s.withColumn(
-        "shipment_id", shipment_key(F.col("order_id"), F.col("shipment")["cod_tipo_entg"], F.col("position"))
-    )
+    codes = F.col("list_envo")["cod_tipo_entg"].alias("_codes")
+    s = unnest(snapshots, "list_envo", [F.col(ORDER_KEY).alias("order_id"), *carry, codes], "shipment", "position")
+    return s.withColumn("shipment_id", shipment_key(F.col("order_id"), F.col("_codes"), F.col("position"))).drop("_codes")
 
 
 def shipment(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -213,7 +218,7 @@ def _shipped_items():
     order_id = F.col(ORDER_KEY)
 
     def per_shipment(s, sp):
-        sid = shipment_key(order_id, s["cod_tipo_entg"], sp)
+        sid = shipment_key(order_id, F.col("list_envo")["cod_tipo_entg"], sp)
         items = F.transform(
             s["list_item_envo"],
             lambda it, p: F.struct(
@@ -296,7 +301,7 @@ def order_item(snapshots: DataFrame, star_links: bool = False, carry: tuple[str,
     )
 
 
-def order_header(snapshots: DataFrame) -> DataFrame:
+def order_header(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """A user-defined order-level table: statuses, channel, store, customer,
     element counts and totals, one row per order."""
     return snapshots.select(
@@ -316,13 +321,15 @@ def order_header(snapshots: DataFrame) -> DataFrame:
         count_elements("list_prmo").alias("n_promotions"),
         F.col("objt_des_rsum")["vlr_totl_pedi"].alias("total"),
         F.col("objt_des_rsum")["vlr_fina_pedi"].alias("final_price"),
+        *carry,
     )
 
 
-def line_warehouse(snapshots: DataFrame) -> DataFrame:
+def line_warehouse(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per warehouse allocation of each order line (two-level unnest)."""
     ln = F.col("line")
-    w = lines(snapshots).select(
+    w = lines(snapshots, *carry).select(
+        *carry,
         "order_id",
         "line_no",
         ln["cod_vrne_prod"].alias("sku"),
@@ -337,6 +344,24 @@ def line_warehouse(snapshots: DataFrame) -> DataFrame:
         "seller_id",
         F.col("wh")["cod_loja_vend"].alias("warehouse_id"),
         F.col("wh")["qtd_loja_item"].alias("quantity"),
+        *carry,
+    )
+
+
+def invoice(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """A user-defined invoice register: one row per shipment with an invoice
+    number; an invoice over several shipments has several rows."""
+    s = F.col("shipment")
+    bill = s["objt_carg_fatm"]
+    every = unnest(snapshots, "list_envo", [F.col(ORDER_KEY).alias("order_id"), *carry], "shipment", "shipment_position")
+    return every.where(bill["cod_nota_fisc"].isNotNull()).select(
+        "order_id",
+        "shipment_position",
+        s["cod_venr"].alias("seller_id"),
+        bill["cod_nota_fisc"].alias("billing_number"),
+        bill["cod_srie"].alias("billing_serial"),
+        parse_instant(bill["dat_emis_nail"]).alias("issued_at"),
+        *carry,
     )
 
 
@@ -353,11 +378,17 @@ BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def build(
-    snapshots: DataFrame, extra: dict[str, Callable[[DataFrame], DataFrame]] | None = None
-) -> dict[str, DataFrame]:
-    """All model tables from one snapshot frame; ``extra`` adds user-defined
-    tables (any ``DataFrame -> DataFrame`` over snapshots)."""
-    builders = dict(BUILDERS)
-    builders.update(extra or {})
-    return {name: fn(snapshots) for name, fn in builders.items()}
+def definitions(user_tables: dict[str, Callable[..., DataFrame]] | None = None) -> dict[str, Callable[..., DataFrame]]:
+    """The eight tables and the user's own by name. A definition is a function
+    of a snapshot frame that returns the table. In a model kept by month it also
+    takes ``carry``, names of columns of the order to pass on to its rows, as the
+    functions of this module do. Names are plain, and the eight are taken."""
+    for name in user_tables or ():
+        if name in BUILDERS or not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
+            raise ValueError(f"a user-defined table cannot be named {name!r}")
+    return BUILDERS | (user_tables or {})
+
+
+def build(snapshots: DataFrame, extra: dict[str, Callable[..., DataFrame]] | None = None) -> dict[str, DataFrame]:
+    """All model tables and the user-defined ones in ``extra`` from one snapshot frame."""
+    return {name: define(snapshots) for name, define in definitions(extra).items()}

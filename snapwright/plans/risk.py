@@ -27,7 +27,7 @@ CATEGORICAL = ["store", "client_app", "customer_type", "state"]
 NUMERIC = ["n_lines", "total", "has_promotion", "customer_rate"]
 
 
-def _category(c: F.Column) -> F.Column:
+def category(c: F.Column) -> F.Column:
     """A category value; null and empty text become one placeholder level."""
     return F.when(c.isNull() | (c == ""), F.lit("(none)")).otherwise(c)
 
@@ -40,10 +40,10 @@ def first_snapshots(events: DataFrame) -> DataFrame:
 def order_features(events: DataFrame) -> DataFrame:
     first = first_snapshots(events).select(
         F.col(ORDER_KEY).alias("order_id"),
-        _category(F.col("idt_loja")).alias("store"),
-        _category(F.col("cod_idef_clie")).alias("client_app"),
-        _category(F.col("objt_clie")["cod_tipo_pess"]).alias("customer_type"),
-        _category(F.col("objt_ende_entg_pedi")["sig_uf"]).alias("state"),
+        category(F.col("idt_loja")).alias("store"),
+        category(F.col("cod_idef_clie")).alias("client_app"),
+        category(F.col("objt_clie")["cod_tipo_pess"]).alias("customer_type"),
+        category(F.col("objt_ende_entg_pedi")["sig_uf"]).alias("state"),
         F.col("objt_clie")["cod_rfrc_clie"].alias("customer_id"),
         F.coalesce(F.size("list_item_pedi"), F.lit(0)).cast("double").alias("n_lines"),
         F.coalesce(F.col("objt_des_rsum")["vlr_totl_pedi"], F.lit(0.0)).alias("total"),

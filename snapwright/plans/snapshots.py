@@ -22,6 +22,7 @@ from snapwright.sources.tables import order_events, order_state
 
 # DuckDB reference SQL: the current snapshot of each order, by event time,
 # integer version (absent lowest), arrival and file name.
+INSTANT_REGEX = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}(Z|[+-][0-9]{2}:[0-9]{2})"
 CURRENT_ORDERS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (

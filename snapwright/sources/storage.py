@@ -21,6 +21,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def work_root(spark: SparkSession) -> str:
@@ -66,13 +67,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def read_parquet_or_none(spark: SparkSession, path: str | None) -> DataFrame | None:
-    """The Parquet data at ``path``, or None when the path is missing or empty.
-    Any other failure to read it is raised."""
+def read_parquet_or_none(spark: SparkSession, path: str | None, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet data at ``path`` (in ``schema`` if given), or None when the
+    path is missing or empty. Any other failure to read it is raised."""
     if not path:
         return None
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as failure:
         if failure.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
@@ -100,6 +101,15 @@ def commit(spark: SparkSession, log_dir: str, batch_id: int, **paths: str) -> No
     )
 
 
+def newest_commit(spark: SparkSession, output_dir: str) -> dict | None:
+    """The newest row of the commit log under ``output_dir``, if any."""
+    log = read_parquet_or_none(spark, f"{output_dir}/_commits")
+    if log is None:
+        return None
+    rows = log.orderBy(F.col("committed_at").desc(), F.col("batch_id").desc()).limit(1).collect()
+    return rows[0].asDict() if rows else None
+
+
 _BUCKETED = re.compile(r"_b(\d+)$")
 
 

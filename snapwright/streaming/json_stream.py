@@ -20,10 +20,13 @@ from snapwright.sources.json_files import accepted_of, parse_files, rejected_of
 from snapwright.streaming.landing import start
 
 
-def landing_files(reader, landing_dir: str) -> DataFrame:
+def landing_files(reader, landing_dir: str, bundled: bool = False) -> DataFrame:
     """File name, modification time (as arrival) and whole text of every
     file under ``landing_dir``; ``reader`` is ``spark.read`` or a configured
-    ``spark.readStream``."""
+    ``spark.readStream``. With ``bundled`` the folder holds Parquet files with
+    many landing files each, as ``file_name``, ``arrived_at`` and ``content``."""
+    if bundled:
+        return reader.schema("file_name string, arrived_at timestamp, content string").parquet(landing_dir)
     return (
         reader.format("text")
         .option("wholetext", "true")
@@ -36,9 +39,10 @@ def landing_files(reader, landing_dir: str) -> DataFrame:
     )
 
 
-def json_model_batch_function(output_dir: str, initial_state: str | None, by_month: bool = False):
-    """The ``foreachBatch`` function: quarantine, then upsert and commit (or,
-    ``by_month``, rewrite only the creation months the batch touches)."""
+def json_model_batch_function(output_dir: str, initial_state: str | None, by_month: bool = True):
+    """The ``foreachBatch`` function: quarantine, then upsert and rewrite the
+    creation months that changed (without ``by_month``, commit a whole copy)."""
+    models: list[MonthPartitionedModel] = []
 
     def apply(files: DataFrame, batch_id: int) -> None:
         spark = files.sparkSession
@@ -46,10 +50,10 @@ def json_model_batch_function(output_dir: str, initial_state: str | None, by_mon
         try:
             storage.write_parquet(rejected_of(parsed), f"{output_dir}/quarantine/batch_id={batch_id}")
             if by_month:
-                model = MonthPartitionedModel(spark, output_dir)
-                if not storage.is_complete(spark, model.state_dir):
-                    model.initialize(initial_state)
-                model.apply(accepted_of(parsed))
+                if not models:
+                    models.append(MonthPartitionedModel(spark, output_dir))
+                    models[0].initialize(initial_state)
+                models[0].apply(accepted_of(parsed), batch_id)
             else:
                 model_build.apply_and_commit(spark, accepted_of(parsed), output_dir, initial_state, batch_id)
         finally:
@@ -66,13 +70,15 @@ def start_json_model_stream(
     initial_state: str | None = None,
     max_files_per_trigger: int = 10,
     trigger_seconds: float | None = 30.0,
-    by_month: bool = False,
+    by_month: bool = True,
+    bundled: bool = False,
 ):
     """Start the model stream over raw JSON files; returns the ``StreamingQuery``.
-    ``by_month`` keeps state and tables partitioned by creation month."""
+    State and tables are partitioned by creation month, unless ``by_month`` is
+    false. ``bundled`` as in ``landing_files``."""
     reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (
-        landing_files(reader, landing_dir)
+        landing_files(reader, landing_dir, bundled)
         .writeStream.foreachBatch(json_model_batch_function(output_dir, initial_state, by_month))
         .option("checkpointLocation", checkpoint_dir)
     )

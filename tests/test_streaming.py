@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from snapwright.operators.latest import current_snapshots
 from snapwright.plans import model_build, month_rewrite, snapshots
+from snapwright.sources import storage
 from snapwright.streaming import model_stream, stateful
 
 FACT_KEY = ["order_id", "line_no"]
@@ -222,7 +223,7 @@ def test_bucketed_state_gives_the_same_model_and_shuffles_only_candidates(spark,
     )
     q.awaitTermination()
     assert _rows(model_stream.current_table(spark, out, "order_item")) == batch_fact
-    state_path = model_build.newest_commit(spark, out)["state"]
+    state_path = storage.newest_commit(spark, out)["state"]
     assert state_path.endswith("_b4")
     events = spark.read.parquet(f"{tables_dir}/order_events.parquet")
     cands = candidates(events).repartition(4, "txt_detl_idt_pedi_pgto")
