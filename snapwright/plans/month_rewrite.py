@@ -84,6 +84,7 @@ class MonthPartitionedModel:
         self.output_dir = output_dir.rstrip("/")
         self.definitions = order_model.definitions(user_tables)
         self.on_table_written = on_table_written
+        self._layout = _with_month(empty_state(spark)).schema
         self._own: set[str] = set()  # attempts that this object wrote
         self._replaced: list[str] = []  # partitions of them that the newest commit no longer needs
 
@@ -101,7 +102,7 @@ class MonthPartitionedModel:
         return stored.where(F.concat_ws("/", ATTEMPT, PARTITION).isin(current)).select(schema.names)
 
     def _state(self, months: dict[str, str]) -> DataFrame:
-        return self._read("state", _with_month(empty_state(self.spark)).schema, months)
+        return self._read("state", self._layout, months)
 
     def state(self) -> DataFrame:
         """The stored orders with their ``created_month``."""
@@ -112,7 +113,8 @@ class MonthPartitionedModel:
         distinct sellers over all months."""
         if name not in self.definitions:
             raise ValueError(f"no definition of table {name} was given")
-        table = self._read(f"tables/{name}", self._define(name, _with_month(empty_state(self.spark))).schema, self.months() or {})
+        empty = self._define(name, self.spark.createDataFrame([], self._layout))
+        table = self._read(f"tables/{name}", empty.schema, self.months() or {})
         return table.drop(PARTITION).distinct() if name == "seller" else table
 
     def _define(self, name: str, state: DataFrame) -> DataFrame:
@@ -153,14 +155,15 @@ class MonthPartitionedModel:
         folder = f"{self.output_dir}/{{}}/{ATTEMPT}={attempt}"
         self._own.add(attempt)
         storage.write_parquet(rows.hint("rebalance", F.col(PARTITION)), folder.format("state"), [PARTITION])
-        schema = _with_month(empty_state(self.spark)).schema
-        written = self.spark.read.schema(schema).parquet(folder.format("state"))
-        live = {r[0]: attempt for r in written.select(PARTITION).distinct().collect()}
-        with ThreadPoolExecutor(max_workers=len(self.definitions)) as pool:
-            jobs = {
-                pool.submit(storage.write_parquet, self._define(name, written), folder.format(f"tables/{name}"), [PARTITION]): name
-                for name in self.definitions
-            }
+        written = self.spark.read.schema(self._layout).parquet(folder.format("state"))
+
+        def write_table(name: str) -> None:
+            storage.write_parquet(self._define(name, written), folder.format(f"tables/{name}"), [PARTITION])
+
+        with ThreadPoolExecutor(max_workers=len(self.definitions) + 1) as pool:
+            found = pool.submit(written.select(PARTITION).distinct().collect)
+            jobs = {pool.submit(write_table, name): name for name in self.definitions}
+            live = {r[0]: attempt for r in found.result()}
             for job in as_completed(jobs):
                 job.result()
                 if self.on_table_written:

@@ -27,7 +27,15 @@ from snapwright.sources.json_files import parse_files, rejected_of
 from snapwright.sources.tables import event_files
 
 MAX_PARTS = 8
-LAYOUT = StructType.fromDDL("file_name string, arrived_at timestamp, order_id string, content string, part string, event_date date")
+LAYOUT = (
+    StructType()
+    .add("file_name", "string")
+    .add("arrived_at", "timestamp")
+    .add("order_id", "string")
+    .add("content", "string")
+    .add("part", "string")
+    .add("event_date", "date")
+)
 
 
 def _parts(spark: SparkSession, archive_dir: str) -> dict[str, list[str]]:

@@ -60,16 +60,15 @@ def test_model_stream_equals_batch(spark, landed, batch_fact, tmp_path, per_trig
     assert _rows(model_stream.current_table(spark, str(tmp_path / "out"), "order_item")) == batch_fact
 
 
-def test_month_partitioned_stream_equals_batch(spark, landed, batch_fact, tmp_path):
+def test_whole_copy_stream_equals_batch(spark, landed, batch_fact, tmp_path):
     tables_dir, landing = landed
     out = str(tmp_path / "out")
     q = model_stream.start_model_stream(
         spark, landing, out, str(tmp_path / "ckpt"), initial_state=f"{tables_dir}/order_state.parquet",
-        max_files_per_trigger=4, trigger_seconds=None, by_month=True,
+        max_files_per_trigger=4, trigger_seconds=None, by_month=False,
     )
     q.awaitTermination()
-    fact = month_rewrite.MonthPartitionedModel(spark, out).table("order_item").drop("created_month")
-    assert _rows(fact) == batch_fact
+    assert _rows(model_stream.current_table(spark, out, "order_item")) == batch_fact
     rejects = spark.read.parquet(f"{out}/rejects").select("file_name").distinct().count()
     assert rejects == snapshots.invalid_rows_of(spark.read.parquet(f"{tables_dir}/order_events.parquet")).count()
 
@@ -108,8 +107,7 @@ def test_rerun_over_written_state_changes_nothing(spark, landed, batch_fact, tmp
 def test_month_rewrite_equals_batch(spark, landed, batch_fact, tmp_path):
     tables_dir, _ = landed
     events = spark.read.parquet(f"{tables_dir}/order_events.parquet")
-    paths = month_rewrite.month_rewrite(spark, events, f"{tables_dir}/order_state.parquet", str(tmp_path / "m"))
-    fact = spark.read.parquet(paths["order_item"])
+    fact = month_rewrite.month_rewrite(spark, events, f"{tables_dir}/order_state.parquet", str(tmp_path / "m")).table("order_item")
     assert _rows(fact.drop("created_month")) == batch_fact
     assert fact.where(F.col("created_month").isNull()).count() == 0
     batch = model_build.build_model(spark, events, f"{tables_dir}/order_state.parquet", str(tmp_path / "b"))
@@ -179,22 +177,21 @@ def test_json_file_stream_equals_batch_over_the_same_files(spark, data_root, tmp
     ).awaitTermination()
     files = json_stream.landing_files(spark.read, str(landing))
     batch = model_build.build_model(spark, accepted_events(files), None, str(tmp_path / "batch"))
-    assert _rows(model_build.current_table(spark, out, "order_item")) == _rows(spark.read.parquet(batch.tables["order_item"]))
+    assert _rows(model_stream.current_table(spark, out, "order_item")) == _rows(spark.read.parquet(batch.tables["order_item"]))
     quarantined = json_stream.quarantine(spark, out).count()
     assert quarantined + accepted_events(files).count() == len(rows)
-    by_month = str(tmp_path / "by_month")
+    whole = str(tmp_path / "whole")
     json_stream.start_json_model_stream(
-        spark, str(landing), by_month, str(tmp_path / "ckpt2"), None, 15, None, by_month=True
+        spark, str(landing), whole, str(tmp_path / "ckpt2"), None, 15, None, by_month=False
     ).awaitTermination()
-    fact = month_rewrite.MonthPartitionedModel(spark, by_month).table("order_item").drop("created_month")
-    assert _rows(fact) == _rows(spark.read.parquet(batch.tables["order_item"]))
+    assert _rows(model_stream.current_table(spark, whole, "order_item")) == _rows(spark.read.parquet(batch.tables["order_item"]))
 
 
 def test_model_stream_keeps_a_bounded_number_of_copies(spark, landed, batch_fact, tmp_path):
     tables_dir, landing = landed
     out = str(tmp_path / "out")
     model_stream.start_model_stream(
-        spark, landing, out, str(tmp_path / "ckpt"), f"{tables_dir}/order_state.parquet", 2, None
+        spark, landing, out, str(tmp_path / "ckpt"), f"{tables_dir}/order_state.parquet", 2, None, by_month=False
     ).awaitTermination()
     assert len(os.listdir(f"{out}/batches")) == 2
     assert _rows(model_stream.current_table(spark, out, "order_item")) == batch_fact
