@@ -6,6 +6,7 @@ so each declared rule becomes a Spark job that counts its violations.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from snapwright.plans import order_model
 from snapwright.plans.current import current_orders
 from snapwright.sources import storage
+from snapwright.sources.tables import order_events
 
 # Declared columns of the eight tables, in declared order. Keys derived from
 # content are text; warehouse ids are a list; event dates are instants.
@@ -156,12 +158,11 @@ def primary_key_audit(tables: dict[str, DataFrame], key: str = "id") -> DataFram
 
 def not_null_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows and nulls of every declared required column."""
-    parts = [
-        tables[t].agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col(c).isNull()).alias("n_nulls")).select(
-            F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "n_rows", "n_nulls"
-        )
-        for t, c in REQUIRED_COLUMNS
-    ]
+    parts = []
+    for t in dict.fromkeys(t for t, _ in REQUIRED_COLUMNS):  # one scan for all columns of a table
+        nulls = [F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("n_nulls")) for x, c in REQUIRED_COLUMNS if x == t]
+        counted = tables[t].agg(F.count(F.lit(1)).alias("n_rows"), F.array(*nulls).alias("c")).select("n_rows", F.inline("c"))
+        parts.append(counted.select(F.lit(t).alias("table_name"), "column_name", "n_rows", "n_nulls"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -169,12 +170,16 @@ def foreign_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Per declared foreign key: non-null child values and those with no parent."""
     parts = []
     for child, column, parent in FOREIGN_KEYS:
-        values = tables[child].where(F.col(column).isNotNull()).select(F.col(column).alias("v"))
+        # Counted first, so a value on a great many rows is one row of the join.
+        values = tables[child].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
         parents = tables[parent].where(F.col("id").isNotNull()).select(F.col("id").alias("v")).distinct()
         parents = parents.withColumn("found", F.lit(True))
         parts.append(
             values.join(parents, "v", "left")
-            .agg(F.count(F.lit(1)).alias("n_checked"), F.count_if(F.col("found").isNull()).alias("n_orphans"))
+            .agg(
+                F.coalesce(F.sum("n"), F.lit(0)).alias("n_checked"),
+                F.coalesce(F.sum(F.when(F.col("found").isNull(), F.col("n"))), F.lit(0)).alias("n_orphans"),
+            )
             .select(
                 F.lit(child).alias("child_table"),
                 F.lit(column).alias("child_column"),
@@ -223,21 +228,19 @@ def _same_path(a: str | None, b: str) -> bool:
     return a is not None and a.removeprefix("file:").rstrip("/") == b.removeprefix("file:").rstrip("/")
 
 
-def register_model(spark: SparkSession, table_paths: dict[str, str], database: str | None = None) -> list[str]:
-    """Register written tables under their names over their files.
-    Idempotent: an existing registration is kept, re-pointed when its files
-    moved, and refreshed; nothing is ever registered twice."""
-    names = []
+def register_model(spark: SparkSession, table_paths: dict[str, str], database: str = "order_model") -> list[str]:
+    """Register written tables under their names in ``database``, which is
+    created if it is missing. A table that is registered over the same files
+    already stays as it is, so a second run changes nothing. A name that belongs
+    to other files is an error, and nothing is registered then."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    new = {f"{database}.{name}": path for name, path in table_paths.items() if not spark.catalog.tableExists(f"{database}.{name}")}
     for name, path in table_paths.items():
-        full = f"{database}.{name}" if database else name
-        if spark.catalog.tableExists(full):
-            if not _same_path(_location(spark, full), path):
-                spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
-            spark.sql(f"REFRESH TABLE {full}")
-        else:
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION '{path}'")
-        names.append(full)
-    return names
+        if f"{database}.{name}" not in new and not _same_path(_location(spark, f"{database}.{name}"), path):
+            raise ValueError(f"{database}.{name} is a table over other files")
+    for full, path in new.items():
+        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
+    return [f"{database}.{name}" for name in table_paths]
 
 
 def registered_tables_report(spark: SparkSession, names: list[str]) -> DataFrame:
@@ -252,10 +255,16 @@ def registered_tables_report(spark: SparkSession, names: list[str]) -> DataFrame
 
 
 def model_catalog_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the eight tables, register them by name, report them through the catalog."""
-    folder = storage.new_folder(spark, "model-catalog")
-    paths = {}
-    for name, table in model_from_events(spark, tables_dir).items():
-        paths[name] = f"{folder}/{name}"
-        storage.write_parquet(table, paths[name])
-    return registered_tables_report(spark, register_model(spark, paths))
+    """Write the eight tables, register them by name, report them through the
+    catalog. Each version of the events has a folder and a database of its own,
+    named after it; one that is complete is neither written nor registered again."""
+    seen = order_events(spark, tables_dir).select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_modification_time").alias("t"))
+    files = sorted(map(str, seen.distinct().collect()))
+    version = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+    folder = f"{storage.work_root(spark)}/model-{version}"
+    paths = {name: f"{folder}/{name}" for name in order_model.MODEL_TABLES}
+    missing = [name for name, path in paths.items() if not storage.is_complete(spark, path)]
+    tables = model_from_events(spark, tables_dir) if missing else {}
+    for name in missing:
+        storage.write_parquet(tables[name], paths[name])
+    return registered_tables_report(spark, register_model(spark, paths, f"order_model_{version}"))

@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 from snapwright.functions.ordering import SNAPSHOT_ORDER
 from snapwright.operators.latest import current_snapshots, latest_per_key, valid_snapshots
 from snapwright.schema import ORDER_KEY
+from snapwright.sources import storage
 from snapwright.sources.tables import order_events
 
 CATEGORICAL = ["store", "client_app", "customer_type", "state"]
+#: Parts of the training orders for the customers' rates.
+FOLDS = 5
 NUMERIC = ["n_lines", "total", "has_promotion", "customer_rate"]
 
 
@@ -59,21 +62,25 @@ def order_features(events: DataFrame) -> DataFrame:
 
 
 def _with_customer_rate(rows: DataFrame, prior_weight: float = 5.0) -> DataFrame:
-    """Smoothed cancellation rate of the customer's training orders, leaving
-    the order itself out so training rows do not see their own label."""
+    """Smoothed cancellation rate of the customer's other training orders. They
+    are dealt into folds, and an order to learn from sees only other folds, so
+    its rate doesn't tell its own label."""
+    rows = rows.withColumn("fold", F.when(~F.col("held_out"), F.pmod(F.xxhash64("order_id"), F.lit(FOLDS))).otherwise(-1))
     train = rows.where(~F.col("held_out"))
-    overall = train.agg(F.avg("label")).collect()[0][0] or 0.0
-    per_customer = train.groupBy("customer_id").agg(F.sum("label").alias("k"), F.count(F.lit(1)).alias("m"))
-    own = F.when(~F.col("held_out"), F.col("label")).otherwise(F.lit(0))
-    own_n = F.when(~F.col("held_out"), F.lit(1)).otherwise(F.lit(0))
-    k = F.coalesce(F.col("k"), F.lit(0)) - own
-    m = F.coalesce(F.col("m"), F.lit(0)) - own_n
-    rate = (k + F.lit(prior_weight * overall)) / (m + F.lit(prior_weight))
-    return rows.join(per_customer, "customer_id", "left").withColumn("customer_rate", rate.cast("double"))
+    overall = train.agg(F.avg("label")).first()[0] or 0.0
+    per_fold = train.groupBy("customer_id", "fold").agg(F.sum("label").alias("k"), F.count(F.lit(1)).alias("m"))
+    per_customer = per_fold.groupBy("customer_id").agg(F.sum("k").alias("all_k"), F.sum("m").alias("all_m"))
+    seen = rows.join(per_customer, "customer_id", "left").join(per_fold, ["customer_id", "fold"], "left")
+    k, m = (F.coalesce(f"all_{c}", F.lit(0)) - F.coalesce(c, F.lit(0)) for c in ("k", "m"))
+    return seen.withColumn("customer_rate", ((k + F.lit(prior_weight * overall)) / (m + F.lit(prior_weight))).cast("double"))
 
 
 def cancellation_risk(events: DataFrame) -> DataFrame:
-    rows = _with_customer_rate(order_features(events))
+    spark = events.sparkSession
+    folder = storage.new_folder(spark, "risk-features")  # written once; every step of the training reads them
+    storage.write_parquet(order_features(events), f"{folder}/orders")
+    storage.write_parquet(_with_customer_rate(spark.read.parquet(f"{folder}/orders")), f"{folder}/rated")
+    rows = spark.read.parquet(f"{folder}/rated")
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
                             handleInvalid="keep")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from snapwright.operators.latest import current_snapshots
@@ -60,3 +61,29 @@ def test_catalog_registration_is_idempotent(spark, small_dir, scratch):
     counts = {r["table_name"]: r["n_rows"] for r in again.collect()}
     assert counts["order_item"] == tables["order_item"].count()
     assert len(spark.catalog.listTables("audit_test")) == 8
+    with pytest.raises(ValueError):
+        declared_model.register_model(spark, {"item": f"{scratch}/customer"}, "audit_test")
+    assert spark.table("audit_test.item").columns == tables["item"].columns
+
+
+def test_registering_the_same_events_twice_changes_nothing(spark, small_dir):
+    first = declared_model.model_catalog_registration(spark, small_dir).collect()
+    databases = spark.catalog.listDatabases()
+    assert declared_model.model_catalog_registration(spark, small_dir).collect() == first and len(first) == 8
+    assert spark.catalog.listDatabases() == databases
+
+
+def test_audits_count_planted_nulls_and_failed_casts(spark, small_dir):
+    tables = _tables(spark, small_dir)
+    table, column = declared_model.REQUIRED_COLUMNS[0]
+    before = {(r.table_name, r.column_name): r for r in declared_model.not_null_audit(tables).collect()}
+    assert len(before) == len(declared_model.REQUIRED_COLUMNS)
+    assert all(r.n_nulls == tables[t].where(F.col(c).isNull()).count() for (t, c), r in before.items())
+    nothing = dict(tables) | {table: tables[table].withColumn(column, F.lit(None))}
+    after = {(r.table_name, r.column_name): r for r in declared_model.not_null_audit(nothing).collect()}
+    assert after[table, column].n_nulls == after[table, column].n_rows == tables[table].count()
+    # Made-up prices that are no numbers.
+    wrong = dict(tables) | {"item": tables["item"].withColumn("price", F.lit("dear"))}
+    report = {(r.table_name, r.column_name): r for r in declared_model.conform_report(wrong).collect()}
+    assert report["item", "price"].n_failed_casts == report["item", "price"].n_nulls == tables["item"].count()
+    assert report["item", "name"].n_failed_casts == 0
