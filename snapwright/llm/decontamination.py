@@ -31,21 +31,16 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[ \t-\r]+"), "")
 
 
-def _seeds(hashes: Column) -> Column:
-    """Hashes of all windows under the first mask, then under the second."""
-    starts = F.sequence(F.lit(0), F.array_size(hashes) - SPAN)
-
-    def under(number: int) -> Column:
-        return F.transform(starts, lambda i: F.xxhash64(F.lit(number), *[F.get(hashes, i + place) for place in MASKS[number]]))
-
-    return F.when(F.array_size(hashes) >= SPAN, F.concat(*map(under, range(len(MASKS)))))
-
-
-def _seeded(texts: DataFrame, key: str, words: str) -> DataFrame:
-    """A row for each window and mask: ``key``, ``words``, the window's ``<key>_at`` and ``seed``."""
-    hashed = texts.select(key, _words(F.col("text")).alias(words)).withColumn("hashes", F.transform(words, lambda w: F.xxhash64(w)))
-    rows = hashed.select(key, words, F.posexplode(_seeds(F.col("hashes"))).alias("n", "seed"))
-    return rows.select(key, words, "seed", (F.col("n") % (F.array_size(words) - SPAN + 1)).alias(f"{key}_at"))
+def _seeded(texts: DataFrame, key: str) -> DataFrame:
+    """A row for each window and mask: the columns of ``texts``, the window's
+    place ``<key>_at`` and its ``seed``."""
+    hashed = texts.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    starts = F.when(F.array_size("hashes") >= SPAN, F.sequence(F.lit(0), F.array_size("hashes") - SPAN))
+    # One row per window, so that seeds are hashed by generated code and not element by element of an array.
+    windows = hashed.withColumn(f"{key}_at", F.explode(starts))
+    places = [[F.get("hashes", F.col(f"{key}_at") + place) for place in mask] for mask in MASKS]
+    seeds = F.array(*[F.xxhash64(F.lit(number), *own) for number, own in enumerate(places)])
+    return windows.withColumn("seed", F.explode(seeds)).drop("hashes")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -56,16 +51,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``item_id``, ``n_equal`` (most equal words in such a
     window) and ``first_word`` (where the first one starts in the text). Items
     of 12 words must match in 11; shorter ones and null texts match nothing.
-    Repeated items each match. Empty tables give no rows; other columns are
-    ignored.
+    Rows that repeat a ``doc_id`` or an ``item_id`` count as one, and texts
+    without a ``doc_id`` are left out. Empty tables give no rows; other columns
+    are ignored.
     """
-    marks = _seeded(benchmark, "item_id", "item_words").where(F.array_size("item_words") >= SHORTEST)
-    texts = _seeded(docs, "doc_id", "words")
+    items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(F.array_size("words") >= SHORTEST)
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", _words(F.col("text")).alias("words"))
+    marks = _seeded(items, "item_id").select("seed", "item_id", "item_id_at")
     if marks.count() <= BROADCAST_SEEDS:
-        hits = texts.join(F.broadcast(marks), "seed")
-    else:
-        words = docs.select("doc_id", _words(F.col("text")).alias("words"))
-        hits = texts.drop("words").join(marks, "seed").join(words, "doc_id")
+        hits = _seeded(texts, "doc_id").join(F.broadcast(marks), "seed")
+    else:  # words don't travel with the seeds
+        hits = _seeded(texts, "doc_id").drop("words").join(marks, "seed").join(texts, "doc_id")
+    hits = hits.join(items.select(F.col("item_id").alias("of"), F.col("words").alias("item_words")), F.col("item_id").eqNullSafe(F.col("of")))
     first = F.greatest(F.col("item_id_at") + SPAN - WINDOW, F.lit(0))  # of the passages that hold the match
     last = F.greatest(F.least(F.col("item_id_at"), F.array_size("item_words") - WINDOW), F.lit(0))
     shift = F.col("doc_id_at") - F.col("item_id_at")
