@@ -34,9 +34,9 @@ WINDOW = 13
 #: Words in the gram by which windows are dealt out.
 GRAM = 5
 #: Text whose windows one task handles at a time.
-PART_BYTES = 12 << 20
+PART_BYTES = 8 << 20
 #: Text in a batch whose own repeats are settled at once.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 PATHS = "part int, docs binary, starts binary, lengths binary, settled binary, edges binary"
 SPANS = "doc_id bigint, start int, length int"
