@@ -26,6 +26,9 @@ from snapwright.operators.graph import linked_components
 THRESHOLD = 0.95
 #: Share of the pairs exactly at the threshold that must meet in some table.
 RECALL = 0.999
+#: Rotations that are fitted, and all that are tried; the recall is met long before the last.
+FITTED_ROTATIONS = 24
+MAX_ROTATIONS = 400
 #: Vectors to fit rotations on.
 FIT_VECTORS = 10_000
 #: Vectors that a bucket holds on average, about.
@@ -36,9 +39,10 @@ BLOCK = 2048
 
 @dataclass
 class HashTables:
-    """Keys of vectors: for each rotation, the signs after it, in parts of ``bits``."""
+    """Keys of vectors: for each rotation, the signs after it, in parts of
+    ``bits``; the mean that belongs to it is taken off first."""
 
-    mean: np.ndarray
+    means: list[np.ndarray]
     rotations: list[np.ndarray]
     bits: int
     tables: int
@@ -46,8 +50,8 @@ class HashTables:
     def keys(self, unit: np.ndarray) -> np.ndarray:
         weights = 1 << np.arange(self.bits)
         found = []
-        for rotation in self.rotations:
-            signs = (unit - self.mean) @ rotation > 0
+        for mean, rotation in zip(self.means, self.rotations):
+            signs = (unit - mean) @ rotation > 0
             for at in range(0, signs.shape[1] - self.bits + 1, self.bits):
                 found.append(signs[:, at : at + self.bits] @ weights)
         return np.stack(found[: self.tables], axis=1).astype(np.int32)
@@ -74,29 +78,40 @@ def fit_tables(unit: np.ndarray, n_vectors: int, threshold: float = THRESHOLD, r
     away -= (away * probe).sum(axis=1, keepdims=True) * probe
     length = np.linalg.norm(away, axis=1, keepdims=True)
     moved = threshold * probe + np.sqrt(1 - threshold**2) * away / np.where(length > 0, length, 1)
-    tables = HashTables(mean, [], bits, 0)
-    while True:
-        tables.rotations.append(_rotation(unit - mean, rng))
+    tables = HashTables([], [], bits, 0)
+    # Where the sample has little spread, fitted axes say nothing about its neighbours; later rotations are drawn.
+    fitted = FITTED_ROTATIONS if np.abs(unit - mean).max() > 1e-9 else 0
+    for number in range(MAX_ROTATIONS):
+        if number < fitted:
+            tables.means.append(mean)
+            tables.rotations.append(_rotation(unit - mean, rng))
+        else:
+            tables.means.append(np.zeros(dims))
+            tables.rotations.append(np.linalg.qr(rng.standard_normal((dims, dims)))[0])
         tables.tables = len(tables.rotations) * (dims // bits)
         met = np.cumsum(tables.keys(probe) == tables.keys(moved), axis=1).clip(max=1).mean(axis=0)
         if dims < 2 or met[-1] >= recall:
             tables.tables = int(np.argmax(met >= recall)) + 1 if dims > 1 else 1
-            return tables
-
-
-def _unit(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors in double precision, and which rows have one."""
-    rows = [np.array(x.values.to_numpy(zero_copy_only=False), float) if x.is_valid else np.zeros(0) for x in column]
-    norms = np.array([np.linalg.norm(r) if len(r) else 0.0 for r in rows])
+            break
+    return tables
+
+
+def _unit(column: pa.Array, dims: int) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors of ``dims`` components in double precision, and which rows
+    have one. Shorter vectors end in zeros."""
+    rows = np.zeros((len(column), dims))
+    for row, x in zip(rows, column):
+        if x.is_valid:
+            row[: len(x.values)] = x.values.to_numpy(zero_copy_only=False)
+    norms = np.linalg.norm(rows, axis=1)
     good = np.isfinite(norms) & (norms > 0)
-    units = [r / n for r, n, g in zip(rows, norms, good) if g]
-    return (np.stack(units) if units else np.zeros((0, 0))), good
+    return rows[good] / norms[good, None], good
 
 
-def _keyed(tables: HashTables):
+def _keyed(tables: HashTables, dims: int):
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unit, good = _unit(batch.column("embedding"))
+            unit, good = _unit(batch.column("embedding"), dims)
             if len(unit):
                 keys = tables.keys(unit)
                 ids = batch.column("vec_id").filter(pa.array(good))
@@ -143,20 +158,21 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
     Returns ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (least id reachable) and ``kept``. Vectors that are null,
     empty, zero or hold null or non-finite values are linked with nothing;
-    equal vectors are linked. All vectors must have the same length. An empty
-    table gives no rows; other columns are ignored.
+    equal vectors are linked. Vectors shorter than the longest end in zeros.
+    Rows that repeat a ``vec_id`` are vectors of their own whose links are added
+    up. An empty table gives no rows; other columns are ignored.
     """
     given = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    n_vectors = given.count()
+    n_vectors, dims = given.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("embedding")), F.lit(0))).first()
     none = given.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     drawn = given.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < 1_000_000 * FIT_VECTORS / max(1, n_vectors))
-    sample, _ = _unit(drawn.toArrow().column("embedding").combine_chunks())
+    sample, _ = _unit(drawn.toArrow().column("embedding").combine_chunks(), dims)
     if not len(sample):
-        sample, _ = _unit(given.where(F.size("embedding") > 0).limit(FIT_VECTORS).toArrow().column("embedding").combine_chunks())
+        sample, _ = _unit(given.where(F.size("embedding") > 0).limit(FIT_VECTORS).toArrow().column("embedding").combine_chunks(), dims)
     if not len(sample):
         return none
     tables = fit_tables(sample, n_vectors, threshold)
-    keyed = stored(given.mapInArrow(_keyed(tables), "vec_id bigint, keys binary, unit binary, all_keys array<int>"), "vector-keys")
+    keyed = stored(given.mapInArrow(_keyed(tables, dims), "vec_id bigint, keys binary, unit binary, all_keys array<int>"), "vector-keys")
     entries = keyed.select("vec_id", "keys", "unit", F.posexplode("all_keys").alias("table", "key"))
     full = keyed.select(F.posexplode("all_keys").alias("table", "key")).groupBy("table", "key").agg(F.count(F.lit(1)).alias("n"))
     n_blocks = F.ceil(F.col("n") / BLOCK).cast("int")

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from snapwright.llm.embeddings import near_duplicate_vectors
+from snapwright.llm.embeddings import MAX_ROTATIONS, fit_tables, near_duplicate_vectors
 
 
 def test_links_equal_all_pairs(spark, monkeypatch):
@@ -32,3 +32,25 @@ def test_tables_without_any_usable_vector(spark):
     frame = spark.createDataFrame([(1, None), (2, [0.0])], "vec_id bigint, embedding array<double>")
     assert [r.n_links for r in near_duplicate_vectors(frame).collect()] == [0, 0]
     assert near_duplicate_vectors(frame.limit(0)).count() == 0
+
+
+def links(spark, vectors):
+    frame = spark.createDataFrame(vectors, "vec_id bigint, embedding array<double>")
+    return sorted((r.vec_id, r.n_links, r.component_id) for r in near_duplicate_vectors(frame).collect())
+
+
+def test_samples_without_spread(spark):
+    assert links(spark, [(7, [1.0, 2.0])]) == [(7, 0, 7)]
+    assert links(spark, [(i, [1.0, 2.0, 3.0]) for i in range(50)]) == [(i, 49, 0) for i in range(50)]
+
+
+def test_vectors_of_two_lengths_and_repeated_ids(spark):
+    assert links(spark, [(1, [1.0, 0.0, 0.0]), (2, [2.0]), (3, [0.0, 1.0]), (4, [])]) == [(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 0, 4)]
+    assert links(spark, [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0])]) == [(1, 2, 1), (1, 2, 1), (2, 0, 2)]
+
+
+def test_the_search_for_rotations_ends():
+    line = np.stack([np.linspace(0.1, 1, 500), np.ones(500)], axis=1)
+    for sample in (np.eye(1, 64), np.eye(2, 64), np.repeat(np.eye(1, 64), 500, axis=0), line):
+        tables = fit_tables(sample / np.linalg.norm(sample, axis=1, keepdims=True), 10**7)
+        assert len(tables.rotations) < MAX_ROTATIONS
