@@ -62,6 +62,10 @@ def features(presence: np.ndarray) -> np.ndarray:
     return (blocks / norm).reshape(len(presence), -1)
 
 
+#: Characters from which on a text is long enough to judge its language.
+JUDGED_CHARS = 200
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -87,7 +91,8 @@ def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, l
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     share = usable.groupBy("lang").agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("share"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1_000_000)) / 1_000_000
-    drawn = usable.join(share, "lang").where(draw < F.col("share")).select("text", "lang")
+    # The model has weights for every language, so their shares are small; sent around, they leave the texts in place.
+    drawn = usable.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("text", "lang")
     rows = drawn.mapInArrow(_presence_rows, "lang string, bits binary").orderBy(F.xxhash64("bits"), "lang").toPandas()
     languages = sorted(rows.lang.unique())
     if not languages:
@@ -135,6 +140,37 @@ def held_out() -> F.Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
 
+def in_known_language(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of the texts of ``docs`` (``doc_id``, ``text``,
+    ``lang``) that are in one of the languages the labelled ones are in.
+
+    A text goes if it scores less than half of what 19 in 20 labelled texts of
+    its language reach that were kept from learning. One that reaches all of it
+    in another language than its ``lang`` gets that language, and those without
+    a ``lang`` get the one found. Texts under ``JUDGED_CHARS`` characters are not
+    judged. Null texts and texts without a letter go; without any labels all
+    others stay. Of rows that repeat a ``doc_id`` one stays. An empty table gives
+    no rows."""
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    model = fit_languages(docs.where(~held_out()))
+    if not model.languages:
+        return lettered.select(keep).dropDuplicates(["doc_id"])
+    judged = F.char_length("text") >= JUDGED_CHARS
+    known = lettered.where(held_out() & judged & F.col("lang").isin(model.languages))
+    usual = predict_languages(known, model, ["lang"]).groupBy("lang").agg(F.percentile_approx("score", 0.05).alias("usual"))
+    reached = dict(map(tuple, usual.collect()))
+    scores = F.create_map(*[x for lang in model.languages for x in (F.lit(lang), F.lit(reached.get(lang)).cast("double"))])
+    found = predict_languages(lettered, model, list(dict.fromkeys([*keep, "doc_id", "text", "lang"])))
+    own = F.coalesce("lang", "lang_pred")
+    sure = judged & (F.col("score") >= scores[F.col("lang_pred")])
+    return (
+        found.where(~F.coalesce(judged & (F.col("score") < scores[own] / 2), F.lit(False)))
+        .withColumn("lang", F.when(sure, F.col("lang_pred")).otherwise(own))
+        .select(keep)
+        .dropDuplicates(["doc_id"])
+    )
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")

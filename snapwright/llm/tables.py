@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapwright.sources.storage import new_folder
+from snapwright.sources.storage import new_folder, remove_own_folder
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -13,10 +16,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+_scopes: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove the folders that ``stored`` writes meanwhile; those taken out of
+    the list that this gives, in order of writing, stay."""
+    folders: list[str] = []
+    _scopes.append(folders)
+    try:
+        yield folders
+    finally:
+        _scopes.remove(folders)
+        for folder in folders:
+            remove_own_folder(spark, folder)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once below the shared work folder and read back, so that
     later steps neither repeat its work nor depend on lost executors."""
     path = new_folder(df.sparkSession, purpose)
+    if _scopes:
+        _scopes[-1].append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

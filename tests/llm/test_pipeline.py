@@ -1,5 +1,6 @@
 """The corpus pipeline on the small tables, stage by stage."""
 
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from snapwright.llm.language import held_out
 from snapwright.llm.tables import read_table, stored
+from snapwright.sources.storage import work_root
 
 
 def test_each_stage_takes_effect_and_keeps_the_rest(spark, medium_dir):
@@ -36,3 +38,16 @@ def test_language_is_judged_by_the_text(spark, medium_dir):
     assert sum(i < 10**9 for i in kept) >= 0.999 * lettered
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.identify_language(spark, unlabelled, medium_dir).count() == lettered
+
+
+def test_repeated_rows_and_empty_tables(spark, medium_dir, scratch):
+    docs = read_table(spark, medium_dir, "documents").limit(60)
+    docs.unionByName(docs).write.parquet(f"{scratch}/documents.parquet")
+    read_table(spark, medium_dir, "benchmark").write.parquet(f"{scratch}/benchmark.parquet")
+    before = os.listdir(work_root(spark).removeprefix("file:"))
+    pieces = corpus_pipeline.run(spark, scratch)
+    kept = pieces.groupBy("doc_id").agg(F.countDistinct("doc_tokens").alias("n"), F.sum("length").alias("tokens"), F.max("doc_tokens").alias("all")).collect()
+    assert kept and all(r.n == 1 and r.tokens == r["all"] for r in kept)
+    assert len(os.listdir(work_root(spark).removeprefix("file:"))) == len(before) + 1  # only the result is left
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0).select(corpus_pipeline.COLUMNS), medium_dir).isEmpty(), name
