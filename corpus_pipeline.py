@@ -11,43 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwright.llm.decontamination import contaminated
-from snapwright.llm.language import fit_languages, held_out, predict_languages
+from snapwright.llm.language import in_known_language
 from snapwright.llm.minhash import near_duplicates
 from snapwright.llm.packing import pack_documents
 from snapwright.llm.suffixes import remove_shared_passages
-from snapwright.llm.tables import read_table, stored
+from snapwright.llm.tables import read_table, stored, temporary_tables
 from snapwright.llm.tokens import BYTE_BPE, tokenizer_path
+from snapwright.sources.storage import remove_own_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-#: Characters from which on a text is long enough to judge its language.
-JUDGED_CHARS = 200
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in one of the languages that the labelled ones are in.
-
-    A text goes if it scores less than half of what 19 in 20 labelled texts of
-    its language reach that were kept from learning. One that reaches all of it
-    in another language than its ``lang`` gets that language, and those without
-    a ``lang`` get the one found. Short texts are not judged. Null texts and
-    texts without a letter go; without any labels all others stay."""
-    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
-    model = fit_languages(docs.where(~held_out()))
-    if not model.languages:
-        return lettered.select(COLUMNS)
-    judged = F.char_length("text") >= JUDGED_CHARS
-    known = lettered.where(held_out() & judged & F.col("lang").isin(model.languages))
-    usual = predict_languages(known, model, ["lang"]).groupBy("lang").agg(F.percentile_approx("score", 0.05).alias("usual"))
-    reached = dict(map(tuple, usual.collect()))
-    scores = F.create_map(*[x for lang in model.languages for x in (F.lit(lang), F.lit(reached.get(lang)).cast("double"))])
-    found = predict_languages(lettered, model, COLUMNS)
-    own = F.coalesce("lang", "lang_pred")
-    sure = judged & (F.col("score") >= scores[F.col("lang_pred")])
-    return (
-        found.where(~F.coalesce(judged & (F.col("score") < scores[own] / 2), F.lit(False)))
-        .withColumn("lang", F.when(sure, F.col("lang_pred")).otherwise(own))
-        .select(COLUMNS)
-    )
+    """Documents in one of the languages that the labelled ones are in. Wrong and
+    missing labels are set. Null texts and texts without a letter go, and of rows
+    that repeat a ``doc_id`` one stays. An empty table gives no rows, here and in
+    all later stages."""
+    return in_known_language(docs, COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -91,8 +71,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``."""
-    docs = read_table(spark, tables_dir, "documents")
+    """Apply all stages to ``documents``. What a stage wrote is removed once the
+    next one is done."""
+    docs, last = read_table(spark, tables_dir, "documents"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), "corpus-" + name.replace(" ", "-"))
+        with temporary_tables(spark) as folders:
+            docs = stored(stage(spark, docs, tables_dir), "corpus-" + name.replace(" ", "-"))
+            result = folders.pop()
+        if last:
+            remove_own_folder(spark, last)
+        last = result
     return docs
