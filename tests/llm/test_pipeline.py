@@ -44,10 +44,14 @@ def test_repeated_rows_and_empty_tables(spark, medium_dir, scratch):
     docs = read_table(spark, medium_dir, "documents").limit(60)
     docs.unionByName(docs).write.parquet(f"{scratch}/documents.parquet")
     read_table(spark, medium_dir, "benchmark").write.parquet(f"{scratch}/benchmark.parquet")
-    before = os.listdir(work_root(spark).removeprefix("file:"))
+
+    def tables():  # checkpoints of Spark itself go when it does
+        return {f for f in os.listdir(work_root(spark).removeprefix("file:")) if not f.startswith("rdd-")}
+
+    before = tables()
     pieces = corpus_pipeline.run(spark, scratch)
     kept = pieces.groupBy("doc_id").agg(F.countDistinct("doc_tokens").alias("n"), F.sum("length").alias("tokens"), F.max("doc_tokens").alias("all")).collect()
     assert kept and all(r.n == 1 and r.tokens == r["all"] for r in kept)
-    assert len(os.listdir(work_root(spark).removeprefix("file:"))) == len(before) + 1  # only the result is left
+    assert [f.startswith("corpus-packing") for f in tables() - before] == [True]
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0).select(corpus_pipeline.COLUMNS), medium_dir).isEmpty(), name
