@@ -149,12 +149,11 @@ def in_known_language(docs: DataFrame, keep: list[str]) -> DataFrame:
     in another language than its ``lang`` gets that language, and those without
     a ``lang`` get the one found. Texts under ``JUDGED_CHARS`` characters are not
     judged. Null texts and texts without a letter go; without any labels all
-    others stay. Of rows that repeat a ``doc_id`` one stays. An empty table gives
-    no rows."""
+    others stay. Repeated rows are judged alike. An empty table gives no rows."""
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     model = fit_languages(docs.where(~held_out()))
     if not model.languages:
-        return lettered.select(keep).dropDuplicates(["doc_id"])
+        return lettered.select(keep)
     judged = F.char_length("text") >= JUDGED_CHARS
     known = lettered.where(held_out() & judged & F.col("lang").isin(model.languages))
     usual = predict_languages(known, model, ["lang"]).groupBy("lang").agg(F.percentile_approx("score", 0.05).alias("usual"))
@@ -167,7 +166,6 @@ def in_known_language(docs: DataFrame, keep: list[str]) -> DataFrame:
         found.where(~F.coalesce(judged & (F.col("score") < scores[own] / 2), F.lit(False)))
         .withColumn("lang", F.when(sure, F.col("lang_pred")).otherwise(own))
         .select(keep)
-        .dropDuplicates(["doc_id"])
     )
 
 
