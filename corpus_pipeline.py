@@ -24,9 +24,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones are in. Wrong and
-    missing labels are set. Null texts and texts without a letter go, and of rows
-    that repeat a ``doc_id`` one stays. An empty table gives no rows, here and in
-    all later stages."""
+    missing labels are set. Null texts and texts without a letter go. An empty
+    table gives no rows, here and in all later stages."""
     return in_known_language(docs, COLUMNS)
 
 
@@ -51,9 +50,10 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages of the benchmark."""
+    """Documents without passages of the benchmark. Of rows that repeat a
+    ``doc_id`` one stays; the join has brought them together already."""
     found = contaminated(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(COLUMNS)
+    return docs.join(found, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
