@@ -16,7 +16,8 @@ one another are linked by that, however many they are. Where a list then still
 holds texts of different groups, those are compared in blocks, first by their
 sketches. A block returns only the links that join groups, so its result is never
 larger than the block. Every link is confirmed on the full shingle sets, held as
-32-bit hashes.
+64-bit hashes. Sets of up to ``SHORT_SET`` shingles are held as 32-bit ones, which
+are still distinct among so few.
 """
 
 from __future__ import annotations
@@ -45,6 +46,11 @@ PERCENT = 75
 MISS = 1e-7
 #: Hash bins in which values are counted to order them by how common they are.
 BINS = 1 << 16
+#: Shingles up to which a set is held as 32-bit hashes. Two such sets agree by
+#: chance in one value in fewer than one of a thousand pairs.
+SHORT_SET = 2048
+#: Parts into which the copies of one text are dealt.
+COPY_PARTS = 64
 #: Texts in a block of comparisons.
 BLOCK = 1024
 #: Values for which shared holders are counted in one matrix product.
@@ -80,12 +86,25 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict(columns | {"sketch": binary_rows(sketch, kept)})
 
 
+def _shortened(hashes: np.ndarray) -> np.ndarray:
+    return hashes if hashes.dtype == np.uint32 else (hashes >> np.uint64(32)).astype(np.uint32)
+
+
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, "text"):
             hashes, bounds = shingle_sets(part.column("text"))
-            short = (hashes >> np.uint64(32)).astype(np.uint32)
-            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "shingles": binary_rows(short, np.diff(bounds))})
+            sizes = np.diff(bounds)
+            for long in (False, True):
+                rows = np.flatnonzero((sizes > SHORT_SET) == long)
+                if len(rows):
+                    values = hashes[ragged(bounds[rows], sizes[rows])]
+                    sets = binary_rows(values if long else _shortened(values), sizes[rows])
+                    yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id").take(pa.array(rows)), "shingles": sets})
+
+
+def _set_of(shingles: bytes | pa.Buffer) -> np.ndarray:
+    return np.frombuffer(shingles, np.uint64 if len(shingles) > 4 * SHORT_SET else np.uint32)
 
 
 def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -122,6 +141,8 @@ def _rarest(counts: np.ndarray, percent: int):
 
 
 def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    if a.dtype != b.dtype:
+        a, b = _shortened(a), _shortened(b)
     both = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * both >= percent * (len(a) + len(b) - both)
 
@@ -155,7 +176,7 @@ def _joining_links(percent: int):
 
     def compare(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         _, left, right = key
-        sets = [np.frombuffer(s, np.uint32) for s in block.shingles]
+        sets = [_set_of(s) for s in block.shingles]
         ids, groups, n = block.doc_id.to_numpy(), block.component.to_numpy().copy(), block.n_shingles.to_numpy()
         needed = np.array([shared_at_least(min(int(x), SKETCH), percent) for x in n])
         own = block.own_block.to_numpy()
@@ -166,8 +187,11 @@ def _joining_links(percent: int):
         if left == right:
             near = np.triu(near)
         if checked := int(near.sum()) > 8 * len(block):  # cheaper for all pairs at once
-            both = _shared_values(sets, a, b)
             size = np.fromiter(map(len, sets), np.int64, len(sets))
+            both = _shared_values([_shortened(s) for s in sets], a, b)
+            if (long := size > SHORT_SET).any():
+                exact = _shared_values([s if x else s[:0].astype(np.uint64) for s, x in zip(sets, long)], a, b)
+                both = np.where(long[a][:, None] & long[b], exact, both)
             near &= 100 * both >= percent * (size[a][:, None] + size[b] - both)
         x, y = np.nonzero(near)
         likely = np.argsort(-shared[x, y], kind="stable")  # so most pairs are in one group before their turn
@@ -186,7 +210,7 @@ def _enough_shared(percent: int):
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-                keep.append(_alike(np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32), percent))
+                keep.append(_alike(_set_of(x.as_buffer()), _set_of(y.as_buffer()), percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return check
@@ -217,6 +241,16 @@ def _compare_mixed_lists(entries: DataFrame, links: DataFrame, texts: DataFrame,
     return blocks.groupBy("value", "left", "right").applyInPandas(_joining_links(percent), "a bigint, b bigint")
 
 
+def _copies(sketches: DataFrame) -> DataFrame:
+    """Texts with the same shingles as one with a smaller id, the ``first``.
+    Copies are dealt out in parts, so that no task gets all of one text."""
+    same = ["n_shingles", "set_1", "set_2"]
+    dealt = sketches.where("n_shingles > 0").select("doc_id", *same, F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).alias("part"))
+    parts = dealt.groupBy(*same, "part").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
+    groups = parts.groupBy(*same).agg(F.min("first").alias("first"), F.sum("n").alias("n")).where("n > 1").drop("n")
+    return dealt.join(parts.drop("first", "n").join(groups, same), [*same, "part"]).where("doc_id != first").select("doc_id", "first")
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Group the texts of ``docs`` (``doc_id``, ``text``) whose sets of five-word
     shingles have a Jaccard similarity of at least ``percent`` / 100, directly
@@ -233,8 +267,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sketches = stored(
         texts.mapInArrow(_sketches, "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, sketch binary"), "sketches"
     )
-    same = sketches.where("n_shingles > 0").groupBy("n_shingles", "set_1", "set_2").agg(F.min("doc_id").alias("first"))
-    copies = sketches.select("doc_id", "n_shingles", "set_1", "set_2").join(same, ["n_shingles", "set_1", "set_2"]).select("doc_id", "first").where("doc_id != first")
+    copies = _copies(sketches)
     distinct = sketches.where("n_shingles > 0").join(copies, "doc_id", "left_anti").select("doc_id", "n_shingles", "sketch")
 
     bins = distinct.select("sketch").mapInArrow(_count_bins, "bin bigint, n bigint").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()

@@ -3,7 +3,10 @@
 import random
 import re
 
-from snapwright.llm.minhash import near_duplicates
+import numpy as np
+import pandas as pd
+
+from snapwright.llm.minhash import SHORT_SET, SKETCH, _joining_links, near_duplicates
 
 
 def _expected(rows):
@@ -46,3 +49,44 @@ def test_groups_equal_all_pairs(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_very_long_texts_at_the_threshold(spark):
+    """Sets that share one shingle too few are not linked, however large."""
+    own = 57_000
+    rows = []
+    for first_id, shared in ((1, 6 * own - 1), (3, 6 * own)):  # 75 percent of the union at 6 * own
+        common = " ".join(f"{first_id}c{i}" for i in range(shared + 4))
+        for doc_id in (first_id, first_id + 1):
+            rows.append((doc_id, common + " " + " ".join(f"{doc_id}d{i}" for i in range(own))))
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {1: (7 * own - 1, 1), 2: (7 * own - 1, 2), 3: (7 * own, 3), 4: (7 * own, 3)}
+
+
+def test_mixed_list_of_short_and_long_sets():
+    """Comparing a block at once finds the same groups as comparing pairs."""
+    rng = np.random.default_rng(3)
+    block, sets = [], []
+    for base in range(6):
+        size = SHORT_SET + (base % 3 - 1) * 400
+        values = rng.choice(1 << 62, size, replace=False).astype(np.uint64)
+        for i in range(30):
+            changed = np.unique(np.concatenate([values[i * 3 :], rng.choice(1 << 62, i * 3, replace=False).astype(np.uint64)]))
+            sets.append(set(changed.tolist()))
+            held = changed if len(changed) > SHORT_SET else (changed >> np.uint64(32)).astype(np.uint32)
+            n = len(sets)
+            block.append((n, n, len(changed), 0, changed[:SKETCH].tobytes(), held.tobytes()))
+    frame = pd.DataFrame(block, columns=["doc_id", "component", "n_shingles", "own_block", "sketch", "shingles"])
+    links = _joining_links(75)((0, 0, 0), frame)
+    group = list(range(len(sets) + 1))
+    for a, b in zip(links.a, links.b):
+        assert 100 * len(sets[a - 1] & sets[b - 1]) >= 75 * len(sets[a - 1] | sets[b - 1])
+        group = [group[a] if g == group[b] else g for g in group]
+    assert len(set(group[1:])) == 6
+
+
+def test_copies_and_repeated_ids(spark):
+    text = "one text that very many documents hold word for word"
+    rows = [(i, text) for i in range(500, 0, -1)] + [(900, "another text of a few words"), (900, "another text of a few words")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(found) == 502 and {(r.doc_id, r.component_id) for r in found} == {(i, 1) for i in range(1, 501)} | {(900, 900)}
