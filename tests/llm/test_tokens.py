@@ -47,7 +47,7 @@ def test_encoder_equals_the_library(name):
 def test_huffman_round_trip(ids, heavy):
     ids = np.array(ids + [heavy] * 3000 * (heavy % 2), np.int64)
     lengths = huffman.code_lengths(np.bincount(ids, minlength=1) ** 3)
-    assert (0.5 ** lengths[lengths > 0].astype(float)).sum() <= 1 and lengths.max(initial=0) <= huffman.MAX_BITS
+    assert (0.5 ** lengths[lengths > 0].astype(float)).sum() <= 1 and lengths.max(initial=0) <= huffman.LOOK_BITS
     data, blocks = huffman.encode(ids, lengths, huffman.canonical_codes(lengths))
     table = huffman.decoding_table(lengths)
     assert huffman.decode(data, blocks, len(ids), table).tolist() == ids.tolist()
@@ -55,6 +55,17 @@ def test_huffman_round_trip(ids, heavy):
         assert huffman.decode(data, blocks[1:2], min(huffman.BLOCK, len(ids) - huffman.BLOCK), table).tolist() == ids[huffman.BLOCK : 2 * huffman.BLOCK].tolist()
 
 
+def test_huffman_codes_of_more_ids_than_one_look_tells_apart():
+    rng = np.random.default_rng(5)
+    n_ids = 150_000
+    common = np.minimum(rng.geometric(0.01, 200_000), n_ids) - 1
+    ids = rng.permutation(np.concatenate([np.arange(n_ids), common]))
+    lengths = huffman.code_lengths(np.bincount(ids))
+    assert (0.5 ** lengths.astype(float)).sum() == 1 and lengths.min() < huffman.LOOK_BITS < lengths.max() <= 20
+    data, blocks = huffman.encode(ids, lengths, huffman.canonical_codes(lengths))
+    assert (huffman.decode(data, blocks, len(ids), huffman.decoding_table(lengths)) == ids).all()
+
+
 def test_token_file_round_trip(spark, scratch):
     docs = spark.createDataFrame(ODD_ROWS, SCHEMA)
     write_token_file(docs, f"{scratch}/file", tokenizer_path(WORD_BPE))
