@@ -62,8 +62,9 @@ def features(presence: np.ndarray) -> np.ndarray:
     return (blocks / norm).reshape(len(presence), -1)
 
 
-#: Characters from which on a text is long enough to judge its language.
-JUDGED_CHARS = 200
+#: Texts are judged against others with as many binary digits in their number of
+#: characters. From this number of digits on they all count as long.
+LONG = 8
 
 
 @dataclass
@@ -145,25 +146,30 @@ def in_known_language(docs: DataFrame, keep: list[str]) -> DataFrame:
     ``lang``) that are in one of the languages the labelled ones are in.
 
     A text goes if it scores less than half of what 19 in 20 labelled texts of
-    its language reach that were kept from learning. One that reaches all of it
-    in another language than its ``lang`` gets that language, and those without
-    a ``lang`` get the one found. Texts under ``JUDGED_CHARS`` characters are not
-    judged. Null texts and texts without a letter go; without any labels all
-    others stay. Repeated rows are judged alike. An empty table gives no rows."""
+    its language and about its length reach that were kept from learning. One
+    that scores like long texts of another language than its ``lang`` gets that
+    language, and those without a ``lang`` get the one found. Texts stay where no
+    labelled ones are there to compare them with. Null texts and texts without a
+    letter go; without any labels all others stay. Repeated rows are judged
+    alike. An empty table gives no rows."""
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     model = fit_languages(docs.where(~held_out()))
     if not model.languages:
         return lettered.select(keep)
-    judged = F.char_length("text") >= JUDGED_CHARS
-    known = lettered.where(held_out() & judged & F.col("lang").isin(model.languages))
-    usual = predict_languages(known, model, ["lang"]).groupBy("lang").agg(F.percentile_approx("score", 0.05).alias("usual"))
-    reached = dict(map(tuple, usual.collect()))
-    scores = F.create_map(*[x for lang in model.languages for x in (F.lit(lang), F.lit(reached.get(lang)).cast("double"))])
+    digits = F.least(F.length(F.bin(F.char_length("text"))), F.lit(LONG))
+    known = lettered.where(held_out() & F.col("lang").isin(model.languages)).select("text", "lang", digits.alias("digits"))
+    usual = predict_languages(known, model, ["lang", "digits"]).groupBy("lang", "digits").agg(F.percentile_approx("score", 0.05).alias("usual"))
+    reached = {(r.lang, r.digits): r.usual for r in usual.collect()}  # at most LONG for each language
+
+    def usual_score(lang: F.Column, digits: F.Column) -> F.Column:
+        rows = [F.array(*[F.lit(reached.get((x, n))).cast("double") for n in range(1, LONG + 1)]) for x in model.languages]
+        return F.create_map(*[c for pair in zip(map(F.lit, model.languages), rows) for c in pair])[lang][digits - 1]
+
     found = predict_languages(lettered, model, list(dict.fromkeys([*keep, "doc_id", "text", "lang"])))
     own = F.coalesce("lang", "lang_pred")
-    sure = judged & (F.col("score") >= scores[F.col("lang_pred")])
+    sure = F.col("score") >= usual_score(F.col("lang_pred"), F.lit(LONG))
     return (
-        found.where(~F.coalesce(judged & (F.col("score") < scores[own] / 2), F.lit(False)))
+        found.where(~F.coalesce(F.col("score") < usual_score(own, digits) / 2, F.lit(False)))
         .withColumn("lang", F.when(sure, F.col("lang_pred")).otherwise(own))
         .select(keep)
     )

@@ -1,6 +1,6 @@
 """Language prediction by held-out accuracy and on odd texts."""
 
-from snapwright.llm.language import document_languages, fit_languages, predict_languages
+from snapwright.llm.language import document_languages, fit_languages, in_known_language, predict_languages
 from snapwright.llm.tables import read_table
 
 
@@ -19,3 +19,13 @@ def test_odd_texts_and_no_labels(spark):
     untaught = predict_languages(frame, fit_languages(frame.limit(0))).collect()
     assert {(r.lang_pred, r.score) for r in untaught} == {("und", 0.0)}
     assert predict_languages(frame.limit(0), fit_languages(frame)).count() == 0
+
+
+def test_short_texts_are_judged_by_others_as_short(spark):
+    words = {"en": "the house and a garden with many old trees near our river".split(), "fr": "la maison et le jardin avec beaucoup des vieux arbres".split()}
+    rows = [(i, " ".join(words[lang][(i // 2 * 7 + k * (1 + i % 5)) % len(words[lang])] for k in range(6 if i % 4 < 2 else 80)), lang) for i in range(800) for lang in [["en", "fr"][i % 2]]]
+    odd = [(1000, "zzxq qwzk vvkx xqzj kkzq", "en"), (1001, "zzxq qwzk vvkx xqzj kkzq", None), (1002, " ".join(words["fr"]) + " la maison et le jardin " * 20, "en"), (1003, "12 34", "en")]
+    frame = spark.createDataFrame(rows + odd, "doc_id bigint, text string, lang string")
+    found = {r.doc_id: r.lang for r in in_known_language(frame, ["doc_id", "lang"]).collect()}
+    assert not {1000, 1001, 1003} & set(found) and found[1002] == "fr"
+    assert sum(found.get(i) == lang for i, _, lang in rows) >= 0.99 * len(rows)
