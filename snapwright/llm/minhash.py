@@ -16,8 +16,8 @@ one another are linked by that, however many they are. Where a list then still
 holds texts of different groups, those are compared in blocks, first by their
 sketches. A block returns only the links that join groups, so its result is never
 larger than the block. Every link is confirmed on the full shingle sets, held as
-64-bit hashes. Sets of up to ``SHORT_SET`` shingles are held as 32-bit ones, which
-are still distinct among so few.
+hashes of four to eight bytes: the larger a set, the longer its hashes, so that
+two sets of any size agree by chance in one value in a thousand comparisons.
 """
 
 from __future__ import annotations
@@ -46,8 +46,8 @@ PERCENT = 75
 MISS = 1e-7
 #: Hash bins in which values are counted to order them by how common they are.
 BINS = 1 << 16
-#: Shingles up to which a set is held as 32-bit hashes. Two such sets agree by
-#: chance in one value in fewer than one of a thousand pairs.
+#: Shingles up to which a set is held as four-byte hashes. Sixteen times as many
+#: need one byte more.
 SHORT_SET = 2048
 #: Parts into which the copies of one text are dealt.
 COPY_PARTS = 64
@@ -86,8 +86,21 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict(columns | {"sketch": binary_rows(sketch, kept)})
 
 
-def _shortened(hashes: np.ndarray) -> np.ndarray:
-    return hashes if hashes.dtype == np.uint32 else (hashes >> np.uint64(32)).astype(np.uint32)
+def _hash_bytes(n_shingles: int) -> int:
+    """Bytes of each hash in a set of ``n_shingles``."""
+    width = 4
+    while width < 8 and n_shingles > SHORT_SET << 4 * (width - 4):
+        width += 1
+    return width
+
+
+def _shortened(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The first ``width`` bytes of ``hashes``, as 32-bit numbers if these are four."""
+    if hashes.dtype == np.uint32:
+        return hashes
+    if width == 4:
+        return (hashes >> np.uint64(32)).astype(np.uint32)
+    return hashes >> np.uint64(64 - 8 * width) << np.uint64(64 - 8 * width)
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,16 +108,25 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batch, "text"):
             hashes, bounds = shingle_sets(part.column("text"))
             sizes = np.diff(bounds)
-            for long in (False, True):
-                rows = np.flatnonzero((sizes > SHORT_SET) == long)
-                if len(rows):
-                    values = hashes[ragged(bounds[rows], sizes[rows])]
-                    sets = binary_rows(values if long else _shortened(values), sizes[rows])
-                    yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id").take(pa.array(rows)), "shingles": sets})
+            widths = np.array([_hash_bytes(n) for n in sizes.tolist()])
+            for width in np.unique(widths).tolist():
+                rows = np.flatnonzero(widths == width)
+                values = _shortened(hashes[ragged(bounds[rows], sizes[rows])], width)
+                if width == 4:
+                    sets = binary_rows(values, sizes[rows])
+                else:
+                    sets = binary_rows(values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :width].ravel(), sizes[rows] * width)
+                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id").take(pa.array(rows)), "shingles": sets})
 
 
 def _set_of(shingles: bytes | pa.Buffer) -> np.ndarray:
-    return np.frombuffer(shingles, np.uint64 if len(shingles) > 4 * SHORT_SET else np.uint32)
+    """The hashes that ``_full_sets`` wrote; the length tells their width."""
+    width = next(w for w in range(4, 9) if _hash_bytes(len(shingles) // w) <= w)
+    if width == 4:
+        return np.frombuffer(shingles, np.uint32)
+    values = np.zeros((len(shingles) // width, 8), np.uint8)
+    values[:, :width] = np.frombuffer(shingles, np.uint8).reshape(-1, width)
+    return values.view(">u8").ravel().astype(np.uint64)
 
 
 def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -141,8 +163,8 @@ def _rarest(counts: np.ndarray, percent: int):
 
 
 def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    if a.dtype != b.dtype:
-        a, b = _shortened(a), _shortened(b)
+    width = min(_hash_bytes(len(a)), _hash_bytes(len(b)))
+    a, b = _shortened(a, width), _shortened(b, width)
     both = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * both >= percent * (len(a) + len(b) - both)
 
@@ -181,17 +203,19 @@ def _joining_links(percent: int):
         needed = np.array([shared_at_least(min(int(x), SKETCH), percent) for x in n])
         own = block.own_block.to_numpy()
         a, b = np.flatnonzero(own == left), np.flatnonzero(own == right)
-        shared = _shared_values([np.frombuffer(s, np.uint64) for s in block.sketch], a, b)
+        shared = _shared_values([_shortened(s[:SKETCH], 4) for s in sets], a, b)  # sets are in order, so these are the sketches
         near = (shared >= np.maximum(needed[a][:, None], needed[b])) & (groups[a][:, None] != groups[b])
         near &= 100 * np.minimum(n[a][:, None], n[b]) >= percent * np.maximum(n[a][:, None], n[b])
         if left == right:
             near = np.triu(near)
         if checked := int(near.sum()) > 8 * len(block):  # cheaper for all pairs at once
             size = np.fromiter(map(len, sets), np.int64, len(sets))
-            both = _shared_values([_shortened(s) for s in sets], a, b)
-            if (long := size > SHORT_SET).any():
-                exact = _shared_values([s if x else s[:0].astype(np.uint64) for s, x in zip(sets, long)], a, b)
-                both = np.where(long[a][:, None] & long[b], exact, both)
+            widths = np.array([_hash_bytes(n) for n in size.tolist()])
+            both = np.zeros(near.shape, np.int32)
+            for width in np.unique(widths).tolist():  # pairs are compared by the shorter hashes of the two
+                held = [_shortened(s if w >= width else s[:0], width) for s, w in zip(sets, widths)]
+                here = np.minimum(widths[a][:, None], widths[b]) == width
+                both = np.where(here, _shared_values(held, a, b), both)
             near &= 100 * both >= percent * (size[a][:, None] + size[b] - both)
         x, y = np.nonzero(near)
         likely = np.argsort(-shared[x, y], kind="stable")  # so most pairs are in one group before their turn
@@ -223,7 +247,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").select("a", "b", "set_a", "set_b").mapInArrow(_enough_shared(percent), "a bigint, b bigint")
 
 
-def _compare_mixed_lists(entries: DataFrame, links: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _compare_mixed_lists(entries: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Further links between texts that share a list but no group so far.
     Lists with the same members are compared once."""
     groups = linked_components(links).select(F.col("node").alias("doc_id"), "component")
@@ -236,7 +260,7 @@ def _compare_mixed_lists(entries: DataFrame, links: DataFrame, texts: DataFrame,
         .withColumn("own_block", F.pmod(F.xxhash64("doc_id"), n_blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .select("value", F.least("own_block", "other").alias("left"), F.greatest("own_block", "other").alias("right"), "own_block", "doc_id", "n_shingles", "component")
-        .join(texts, "doc_id")
+        .join(sets, "doc_id")
     )
     return blocks.groupBy("value", "left", "right").applyInPandas(_joining_links(percent), "a bigint, b bigint")
 
@@ -267,7 +291,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sketches = stored(
         texts.mapInArrow(_sketches, "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, sketch binary"), "sketches"
     )
-    copies = _copies(sketches)
+    copies = stored(_copies(sketches), "copies")
     distinct = sketches.where("n_shingles > 0").join(copies, "doc_id", "left_anti").select("doc_id", "n_shingles", "sketch")
 
     bins = distinct.select("sketch").mapInArrow(_count_bins, "bin bigint, n bigint").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
@@ -288,7 +312,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     longest = longer.groupBy("doc_id").agg(F.max(F.struct("size", "value")).alias("longest")).select("doc_id", "longest.value")
     # Each text's longest list first: it joins most groups, and few other lists are mixed after that.
     for entries in (longer.join(longest, ["doc_id", "value"], "left_semi"), longer):
-        late = _compare_mixed_lists(entries, links, distinct.select("doc_id", "sketch").join(sets, "doc_id"), percent)
+        late = _compare_mixed_lists(entries, links, sets, percent)
         links = links.unionByName(stored(late, "links"))
 
     copied = copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))

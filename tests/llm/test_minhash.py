@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pandas as pd
 
-from snapwright.llm.minhash import SHORT_SET, SKETCH, _joining_links, near_duplicates
+from snapwright.llm.minhash import SHORT_SET, _joining_links, near_duplicates
 
 
 def _expected(rows):
@@ -73,10 +73,10 @@ def test_mixed_list_of_short_and_long_sets():
         for i in range(30):
             changed = np.unique(np.concatenate([values[i * 3 :], rng.choice(1 << 62, i * 3, replace=False).astype(np.uint64)]))
             sets.append(set(changed.tolist()))
-            held = changed if len(changed) > SHORT_SET else (changed >> np.uint64(32)).astype(np.uint32)
+            held = changed.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5] if len(changed) > SHORT_SET else (changed >> np.uint64(32)).astype(np.uint32)
             n = len(sets)
-            block.append((n, n, len(changed), 0, changed[:SKETCH].tobytes(), held.tobytes()))
-    frame = pd.DataFrame(block, columns=["doc_id", "component", "n_shingles", "own_block", "sketch", "shingles"])
+            block.append((n, n, len(changed), 0, held.tobytes()))
+    frame = pd.DataFrame(block, columns=["doc_id", "component", "n_shingles", "own_block", "shingles"])
     links = _joining_links(75)((0, 0, 0), frame)
     group = list(range(len(sets) + 1))
     for a, b in zip(links.a, links.b):
