@@ -111,6 +111,8 @@ def newest_commit(spark: SparkSession, output_dir: str) -> dict | None:
 
 
 _BUCKETED = re.compile(r"_b(\d+)$")
+#: Files written bucketed carry the bucket's number.
+_BUCKET_FILE = re.compile(r"_\d{5}\.c\d+[^/]*$")
 
 
 def bucketed_path(path: str, buckets: int | None) -> str:
@@ -118,10 +120,11 @@ def bucketed_path(path: str, buckets: int | None) -> str:
     return f"{path}_b{buckets}" if buckets else path
 
 
-def buckets_of(path: str | None) -> int | None:
-    """The bucket count a folder name records, if any."""
+def buckets_of(spark: SparkSession, path: str | None) -> int | None:
+    """The bucket count a folder name records, if its files are bucketed."""
     m = _BUCKETED.search(path.rstrip("/")) if path else None
-    return int(m.group(1)) if m else None
+    data = read_parquet_or_none(spark, path) if m else None
+    return int(m.group(1)) if data is not None and any(map(_BUCKET_FILE.search, data.inputFiles())) else None
 
 
 def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:

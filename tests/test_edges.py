@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from snapwright.operators import upsert
 from snapwright.plans import logistics, model_build, sales
 from snapwright.plans.month_rewrite import MonthPartitionedModel
+from snapwright.sources import storage
 
 
 @pytest.mark.parametrize("buckets", [None, 4])
@@ -61,3 +63,11 @@ def test_sellers_with_the_same_prices_in_another_order_tie(spark, small_dir, scr
     lines = [line.withField("idt_venr", F.lit(s)).withField("vlr_prod", F.lit(p)) for s, p in prices]
     one.withColumn("list_item_pedi", F.array(*lines)).write.parquet(f"{scratch}/order_events.parquet")
     assert [r.seller_id for r in sales.top_sellers_by_month(spark, scratch).orderBy("rank").collect()] == ["a", "b"]
+
+
+def test_plain_state_in_a_folder_named_like_a_bucketed_one(spark, small_dir, scratch):
+    state = upsert.normalize_state(spark.read.parquet(f"{small_dir}/order_state.parquet"))
+    plain = upsert.write_state(state, f"{scratch}/orders_b2")
+    bucketed = upsert.write_state(state, f"{scratch}/orders", 4)
+    assert storage.buckets_of(spark, plain) is None and storage.buckets_of(spark, bucketed) == 4
+    assert upsert.read_state_or_empty(spark, plain).count() == upsert.read_state_or_empty(spark, bucketed).count() == state.count()
