@@ -4,7 +4,9 @@ Every window of 13 words is an edge of a de Bruijn graph, from its first twelve
 words to its last twelve. Windows that follow each other and share their least
 five-word gram form one path and travel together: a path is stored as its
 document, its place and the hashes of its edges. Paths are dealt out by that
-gram, so equal edges always meet, whatever surrounds them.
+gram, so equal edges always meet, whatever surrounds them. A phrase that a great
+many texts use would bring all windows around it to one task: the windows are
+counted first, and those around such grams are dealt out by their own hash.
 
 Where they meet, edges that start in a document with a smaller id are found, and
 unbroken stretches of them become compact paths again, with the coordinates they
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from snapwright.llm.tables import parts_for, read_table, text_volume
 from snapwright.llm.tokens import ragged, text_slices
-from snapwright.llm.words import gram_hashes, join_words, words_of
+from snapwright.llm.words import Words, gram_hashes, join_words, words_of
 
 #: Words in a window.
 WINDOW = 13
@@ -37,6 +39,8 @@ GRAM = 5
 PART_BYTES = 8 << 20
 #: Text in a batch whose own repeats are settled at once.
 BATCH_BYTES = 4 << 20
+#: Groups of grams that are counted for each part, and at most in all.
+GROUPS_PER_PART, MAX_GROUPS = 8, 1 << 18
 
 PATHS = "part int, docs binary, starts binary, lengths binary, settled binary, edges binary"
 SPANS = "doc_id bigint, start int, length int"
@@ -63,7 +67,42 @@ def _repeated(edges: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return out
 
 
-def _paths(parts: int, window: int):
+def _least_grams(words: Words, window: int) -> np.ndarray:
+    """For the window at each word, the least hash of its grams."""
+    grams = gram_hashes(words.hashes, GRAM)
+    least = grams[: len(grams) - window + GRAM].copy()
+    for i in range(1, window - GRAM + 1):
+        np.minimum(least, grams[i : i + len(least)], out=least)
+    return least
+
+
+def _group_sizes(groups: int, window: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = np.zeros(groups, np.int64)
+        for batch in batches:
+            for texts in text_slices(batch, "text", BATCH_BYTES):
+                words = words_of(texts.column("text"))
+                at = ragged(words.bounds[:-1], np.maximum(words.counts() - window + 1, 0))
+                if len(at):
+                    sizes += np.bincount((_least_grams(words, window)[at] % np.uint64(groups)).astype(np.int64), minlength=groups)
+        used = np.flatnonzero(sizes)
+        yield pa.RecordBatch.from_pydict({"gram_group": used, "n": sizes[used]})
+
+    return count
+
+
+def crowded_groups(texts: DataFrame, parts: int, window: int) -> np.ndarray:
+    """Which groups of grams (by hash) hold more windows than an even part
+    would, counted over all texts. At most one group in ``GROUPS_PER_PART`` can."""
+    groups = min(parts * GROUPS_PER_PART, MAX_GROUPS)
+    sizes = texts.select("text").mapInArrow(_group_sizes(groups, window), "gram_group bigint, n bigint").groupBy("gram_group").agg(F.sum("n").alias("n"))
+    even = sizes.agg((F.sum("n") * GROUPS_PER_PART / groups).alias("even"))
+    crowded = np.zeros(groups, bool)
+    crowded[[r.gram_group for r in sizes.join(F.broadcast(even), F.col("n") > F.col("even")).select("gram_group").collect()]] = True
+    return crowded
+
+
+def _paths(parts: int, window: int, crowded: np.ndarray):
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch, "text", BATCH_BYTES):
@@ -73,14 +112,13 @@ def _paths(parts: int, window: int):
                 if not len(at):
                     continue
                 edges = gram_hashes(words.hashes, window)[at]
-                grams = gram_hashes(words.hashes, GRAM)
-                least = grams[: len(grams) - window + GRAM].copy()
-                for i in range(1, window - GRAM + 1):
-                    np.minimum(least, grams[i : i + len(least)], out=least)
-                part = (least[at] % np.uint64(parts)).astype(np.int32)
+                least = _least_grams(words, window)[at]
+                alone = crowded[(least % np.uint64(len(crowded))).astype(np.int64)]
+                part = (np.where(alone, edges, least) % np.uint64(parts)).astype(np.int32)
                 docs = np.repeat(texts.column("doc_id").to_numpy(), windows)
                 position = (at - np.repeat(words.bounds[:-1], windows)).astype(np.int32)
                 settled = _repeated(edges, docs)
+                part[settled] = docs[0] % parts  # they meet no other edge, so they stay in long paths
                 starts, lengths = _runs(docs, part, settled, position=position)
                 order = np.argsort(part[starts], kind="stable")
                 starts, lengths = starts[order], lengths[order]
@@ -121,7 +159,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     ``length`` (in windows)."""
     texts = docs.where(F.col("text").isNotNull() & F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     parts = parts_for(text_volume(texts), PART_BYTES)
-    return texts.mapInArrow(_paths(parts, window), PATHS).groupBy("part").applyInPandas(_spans, SPANS)
+    crowded = crowded_groups(texts, parts, window)
+    return texts.mapInArrow(_paths(parts, window, crowded), PATHS).groupBy("part").applyInPandas(_spans, SPANS)
 
 
 def _cut(columns: list[str], window: int):

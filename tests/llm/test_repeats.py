@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from snapwright.llm import repeats
@@ -46,3 +48,26 @@ def test_equals_brute_force(spark, monkeypatch, batch_bytes):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_a_phrase_in_every_text_is_dealt_over_all_parts(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "PART_BYTES", 20_000)
+    rnd = random.Random(7)
+    phrase = "to be or not to be".split()
+    rows = [(i, " ".join(w for _ in range(10) for w in [*phrase, *(f"w{rnd.randrange(10**6)}" for _ in range(5))])) for i in range(200)]
+    rows += [(1000 + i, rows[i][1]) for i in range(0, 200, 9)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in remove_repeats(docs).collect()}
+    assert found == _expected(rows, 13)
+
+    def largest(crowded):
+        batch = pa.RecordBatch.from_pydict({"doc_id": [i for i, _ in rows[:200]], "text": [t for _, t in rows[:200]]})
+        sizes = {}
+        for paths in repeats._paths(8, 13, crowded)([batch]):
+            for part, edges in zip(paths.column("part").to_pylist(), paths.column("edges").to_pylist()):
+                sizes[part] = sizes.get(part, 0) + len(edges)
+        return max(sizes.values()) / sum(sizes.values())
+
+    crowded = repeats.crowded_groups(docs, 8, 13)
+    assert crowded.any()
+    assert largest(crowded) < 0.3 < largest(np.zeros_like(crowded))
