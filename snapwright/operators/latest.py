@@ -80,15 +80,22 @@ def content_key(df: DataFrame, exclude: tuple[str, ...] = ("file_name", "arrived
     return F.sha2(F.to_json(F.struct(*payload)), 256)
 
 
-def distinct_snapshots(events: DataFrame, key: str = ORDER_KEY, keep: list[str] | None = None) -> DataFrame:
+def fingerprint(column: str) -> Column:
+    """16 bytes that stand for a nested value when it is only compared: the MD5
+    of its JSON text, null for null."""
+    return F.when(F.col(column).isNotNull(), F.unhex(F.md5(F.to_json(F.struct(column)))))
+
+
+def distinct_snapshots(events: DataFrame, key: str = ORDER_KEY, keep: list[str] | None = None, compare: list[str] = ()) -> DataFrame:
     """Valid snapshots with copies removed: rows equal in every event column
     count once, keeping the least file name (and its arrival).
 
     Copies are found by the key and a content hash, so the shuffle moves only
-    the columns in ``keep`` (all when None) besides the ordering columns."""
+    the columns in ``keep`` (all when None) besides the ordering columns. Nested
+    columns in ``compare`` are replaced by their ``fingerprint`` before it."""
     v = valid_snapshots(events, key).withColumn("_content", content_key(events))
     if keep is not None:
         cols = [key, "file_name", "arrived_at", "event_time", "version_number", *keep, "_content"]
-        v = v.select(*dict.fromkeys(cols))
+        v = v.select(*dict.fromkeys(cols), *[fingerprint(c).alias(c) for c in compare])
     w = Window.partitionBy(key, "_content").orderBy(F.col("file_name").asc(), F.col("arrived_at").asc())
     return v.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy", "_content")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from snapwright.functions.ordering import SNAPSHOT_ORDER
 from snapwright.operators.latest import current_snapshots, distinct_snapshots, valid_snapshots
@@ -110,8 +111,10 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each snapshot with a predecessor: the top-level parts that changed."""
     events = order_events(spark, tables_dir)
     compared = sorted(c for c in event_fields() if c not in CHANGE_IGNORED and c != ORDER_KEY)
+    nested = [c for c in compared if isinstance(events.schema[c].dataType, (StructType, ArrayType))]
+    plain = [c for c in compared if c not in nested]
     snaps = with_neighbours(
-        distinct_snapshots(events), [ORDER_KEY], SNAPSHOT_ORDER, ["file_name", *compared]
+        distinct_snapshots(events, keep=plain, compare=nested), [ORDER_KEY], SNAPSHOT_ORDER, ["file_name", *compared]
     ).where(F.col("prev_has"))
     flags = [F.when(_changed(F.col(c), F.col(f"prev_{c}")), F.lit(c)) for c in compared]
     return snaps.select(
