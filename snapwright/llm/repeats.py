@@ -95,10 +95,11 @@ def crowded_groups(texts: DataFrame, parts: int, window: int) -> np.ndarray:
     """Which groups of grams (by hash) hold more windows than an even part
     would, counted over all texts. At most one group in ``GROUPS_PER_PART`` can."""
     groups = min(parts * GROUPS_PER_PART, MAX_GROUPS)
-    sizes = texts.select("text").mapInArrow(_group_sizes(groups, window), "gram_group bigint, n bigint").groupBy("gram_group").agg(F.sum("n").alias("n"))
-    even = sizes.agg((F.sum("n") * GROUPS_PER_PART / groups).alias("even"))
+    counted = texts.select("text").mapInArrow(_group_sizes(groups, window), "gram_group bigint, n bigint")
+    sizes = counted.groupBy("gram_group").agg(F.sum("n").alias("n")).toArrow()  # no more rows than groups
+    n = sizes.column("n").to_numpy()
     crowded = np.zeros(groups, bool)
-    crowded[[r.gram_group for r in sizes.join(F.broadcast(even), F.col("n") > F.col("even")).select("gram_group").collect()]] = True
+    crowded[sizes.column("gram_group").to_numpy()[n > n.sum() * GROUPS_PER_PART / groups]] = True
     return crowded
 
 
