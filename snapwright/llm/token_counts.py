@@ -148,6 +148,6 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document under a unigram split of the vocabulary.
 
     ``PIECES`` is the vocabulary of a BPE model, whose own encoder merges pieces
-    by rank and gives fewer tokens (by about an eighth on web text). To plan a run
+    by rank and gives fewer tokens. To plan a run
     with a unigram tokenizer, call ``count_tokens`` with that tokenizer's file."""
     return count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_path(PIECES))
