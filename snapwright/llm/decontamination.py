@@ -5,7 +5,7 @@ window still matches when ignored words were replaced. Two masks ignore
 different places: however two words of thirteen are replaced, one of the masks
 still matches somewhere among the thirteen. Hashes of all windows of all texts
 are joined with those of the benchmark, and every passage around a match is then
-compared word by word.
+compared word by word. A match brings only the words around it, never its text.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ EQUAL = 11
 SHORTEST = 12
 #: Benchmark windows that are sent to every executor; more are joined by a shuffle.
 BROADCAST_SEEDS = 500_000
+#: The leading bits of a seed that name its row in the table of seeds that occur.
+SLOT_BITS = 20
 
 
 def _words(text: str) -> Column:
@@ -43,6 +45,15 @@ def _seeded(texts: DataFrame, key: str) -> DataFrame:
     return windows.withColumn("seed", F.explode(seeds)).drop("hashes")
 
 
+def _possible(windows: DataFrame, marks: DataFrame) -> DataFrame:
+    """The rows of ``windows`` whose seed may be one of ``marks``, and all of
+    those that are. Every executor gets 64 bits for each slot of seeds, however
+    many marks there are."""
+    slot, bit = F.shiftright("seed", 64 - SLOT_BITS), F.expr("shiftleft(1L, cast(seed & 63 as int))")
+    flags = marks.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("flags"))
+    return windows.join(F.broadcast(flags), slot == F.col("slot")).where(F.col("flags").bitwiseAND(bit) != 0)
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a text of ``docs`` (``doc_id``, ``text``) and an item of
     ``benchmark`` (``item_id``, ``text``) that share a passage: of 13 words in
@@ -58,16 +69,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(F.array_size("words") >= SHORTEST)
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", _words(F.col("text")).alias("words"))
     marks = _seeded(items, "item_id").select("seed", "item_id", "item_id_at")
+    windows = _seeded(texts, "doc_id")
+    begin = F.greatest(F.col("doc_id_at") + SPAN - WINDOW, F.lit(0))  # of the words that a passage with the window can hold
+    around = F.slice("words", begin + 1, F.lit(2 * WINDOW - SPAN)).alias("around")
     if marks.count() <= BROADCAST_SEEDS:
-        hits = _seeded(texts, "doc_id").join(F.broadcast(marks), "seed")
-    else:  # words don't travel with the seeds
-        hits = _seeded(texts, "doc_id").drop("words").join(marks, "seed").join(texts, "doc_id")
+        hits = windows.join(F.broadcast(marks), "seed").select("doc_id", "doc_id_at", "item_id", "item_id_at", around)
+    else:
+        hits = _possible(windows, marks).select("seed", "doc_id", "doc_id_at", around).join(marks, "seed")
     hits = hits.join(items.select(F.col("item_id").alias("of"), F.col("words").alias("item_words")), F.col("item_id").eqNullSafe(F.col("of")))
     first = F.greatest(F.col("item_id_at") + SPAN - WINDOW, F.lit(0))  # of the passages that hold the match
     last = F.greatest(F.least(F.col("item_id_at"), F.array_size("item_words") - WINDOW), F.lit(0))
     shift = F.col("doc_id_at") - F.col("item_id_at")
     equal = F.filter(
-        F.sequence(first, last + WINDOW - 1), lambda i: F.coalesce(F.get("words", i + shift) == F.get("item_words", i), F.lit(False))
+        F.sequence(first, last + WINDOW - 1), lambda i: F.coalesce(F.get("around", i + shift - begin) == F.get("item_words", i), F.lit(False))
     )
     near = hits.select("doc_id", "item_id", shift.alias("shift"), first.alias("first"), last.alias("last"), equal.alias("equal"))
     passages = F.transform(

@@ -53,3 +53,10 @@ def test_any_two_replaced_words_of_thirteen(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     bench = spark.createDataFrame([(1, " ".join(short)), (2, " ".join(long))], "item_id bigint, text string")
     assert {r.doc_id: (r.item_id, r.n_equal, r.first_word) for r in contaminated(docs, bench).collect()} == expected
+
+
+def test_a_long_text_with_a_match_at_every_word(spark):
+    item = [f"a{i}" for i in range(20)]
+    docs = spark.createDataFrame([(1, " ".join(item * 1000)), (2, "nothing of it")], "doc_id bigint, text string")
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    assert [tuple(r) for r in contaminated(docs, bench).collect()] == [(1, 1, 13, 0)]
