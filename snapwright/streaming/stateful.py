@@ -1,8 +1,7 @@
 """Stateful streams over the landing folder.
 
 Each stream keeps its state in Spark's checkpointed state store (the status
-counts through ``applyInPandasWithState``; the replay filter in its own
-append-only output), writes what a micro-batch
+counts through ``applyInPandasWithState``), writes what a micro-batch
 changed to ``{output}/changes/batch_id=N`` (rewritten whole on a retry, so a
 retried batch leaves the same files), and never uses a watermark: rows of any
 lateness update the state.
@@ -232,49 +231,23 @@ def hourly_volume(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
-# Per-snapshot state of the replay filter: rows seen so far.
-REPLAY_STATE_SCHEMA = "n long"
-REPLAY_OUTPUT_SCHEMA = (
-    "content_key string, first boolean, file_name string, arrived_at timestamp, "
-    "txt_detl_idt_pedi_pgto string, dat_atui string, n_rows long"
-)
-
-
-def _replay_function():
-    """The per-snapshot function of the replay filter, built inside a factory
-    so Spark ships it to tasks by value (it needs only pandas). A snapshot
-    never seen before is emitted once, from its earliest row of the batch;
-    every batch reports the snapshot's running row count."""
-
-    def replay(key, frames, state):
-        import pandas as pd
-
-        frames = list(frames)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        seen = state.get[0] if state.exists else 0
-        total = seen + len(rows)
-        state.update((total,))
-        cols = ("file_name", "arrived_at", "txt_detl_idt_pedi_pgto", "dat_atui")
-        if seen == 0:
-            head = rows.iloc[0] if len(rows) == 1 else rows.sort_values(["arrived_at", "file_name"]).iloc[0]
-            values = [None if not isinstance(head[c], str) and pd.isna(head[c]) else head[c] for c in cols]
-        else:
-            values = [None] * len(cols)
-        out = pd.DataFrame([[key[0], seen == 0, *values, total]], columns=["content_key", "first", *cols, "n_rows"])
-        yield out
-
-    return replay
-
-
 def replay_updates(stream: DataFrame) -> DataFrame:
     """Streaming replay filter: snapshots keyed by a hash of their content
-    (every column but file name and arrival), remembered in the state store."""
-    keyed = stream.select(
-        content_key(stream).alias("content_key"), "file_name", "arrived_at", ORDER_KEY, EVENT_TIME_TEXT
-    )
-    return keyed.groupBy("content_key").applyInPandasWithState(
-        _replay_function(), REPLAY_OUTPUT_SCHEMA, REPLAY_STATE_SCHEMA, "append", "NoTimeout"
+    (every column but file name and arrival), remembered in the state store.
+
+    In update mode each micro-batch gives the snapshots that it holds, with
+    their running row count. One never seen before is ``first`` and comes with
+    its earliest row. Spark gives all rows of a micro-batch one time, also when
+    it runs again, so a snapshot is new when it was first and last seen at once."""
+    columns = ["file_name", "arrived_at", ORDER_KEY, EVENT_TIME_TEXT]
+    keyed = stream.select(content_key(stream).alias("content_key"), *columns, F.current_timestamp().alias("seen_at"))
+    seen = keyed.groupBy("content_key").agg(
+        F.min(F.struct("seen_at", "arrived_at", "file_name", ORDER_KEY, EVENT_TIME_TEXT)).alias("head"),
+        F.max("seen_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("n_rows"),
     )
+    first = F.col("head")["seen_at"] == F.col("last_seen")
+    return seen.select("content_key", first.alias("first"), *[F.when(first, F.col("head")[c]).alias(c) for c in columns], "n_rows")
 
 
 def start_replay_dedup_stream(
@@ -292,7 +265,7 @@ def start_replay_dedup_stream(
     state, so a batch never rereads earlier output."""
     writer = (
         replay_updates(read_landing(stream_session(spark, state_partitions), landing_dir, max_files_per_trigger))
-        .writeStream.outputMode("append")
+        .writeStream.outputMode("update")
         .foreachBatch(lambda df, bid: _write_changes(df, output_dir, bid))
         .option("checkpointLocation", checkpoint_dir)
     )

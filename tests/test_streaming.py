@@ -13,6 +13,7 @@ from snapwright.operators.latest import current_snapshots
 from snapwright.plans import model_build, month_rewrite, snapshots
 from snapwright.sources import storage
 from snapwright.streaming import model_stream, stateful
+from snapwright.streaming.landing import read_landing
 
 FACT_KEY = ["order_id", "line_no"]
 
@@ -160,6 +161,11 @@ def test_replay_dedup_stream_emits_each_snapshot_once(spark, landed, tmp_path):
     assert _rows(got, cols) == _rows(want, cols)
 
 
+def test_replay_filter_runs_without_python_functions(spark, landed):
+    updates = stateful.replay_updates(read_landing(spark, landed[1]))
+    assert "InPandas" not in updates._jdf.queryExecution().analyzed().toString()
+
+
 def test_json_file_stream_equals_batch_over_the_same_files(spark, data_root, tmp_path):
     from snapwright.sources.json_files import accepted_events
     from snapwright.streaming import json_stream
