@@ -10,6 +10,8 @@ from snapwright.plans.snapshots import CURRENT_ORDERS_SQL
 
 #: SKUs of an order that are paired within one row; larger orders are cut up.
 CHUNK = 64
+#: Pairs that one task counts.
+PART_PAIRS = 100_000
 
 # DuckDB reference SQL.
 ITEMS_BOUGHT_TOGETHER_SQL = f"""
@@ -30,12 +32,15 @@ def companions(baskets: DataFrame, k: int = 5) -> DataFrame:
 
     Counts are summed in every task before they are shuffled, and only the best
     ``k`` of a task go on, so a SKU that sells with everything is never one
-    task's work. Large orders are dealt out in blocks of pairs."""
+    task's work. Large orders are dealt out in blocks of pairs. Baskets are small
+    and their pairs are many, so tasks are made by the number of pairs."""
     own = baskets.select(F.array_distinct(F.filter("skus", lambda s: s.isNotNull())).alias("skus")).where(F.size("skus") > 0)
+    n_pairs = own.agg(F.sum(F.size("skus").cast("bigint") * F.size("skus"))).first()[0] or 0
+    parts = -(-n_pairs // PART_PAIRS) or 1
     chunks = F.transform(F.sequence(F.lit(0), F.size("skus") - 1, F.lit(CHUNK)), lambda at: F.slice("skus", at + 1, F.lit(CHUNK)))
     small = own.where(F.size("skus") <= CHUNK).select(F.col("skus").alias("a"), F.col("skus").alias("b"))
     large = own.where(F.size("skus") > CHUNK).select(chunks.alias("chunks")).select(F.explode("chunks").alias("a"), "chunks")
-    blocks = small.unionByName(large.select("a", F.explode("chunks").alias("b")).repartition(F.xxhash64("a", "b")))
+    blocks = small.unionByName(large.select("a", F.explode("chunks").alias("b"))).repartition(parts, F.xxhash64("a", "b"))
     pairs = blocks.select(F.explode("a").alias("item_id"), "b").select("item_id", F.explode("b").alias("other_item_id"))
     counted = pairs.where("item_id != other_item_id").groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("n_orders"))
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("n_orders"), "other_item_id"))

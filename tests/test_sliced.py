@@ -39,3 +39,9 @@ def test_companions_of_large_and_odd_orders(spark, monkeypatch):
         want += [(sku, i, b, -n, -n / held[sku]) for i, (n, b) in enumerate(best, 1)]
     got = baskets.companions(spark.createDataFrame([(o,) for o in orders], "skus array<string>"), 3)
     assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_pairs_of_small_orders_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "PART_PAIRS", 10, raising=False)
+    orders = spark.createDataFrame([(["a", "b", str(i)],) for i in range(10)], "skus array<string>")
+    assert ", 9), REPARTITION_BY_NUM" in baskets.companions(orders)._jdf.queryExecution().toString()
