@@ -55,3 +55,11 @@ def test_repeated_rows_and_empty_tables(spark, medium_dir, scratch):
     assert [f.startswith("corpus-packing") for f in tables() - before] == [True]
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0).select(corpus_pipeline.COLUMNS), medium_dir).isEmpty(), name
+
+
+def test_a_long_text_full_of_benchmark_passages_goes(spark, scratch):
+    item = " ".join(f"a{i}" for i in range(20))
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(1, " ".join([item] * 1000), "en", "web", 1), (2, "nothing of it", "en", "web", 13)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    assert [r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, scratch).collect()] == [2]
