@@ -179,13 +179,20 @@ class MonthPartitionedModel:
 
 def month_rewrite(spark: SparkSession, events: DataFrame, initial_state: str | None, output_dir: str) -> MonthPartitionedModel:
     """Build the model of the initial state alone, then apply ``events`` one
-    UTC arrival month at a time, rewriting only the creation months they change."""
+    UTC arrival month at a time, rewriting only the creation months they change.
+
+    The events are first dealt out by arrival month, so each is read once more
+    and not again for every month."""
     model = MonthPartitionedModel(spark, output_dir)
     model.initialize(initial_state)
-    arrival_month = utc_month(F.col("arrived_at"))
-    months = [r[0] for r in events.select(arrival_month.alias("m")).distinct().orderBy("m").collect()]
-    for number, month in enumerate(months):
-        model.apply(events.where(arrival_month == month), number)
+    months = [r[0] for r in events.select(utc_month(F.col("arrived_at")).alias("m")).where("m is not null").distinct().orderBy("m").collect()]
+    dealt = storage.new_folder_in(output_dir, "arrivals")
+    try:
+        storage.write_parquet(events.withColumn("arrival_month", utc_month(F.col("arrived_at"))), dealt, ["arrival_month"])
+        for number, month in enumerate(months):
+            model.apply(spark.read.schema(events.schema).parquet(f"{dealt}/arrival_month={month}"), number)
+    finally:
+        storage.remove_own_folder(spark, dealt)
     return model
 
 

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from snapwright.plans import model_build, order_model
-from snapwright.plans.month_rewrite import MonthPartitionedModel
+from snapwright.plans.month_rewrite import MonthPartitionedModel, month_rewrite
 from snapwright.sources import storage
 from tests.made_up import events, instant
 
@@ -115,3 +115,13 @@ def test_shipments_with_one_code_have_their_own_ids(spark):
     assert [r.shipment_id for r in tables["item_shipment"].orderBy("shipment_position").collect()] == ids
     alone = order_model.shipment(events(spark, [order("a", "o1", 1, list_envo=ships[:1])]).selectExpr("*", "timestamp'2024-03-01' AS event_time"))
     assert alone.first().id == ids[0]
+
+
+def test_each_arrival_month_reads_its_own_events_only(spark, scratch, monkeypatch):
+    read = []
+    monkeypatch.setattr(MonthPartitionedModel, "initialize", lambda *_: None)
+    monkeypatch.setattr(MonthPartitionedModel, "apply", lambda _, events, number: read.append((number, events.collect(), events.inputFiles())))
+    events = spark.sql("SELECT concat('f', m) AS file_name, make_timestamp(2024, m, 15, 0, 0, 0) AS arrived_at FROM (SELECT explode(array(3, 1, 2)) AS m)")
+    month_rewrite(spark, events, None, scratch)
+    assert [(number, [r.file_name for r in rows]) for number, rows, _ in read] == [(0, ["f1"]), (1, ["f2"]), (2, ["f3"])]
+    assert all(files and all(f"arrival_month=2024-0{number + 1}/" in f for f in files) for number, _, files in read)
