@@ -51,9 +51,15 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages of the benchmark. Of rows that repeat a
-    ``doc_id`` one stays; the join has brought them together already."""
-    found = contaminated(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(COLUMNS)
+    ``doc_id`` one stays. Only ids are compared across the table: texts are not
+    shuffled or sorted, but for those of repeated ids."""
+    ids = contaminated(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
+    clean = docs.join(stored(ids, "contaminated-ids"), "doc_id", "left_anti").select(COLUMNS)
+    several = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("doc_id").alias("repeated"))
+    several = stored(several, "repeated-ids")
+    repeats = F.col("doc_id").eqNullSafe(F.col("repeated"))
+    once = clean.join(several, repeats, "left_anti")
+    return once.unionByName(clean.join(several, repeats, "left_semi").dropDuplicates(["doc_id"]))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

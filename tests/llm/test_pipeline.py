@@ -63,3 +63,20 @@ def test_a_long_text_full_of_benchmark_passages_goes(spark, scratch):
     rows = [(1, " ".join([item] * 1000), "en", "web", 1), (2, "nothing of it", "en", "web", 13)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
     assert [r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, scratch).collect()] == [2]
+
+
+def test_texts_stay_in_place_while_benchmark_passages_are_looked_for(spark, scratch, capsys):
+    item = " ".join(f"a{i}" for i in range(20))
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    rows = [(1, item, "en", "web", 1), (2, "nothing of it", "en", "web", 13), (None, "no id", "en", "web", 5)]
+
+    def stage(given):
+        spark.createDataFrame(given, schema).write.mode("overwrite").parquet(f"{scratch}/documents.parquet")
+        return corpus_pipeline.drop_contaminated(spark, read_table(spark, scratch, "documents"), scratch)
+
+    kept = stage(rows)
+    assert {r.doc_id for r in kept.collect()} == {2, None}
+    kept.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out.split("Initial Plan")[0]
+    assert sorted(str(r.doc_id) for r in stage(rows * 3).collect()) == ["2", "None"]
