@@ -11,7 +11,7 @@ gives the same tables. One writer at a time.
 
 Per batch:
 
-1. reduce the events to one candidate per order;
+1. reduce the events to one candidate per order, and keep invalid rows to set them aside;
 2. compare them with the stored orders, of which only the key, the month and the
    columns that order snapshots are read; what loses is forgotten here;
 3. read the months that the winners leave or enter, put the winners in, and write
@@ -31,16 +31,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from snapwright.functions.time import parse_instant, utc_month
 from snapwright.operators.upsert import (
-    candidates,
+    candidates_and_rejects,
     empty_state,
     normalize_state,
+    order_group,
     read_state_or_empty,
     stored_order,
     state_snapshots,
 )
+from snapwright.operators.latest import valid_snapshots
 from snapwright.plans import order_model
 from snapwright.plans.model_build import ORDER_MODEL_BATCH_BUILD_SQL
-from snapwright.schema import ORDER_KEY, STATE_COLUMNS
+from snapwright.schema import EVENT_TIME_TEXT, ORDER_KEY, STATE_COLUMNS
 from snapwright.sources import storage
 from snapwright.sources.tables import order_events, table_path
 
@@ -127,18 +129,26 @@ class MonthPartitionedModel:
         if self.months() is None:
             self._write(_with_month(read_state_or_empty(self.spark, initial_state)), {}, set(), 0)
 
-    def apply(self, events: DataFrame, batch_id: int = 0) -> list[str]:
+    def apply(self, events: DataFrame, batch_id: int = 0, rejects: str | None = None) -> list[str]:
         """Upsert ``events`` and commit; returns the months rewritten. Snapshots
-        that lose against the stored ones, or are stored already, rewrite nothing."""
+        that lose against the stored ones, or are stored already, rewrite nothing.
+        Rows that are no valid snapshots are written to the folder ``rejects`` if
+        one is given."""
         months = self.months() or {}
         state = self._state(months)
         known = state.select(F.col(ORDER_KEY).alias("_key"), stored_order(F.col).alias("_stored"), F.col(PARTITION).alias("_old_month"))
-        given = _with_month(candidates(events))
-        won = given.join(known, F.col(ORDER_KEY) == F.col("_key"), "left").where(F.col("_key").isNull() | (stored_order(F.col) > F.col("_stored")))
+        given = candidates_and_rejects(events if rejects else valid_snapshots(events).select(events.columns))
+        given = given.withColumn(PARTITION, created_month(F.col("event")["dat_hor_tran"]))
+        won = given.join(known, F.col("group") == order_group("_key"), "left").where(F.col("_key").isNull() | (stored_order(F.col) > F.col("_stored")))
         work = storage.new_folder_in(self.output_dir, "winners")
         try:
             storage.write_parquet(won.drop("_key", "_stored"), work)
-            winners = self.spark.read.parquet(work)
+            reduced = self.spark.read.parquet(work)
+            if rejects:
+                invalid = reduced.where("reason is not null")
+                columns = ["file_name", "arrived_at", ORDER_KEY, F.col("given_time").alias(EVENT_TIME_TEXT), "reason"]
+                storage.write_parquet(invalid.select(*columns), rejects)
+            winners = reduced.where("reason is null").drop("group", "reason", "given_time")
             changed = winners.select(F.explode(F.array(PARTITION, "_old_month")).alias("m")).where("m is not null").distinct()
             touched = {r.m for r in changed.collect()}
             if touched:

@@ -77,12 +77,11 @@ def month_partitioned_batch_function(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        storage.write_parquet(model_build.rejected_rows(batch), f"{output_dir}/rejects/batch_id={batch_id}")
         if not models:  # one for the whole run, so that it can remove what it replaced
             models.append(MonthPartitionedModel(spark, output_dir, user_tables))
             models[0].initialize(initial_state)
         models[0].on_table_written = (lambda name: on_table_written(batch_id, name)) if on_table_written else None
-        models[0].apply(batch, batch_id)
+        models[0].apply(batch, batch_id, f"{output_dir}/rejects/batch_id={batch_id}")
 
     return apply
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from snapwright.operators.latest import current_snapshots
 from snapwright.plans import model_build, month_rewrite, snapshots
+from snapwright.schema import ORDER_KEY
 from snapwright.sources import storage
+from snapwright.sources.tables import order_events
 from snapwright.streaming import model_stream, stateful
 from snapwright.streaming.landing import read_landing
 
@@ -262,3 +264,21 @@ def test_stateful_streams_continue_after_a_restart(spark, data_root, tmp_path):
     payload = [c for c in events.columns if c not in ("file_name", "arrived_at")]
     n_distinct = events.select(*payload).distinct().count()
     assert stateful.replay_dedup(spark, replay_out).count() == n_distinct
+
+
+def test_a_batch_is_read_once_for_orders_and_rejects(spark, small_dir, scratch):
+    part = F.crc32(F.col("file_name").cast("binary")) % 5
+    events = order_events(spark, small_dir)  # made up: some rows lose their order id or get an impossible time
+    events = events.withColumn(ORDER_KEY, F.when(part != 0, F.col(ORDER_KEY))).withColumn("dat_atui", F.when(part == 1, "2024-02-31").otherwise(F.col("dat_atui")))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    batch = spark.createDataFrame(events.rdd.map(counted), events.schema)
+    model_stream.month_partitioned_batch_function(scratch, None)(batch, 0)
+    assert read.value == events.count()
+    rejects, expected = spark.read.parquet(f"{scratch}/rejects/batch_id=0"), model_build.rejected_rows(events)
+    assert rejects.columns == expected.columns
+    assert sorted(map(repr, rejects.collect())) == sorted(map(repr, expected.collect())) != []
