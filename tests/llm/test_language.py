@@ -1,6 +1,10 @@
 """Language prediction by held-out accuracy and on odd texts."""
 
-from snapwright.llm.language import document_languages, fit_languages, in_known_language, predict_languages
+import tracemalloc
+
+import numpy as np
+
+from snapwright.llm.language import BINS, ORDERS, document_languages, fit_languages, in_known_language, predict_languages
 from snapwright.llm.tables import read_table
 
 
@@ -29,3 +33,16 @@ def test_short_texts_are_judged_by_others_as_short(spark):
     found = {r.doc_id: r.lang for r in in_known_language(frame, ["doc_id", "lang"]).collect()}
     assert not {1000, 1001, 1003} & set(found) and found[1002] == "fr"
     assert sum(found.get(i) == lang for i, _, lang in rows) >= 0.99 * len(rows)
+
+
+def test_learning_never_holds_the_features_of_all_texts(spark):
+    rows = [(i, f"{'abcd'[i % 4] * 3} text {i}", f"l{i % 4}") for i in range(2000)]  # made up: no real languages
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    tracemalloc.start()
+    try:
+        model = fit_languages(labelled)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.languages == ["l0", "l1", "l2", "l3"]
+    assert peak < len(rows) * len(ORDERS) * BINS * np.dtype(np.float32).itemsize
